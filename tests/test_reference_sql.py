@@ -1,0 +1,40 @@
+"""Each job with reference SQL returns exactly the rows the SQL states, on the odd
+tables (nulls, repeats, repeated keys) and on the sf0.01 tables."""
+
+import pytest
+
+from playlens.plans import trending, topic
+from tests.compare import assert_same_rows, duck
+from tests.conftest import DATA_DIR
+
+import os
+
+CASES = [
+    ("filter_plays", trending.filter_plays, trending.FILTER_PLAYS_SQL),
+    ("with_event_time", trending.with_event_time, trending.WITH_EVENT_TIME_SQL),
+    ("play_counts_minute", trending.play_counts_minute, trending.PLAY_COUNTS_MINUTE_SQL),
+    ("play_counts_hourly", trending.play_counts_hourly, trending.PLAY_COUNTS_HOURLY_SQL),
+    ("top_per_minute", trending.top_per_minute, trending.TOP_PER_MINUTE_SQL),
+    ("interval_counts", trending.interval_counts, trending.INTERVAL_COUNTS_SQL),
+    ("top_per_arrival_interval", trending.top_per_arrival_interval, trending.TOP_PER_ARRIVAL_INTERVAL_SQL),
+    ("interval_board_final", trending.interval_board_final, trending.INTERVAL_BOARD_FINAL_SQL),
+    ("leader_series", trending.leader_series, trending.LEADER_SERIES_SQL),
+    ("trending_history", trending.trending_history, trending.TRENDING_HISTORY_SQL),
+    ("leaderboard_upsert", trending.leaderboard_upsert, trending.LEADERBOARD_UPSERT_SQL),
+    ("leaderboard_as_of", trending.leaderboard_as_of, trending.LEADERBOARD_AS_OF_SQL),
+    ("top_trending", trending.top_trending, trending.TOP_TRENDING_SQL),
+    ("lookup_play_counts", trending.lookup_play_counts, trending.LOOKUP_PLAY_COUNTS_SQL),
+    ("read_event_topic", topic.read_event_topic, topic.READ_EVENT_TOPIC_SQL),
+    ("decode_event_messages", topic.decode_event_messages, topic.DECODE_EVENT_MESSAGES_SQL),
+    ("quarantine_event_messages", topic.quarantine_event_messages, topic.QUARANTINE_EVENT_MESSAGES_SQL),
+    ("message_play_counts", topic.message_play_counts, topic.MESSAGE_PLAY_COUNTS_SQL),
+    ("validate_event_messages", topic.validate_event_messages, topic.VALIDATE_EVENT_MESSAGES_SQL),
+    ("publish_events_json", topic.publish_events_json, topic.PUBLISH_EVENTS_JSON_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, folder, name, job, sql):
+    base = os.path.join(DATA_DIR, folder)
+    assert_same_rows(job(spark, base), duck(sql, base))
