@@ -38,3 +38,25 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
+
+
+from playlens.plans import anomalies, audience
+
+MORE = [
+    ("trailing_baseline", anomalies.trailing_baseline, anomalies.TRAILING_BASELINE_SQL),
+    ("drop_anomalies", anomalies.drop_anomalies, anomalies.DROP_ANOMALIES_SQL),
+    ("drop_anomalies_hourly", anomalies.drop_anomalies_hourly, anomalies.DROP_ANOMALIES_HOURLY_SQL),
+    ("anomaly_log", anomalies.anomaly_log, anomalies.ANOMALY_LOG_SQL),
+    ("recent_anomalies", anomalies.recent_anomalies, anomalies.RECENT_ANOMALIES_SQL),
+    ("list_anomalies", anomalies.list_anomalies, anomalies.LIST_ANOMALIES_SQL),
+    ("active_users_exact", audience.active_users_exact, audience.ACTIVE_USERS_EXACT_SQL),
+    ("live_metrics_job", audience.live_metrics_job, audience.LIVE_METRICS_JOB_SQL),
+    ("late_plays", audience.late_plays, audience.LATE_PLAYS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_reference_sql(spark, folder, name, job, sql):
+    base = os.path.join(DATA_DIR, folder)
+    assert_same_rows(job(spark, base), duck(sql, base))
