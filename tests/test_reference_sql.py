@@ -60,3 +60,24 @@ MORE = [
 def test_more_jobs_match_reference_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
+
+
+from playlens.plans import logs, privacy
+
+LOGS = [
+    ("budget_ledger", privacy.budget_ledger, privacy.BUDGET_LEDGER_SQL),
+    ("privacy_budget_job", privacy.privacy_budget_job, privacy.PRIVACY_BUDGET_JOB_SQL),
+    ("budget_status", privacy.budget_status, privacy.BUDGET_STATUS_SQL),
+    ("latency_gate_job", logs.latency_gate_job, logs.LATENCY_GATE_JOB_SQL),
+    ("question_intent_job", logs.question_intent_job, logs.QUESTION_INTENT_JOB_SQL),
+    ("intent_summary", logs.intent_summary, logs.INTENT_SUMMARY_SQL),
+    ("tokenize_question_users", logs.tokenize_question_users, logs.TOKENIZE_QUESTION_USERS_SQL),
+    ("question_tool_results", logs.question_tool_results, logs.QUESTION_TOOL_RESULTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,job,sql", LOGS, ids=[c[0] for c in LOGS])
+def test_log_jobs_match_reference_sql(spark, folder, name, job, sql):
+    base = os.path.join(DATA_DIR, folder)
+    assert_same_rows(job(spark, base), duck(sql, base))
