@@ -51,15 +51,17 @@ def drop_anomalies(counts: DataFrame, n: int = 5, ratio: float = 0.4) -> DataFra
     )
 
 
+def alert_value():
+    """The JSON alert of an anomaly row: anomaly_id, content_id, drop_percent, window_end in epoch ms."""
+    return to_json_value(
+        ["anomaly_id", "content_id", "drop_percent", time_to_millis("window_end").alias("window_end")]
+    )
+
+
 def alert_messages(anomalies: DataFrame) -> DataFrame:
-    """One JSON alert per anomaly: anomaly_id, content_id, drop_percent and window_end in epoch ms."""
-    ms = time_to_millis("window_end")
+    """One JSON alert message per anomaly, keyed by title and window end."""
     return anomalies.select(
-        "content_id",
-        ms.alias("window_end_ms"),
-        to_json_value(
-            ["anomaly_id", "content_id", "drop_percent", ms.alias("window_end")]
-        ).alias("value"),
+        "content_id", time_to_millis("window_end").alias("window_end_ms"), alert_value().alias("value")
     )
 
 
