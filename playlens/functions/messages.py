@@ -11,7 +11,7 @@ rejected by the parser itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.events import col
@@ -25,6 +25,16 @@ def json_object(value: str | Column) -> Column:
     return F.when(second.isNull() & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
+def with_json_object(df: DataFrame, value: str = "value", name: str = "_obj") -> DataFrame:
+    """Adds the parsed payload as column ``name``, parsed exactly once per row.
+
+    The object comes out of a one-element ``explode``: filters on it cannot be
+    pushed below the generator, so the optimizer never copies the parse into
+    each predicate and projection that reads a field.
+    """
+    return df.select("*", F.explode(F.array(json_object(value))).alias(name))
+
+
 def field(obj: Column, name: str) -> Column:
     """A key's value as VARIANT; SQL null when the key is absent, a variant null for JSON null."""
     return F.variant_get(obj, f"$.{name}", "variant")

@@ -73,8 +73,7 @@ def decode_alerts(topic: DataFrame) -> DataFrame:
     ignored. A missing or non-string id is replaced by one built from the
     message's partition and offset, which no other message shares.
     """
-    o = M.json_object("value")
-    parsed = topic.select("partition", "offset", "timestamp", o.alias("o"))
+    parsed = M.with_json_object(topic.select("partition", "offset", "timestamp", "value"), "value", "o")
     obj = F.col("o")
     ok = (
         obj.isNotNull()

@@ -19,8 +19,7 @@ RULES = ("valid_json", "all_keys", "known_type", "integer_timestamp")
 
 def contract_flags(topic: DataFrame) -> DataFrame:
     """One boolean column per rule: true when the message breaks it."""
-    obj = M.json_object("value")
-    with_obj = topic.select(obj.alias("o"))
+    with_obj = M.with_json_object(topic.select("value"), "value", "o")
     o = F.col("o")
     is_obj = o.isNotNull()
     missing_key = F.lit(False)
