@@ -165,36 +165,48 @@ def final_interval_board(counts: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("content_id", "play_count", "interval_end")
 
 
+def _hour(c):
+    return F.date_trunc("hour", c)
+
+
 def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
     """The upsert board as it stood at each time of ``times`` (column ``t``), top k.
 
     A title's score at t is its count in its latest window ending at or before
-    t. Each title's counts become intervals [window_end, next window_end);
-    intervals and times are matched by a range join on hour buckets, so each
-    time only meets the intervals of its own bucket. Returns ``t`` and
-    ``trending``, an array of {content_id, count} in board order; times before
-    any window are absent.
+    t. Each title's counts become validity intervals [window_end, next
+    window_end), matched to the times by a range join on hour buckets. Only
+    hours that hold a time or a window end are numbered, and an interval is
+    spread over the numbered hours it covers, so a long idle gap (even decades
+    between a 1970 timestamp and today) costs one bucket, not one per hour.
+    Returns ``t`` and ``trending``, an array of {content_id, count} in board
+    order; times before any window are absent.
     """
     by_title = Window.partitionBy("content_id").orderBy("window_end")
-    horizon = times.select(F.max("t")).scalar()
-    step = F.expr("INTERVAL 1 HOUR")
+    marks = times.select(_hour("t").alias("hour")).union(counts.select(_hour("window_end").alias("hour"))).distinct()
+    # One row per hour that holds a time or a window end: bounded by the time span, not the data.
+    numbered = marks.select("hour", F.row_number().over(Window.orderBy("hour")).alias("k"))
+    last_k = numbered.select(F.max("k")).scalar()
     intervals = counts.select(
         "content_id",
         "play_count",
         F.col("window_end").alias("valid_from"),
         F.lead("window_end").over(by_title).alias("valid_to"),
-    ).where(F.col("valid_from") <= horizon)
-    last_needed = F.least(F.coalesce(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), horizon), horizon)
-    buckets = intervals.withColumn(
-        "bucket",
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", "valid_from"), F.date_trunc("hour", last_needed), step
-            )
-        ),
     )
-    probes = times.select("t", F.date_trunc("hour", "t").alias("bucket")).distinct()
-    matched = probes.join(buckets, "bucket").where(
+    starts = numbered.select(F.col("hour").alias("from_hour"), F.col("k").alias("k_from"))
+    ends = numbered.select(F.col("hour").alias("to_hour"), F.col("k").alias("k_to"))
+    spread = (
+        intervals.join(starts, _hour("valid_from") == F.col("from_hour"))
+        .join(ends, _hour("valid_to") == F.col("to_hour"), "left")
+        .select(
+            "content_id",
+            "play_count",
+            "valid_from",
+            "valid_to",
+            F.explode(F.sequence(F.col("k_from"), F.coalesce(F.col("k_to"), last_k))).alias("k"),
+        )
+    )
+    probes = times.select("t").distinct().join(numbered, _hour("t") == F.col("hour")).select("t", "k")
+    matched = probes.join(spread, "k").where(
         (F.col("valid_from") <= F.col("t"))
         & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
     )
