@@ -24,7 +24,7 @@ from playlens.operators.anomalies import LOG_COLUMNS, alert_value, decode_alerts
 from playlens.sources.decode import decode_events
 from playlens.sources.sinks import read_batches, write_batch
 from playlens.streaming.counts import stream_play_counts
-from playlens.streaming.runner import start, use_rocksdb_state
+from playlens.streaming.runner import rocksdb_state, start
 
 # The stateful processor below runs in Python workers; shipping this module by
 # value lets executors run it without the package installed on their path.
@@ -127,11 +127,11 @@ def run_anomaly_pipeline(
     delay: str = "5 seconds",
 ) -> StreamingQuery:
     """Raw topic -> closed minute counts -> drop detector -> alert messages and anomaly log."""
-    use_rocksdb_state(topic.sparkSession)
     counts = stream_play_counts(decode_events(topic), "1 minute", delay)
     alerts = detect_stream_drops(counts)
     writer = alerts.writeStream.outputMode("append").foreachBatch(AlertSinks(alerts_path, log_path))
-    return start(writer, checkpoint, trigger)
+    with rocksdb_state(topic.sparkSession):
+        return start(writer, checkpoint, trigger)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

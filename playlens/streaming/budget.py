@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from playlens.operators.privacy import LEDGER_COLUMNS, grants_per_state
-from playlens.streaming.runner import start_file_sink, use_rocksdb_state
+from playlens.streaming.runner import rocksdb_state, start_file_sink
 
 # The stateful processor below runs in Python workers; shipping this module by
 # value lets executors run it without the package installed on their path.
@@ -44,6 +44,13 @@ _OUTPUT_COLUMNS = [f.name for f in _OUTPUT.fields]
 
 
 class BudgetProcessor(StatefulProcessor):
+    """Per token: waiting requests, the live balance and expiry, and one decision timer.
+
+    The decision timer is set just after the earliest waiting request, so each
+    request is decided in the first batch whose watermark has passed it, with a
+    single timer per token instead of one per request.
+    """
+
     def __init__(self, cost: float, budget: float, ttl_us: int):
         self.cost = cost
         self.budget = budget
@@ -65,20 +72,35 @@ class BudgetProcessor(StatefulProcessor):
                 ]
             ),
         )
+        self.next_timer = handle.getValueState("next_timer", T.StructType([T.StructField("ms", T.LongType())]))
+
+    def _arm(self, earliest_us: int) -> None:
+        """Keeps one decision timer, at the earliest waiting request."""
+        due = earliest_us // 1000 + 1
+        current = self.next_timer.get() if self.next_timer.exists() else None
+        if current is not None and current[0] <= due:
+            return
+        if current is not None:
+            self.handle.deleteTimer(current[0])
+        self.handle.registerTimer(due)
+        self.next_timer.update((due,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         waiting = []
         for pdf in rows:
             for rid, t, endpoint in zip(pdf["request_id"], pdf["t_us"], pdf["endpoint"]):
-                t = int(t)
-                waiting.append((int(rid), t, None if pd.isna(endpoint) else str(endpoint)))
-                self.handle.registerTimer(t // 1000 + 1)
+                waiting.append((int(rid), int(t), None if pd.isna(endpoint) else str(endpoint)))
         if waiting:
             self.pending.appendList(waiting)
+            self._arm(min(p[1] for p in waiting))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        fired = expiredTimerInfo.getExpiryTimeInMs()
+        current = self.next_timer.get() if self.next_timer.exists() else None
+        if current is not None and current[0] == fired:
+            self.next_timer.clear()
         waiting = list(self.pending.get()) if self.pending.exists() else []
         ready = sorted((p for p in waiting if p[1] < watermark_us), key=lambda p: (p[1], p[0]))
         later = [p for p in waiting if p[1] >= watermark_us]
@@ -102,6 +124,8 @@ class BudgetProcessor(StatefulProcessor):
                 self.pending.put(later)
             else:
                 self.pending.clear()
+        if later:
+            self._arm(min(p[1] for p in later))
         if expires is not None and expires < watermark_us and not later:
             self.balance.clear()
         elif expires is not None:
@@ -122,7 +146,6 @@ def stream_budget_ledger(
 ) -> DataFrame:
     """Ledger rows of a request stream, each emitted once the watermark has passed its time."""
     grants_per_state(cost, budget)
-    use_rocksdb_state(requests.sparkSession)
     valid = (
         requests.withWatermark("query_time", delay)
         .where(F.col("user_token").isNotNull() & F.col("query_time").isNotNull())
@@ -148,7 +171,8 @@ def stream_budget_ledger(
 def run_budget_stream(requests: DataFrame, audit_path: str, checkpoint: str, trigger: dict | None = None,
                       delay: str = "1 hour") -> StreamingQuery:
     """Appends every decision to the audit folder through the exactly-once file sink."""
-    return start_file_sink(stream_budget_ledger(requests, delay=delay), audit_path, checkpoint, trigger)
+    with rocksdb_state(requests.sparkSession):
+        return start_file_sink(stream_budget_ledger(requests, delay=delay), audit_path, checkpoint, trigger)
 
 
 def read_decisions(spark: SparkSession, audit_path: str) -> DataFrame:

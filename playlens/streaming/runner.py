@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,10 +15,23 @@ EVERY_MINUTE = {"processingTime": "60 seconds"}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """transformWithState keeps its state in RocksDB; set it before the query first starts."""
-    if spark.conf.get(PROVIDER_CONF, "") != ROCKSDB:
-        spark.conf.set(PROVIDER_CONF, ROCKSDB)
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Starts the queries inside the block with the RocksDB state store.
+
+    transformWithState needs it. A query records its state store in its
+    checkpoint when it first starts, so the session's own setting is put back
+    afterwards and other queries of the session are not affected.
+    """
+    before = spark.conf.get(PROVIDER_CONF, None)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,

@@ -21,7 +21,7 @@ from playlens.streaming import budget as SB
 from playlens.streaming import counts as SC
 from playlens.streaming import landing as SL
 from playlens.streaming import trending as ST
-from playlens.streaming.runner import AVAILABLE_NOW, run_to_end, start_file_sink
+from playlens.streaming.runner import AVAILABLE_NOW, rocksdb_state, run_to_end, start_file_sink
 from playlens.tables import stream_folder, table_path
 from tests.compare import spark_rows
 from tests.conftest import sf_dir
@@ -196,9 +196,10 @@ def test_stream_drop_detector_over_batches(spark, scratch):
         pdf.to_parquet(path, index=False, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     counts = stream_folder(spark, folder, "content_id string, window_end timestamp, play_count long", 1)
-    SA.use_rocksdb_state(spark)
     alerts = SA.detect_stream_drops(counts)
-    run_to_end(start_file_sink(alerts, f"{scratch}/alerts", f"{scratch}/ck", AVAILABLE_NOW))
+    with rocksdb_state(spark):
+        query = start_file_sink(alerts, f"{scratch}/alerts", f"{scratch}/ck", AVAILABLE_NOW)
+    run_to_end(query)
     got = spark.read.parquet(f"{scratch}/alerts").toPandas().sort_values("window_end")
     batch = A.drop_anomalies(spark.read.parquet(folder)).toPandas().sort_values("window_end")
     assert list(got.drop_percent) == list(batch.drop_percent) == [87.8, 84.4, 73.2, 65.2, 81.3]
@@ -249,3 +250,18 @@ def test_stream_active_users_single_batch_equals_sketch_windows(spark, scratch):
     limit = events.select(F.max("timestamp_ms")).first()[0] - 5000
     want = U.active_users_sketch(events).where(F.unix_millis("window_end") <= limit)
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_budget_stream_resumes_from_its_checkpoint(spark, scratch):
+    parts = split_table(table_path(SF, "budget_requests"), f"{scratch}/parts", 6, ["request_id"])
+    live, ck, audit = f"{scratch}/live", f"{scratch}/ck", f"{scratch}/audit"
+    schema = _schema(spark, "budget_requests")
+    for chunk in (parts[:3], parts[3:]):
+        feed(chunk, live)
+        stream = stream_folder(spark, live, schema, 1)
+        run_to_end(SB.run_budget_stream(stream, audit, ck, AVAILABLE_NOW, delay="2 hours"))
+    got = SB.read_decisions(spark, audit)
+    assert got.count() == got.select("request_id").distinct().count() > 2000
+    ledger = P.budget_ledger(spark.read.parquet(table_path(SF, "budget_requests")))
+    expected = ledger.join(got.select("request_id"), "request_id", "left_semi")
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
