@@ -62,3 +62,10 @@ def active_users_sketch(events: DataFrame, window_minutes: int = 5, lg_k: int =
     return fanned.groupBy("start_ms").agg(F.hll_union_agg("sketch").alias("sketch")).select(
         *_window_cols(window_minutes), F.hll_sketch_estimate("sketch").cast("double").alias("estimated_users")
     )
+
+
+def active_users(events: DataFrame, window_minutes: int = 5, exact: bool = False, lg_k: int = 16) -> DataFrame:
+    """Distinct users per sliding window: exact counts, or sketch estimates (the default)."""
+    if exact:
+        return active_users_exact(events, window_minutes)
+    return active_users_sketch(events, window_minutes, lg_k)

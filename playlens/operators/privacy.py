@@ -84,12 +84,11 @@ def budget_ledger(
 ) -> DataFrame:
     """Grants or denies every request with a token and a time, in (query_time, request_id) order."""
     grants_per_state(cost, budget)
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     valid = requests.where(F.col("user_token").isNotNull() & F.col("query_time").isNotNull()).select(
         "request_id", "user_token", F.unix_micros("query_time").alias("t_us"), "endpoint"
     )
-    ordered = valid.repartition(n, "user_token").sortWithinPartitions("user_token", "t_us", "request_id")
+    by_token = valid.repartition(partitions, "user_token") if partitions else valid.repartition("user_token")
+    ordered = by_token.sortWithinPartitions("user_token", "t_us", "request_id")
     folded = ordered.mapInPandas(_fold(cost, budget, ttl_seconds * 1_000_000), _FOLD_SCHEMA)
     return folded.select(
         "request_id",

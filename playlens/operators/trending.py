@@ -219,3 +219,25 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
             lambda x: F.struct(x["content_id"].alias("content_id"), x["play_count"].alias("count")),
         ).alias("trending")
     )
+
+
+def live_metrics(counts: DataFrame, active: DataFrame, k: int = 10) -> DataFrame:
+    """Per snapshot time: the board's top k as {content_id, count} and the active users.
+
+    Snapshot times are the window ends of ``counts`` and of ``active``
+    (``window_end``, ``active_users``); a time before any window has an empty
+    list, a time without active rows shows 0 users.
+    """
+    users = active.select(F.col("window_end").alias("t"), "active_users")
+    times = counts.select(F.col("window_end").alias("t")).union(users.select("t")).distinct()
+    boards = boards_at(counts, times, k)
+    empty = F.array().cast("array<struct<content_id:string,count:bigint>>")
+    return (
+        times.join(boards, "t", "left")
+        .join(users, "t", "left")
+        .select(
+            F.col("t").alias("snapshot_time"),
+            F.coalesce("trending", empty).alias("trending"),
+            F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
+        )
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlens.operators import audience as U
 from playlens.operators import lateness
@@ -40,20 +39,7 @@ def active_users_sketch(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_metrics_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Per-minute snapshots: the board's top ten and the users active in the last five minutes."""
     ev = events(spark, base_dir)
-    counts = T.play_counts(ev, "1 minute")
-    active = U.active_users_exact(ev).select(F.col("window_end").alias("t"), "active_users")
-    times = counts.select(F.col("window_end").alias("t")).union(active.select("t")).distinct()
-    boards = T.boards_at(counts, times, k)
-    empty = F.array().cast("array<struct<content_id:string,count:bigint>>")
-    return (
-        times.join(boards, "t", "left")
-        .join(active, "t", "left")
-        .select(
-            F.col("t").alias("snapshot_time"),
-            F.coalesce("trending", empty).alias("trending"),
-            F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
-        )
-    )
+    return T.live_metrics(T.play_counts(ev, "1 minute"), U.active_users_exact(ev), k)
 
 
 LIVE_METRICS_JOB_SQL = f"""WITH {play_windows_cte(MINUTE_MS)}, {_ACTIVE_CTE},

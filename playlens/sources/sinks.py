@@ -82,3 +82,29 @@ def read_served_board(spark: SparkSession, path: str) -> DataFrame:
     boards = spark.read.parquet(path)
     newest = boards.select(F.max("version")).scalar()
     return boards.where(F.col("version") == newest).drop("version")
+
+
+def write_leaderboard(board: DataFrame, path: str, mode: str, version: int) -> None:
+    """Keeps the served board.
+
+    ``'upsert'`` stores each title's latest score of this update, and readers
+    take every title's newest score; ``'replace'`` swaps the whole board for
+    this one, except that an empty board leaves the old one served.
+    """
+    if mode == "upsert":
+        write_batch(board.select("content_id", "play_count", "window_end"), path, version)
+    elif mode == "replace":
+        if not board.isEmpty():
+            write_board_version(board, path, version)
+    else:
+        raise ValueError(f"mode must be 'upsert' or 'replace', not {mode!r}")
+
+
+def read_leaderboard(spark: SparkSession, path: str, mode: str) -> DataFrame:
+    """The served board of ``write_leaderboard``."""
+    if mode == "replace":
+        return read_served_board(spark, path)
+    rows = read_batches(spark, path)
+    return rows.groupBy("content_id").agg(
+        F.max_by("play_count", "window_end").alias("play_count"), F.max("window_end").alias("window_end")
+    )

@@ -17,14 +17,15 @@ from playlens.functions.events import event_time, is_counted_play
 from playlens.operators.audience import sketch_input
 
 
-def watermarked(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
+def watermark_events(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Adds event time and a watermark that tolerates ``delay`` of disorder; later rows are late."""
     return events.withColumn("event_time", event_time("timestamp_ms")).withWatermark("event_time", delay)
 
 
 def stream_play_counts(events: DataFrame, window: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
     """content_id, window_start, window_end, play_count of each closed window with plays."""
     counted = (
-        watermarked(events, delay)
+        watermark_events(events, delay)
         .groupBy(F.window("event_time", window).alias("w"), "content_id")
         .agg(F.count_if(is_counted_play()).alias("play_count"))
     )
@@ -42,7 +43,7 @@ def stream_active_users(
     """Estimated distinct tokens per sliding window, from HLL sketches kept in state."""
     counted = F.col("timestamp_ms").isNotNull() & F.col("user_id_token").isNotNull()
     agg = (
-        watermarked(events, delay)
+        watermark_events(events, delay)
         .groupBy(F.window("event_time", window, slide).alias("w"))
         .agg(
             F.count_if(counted).alias("rows"),

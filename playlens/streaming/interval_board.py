@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.functions.events import is_play
 from playlens.operators.trending import board_order
 from playlens.sources.decode import decode_events
-from playlens.sources.sinks import read_served_board, write_board_version
+from playlens.sources.sinks import read_served_board, write_leaderboard
 from playlens.streaming.runner import EVERY_5_SECONDS, start
 
 
@@ -36,8 +36,7 @@ class IntervalBoardSink:
             .persist()
         )
         try:
-            if not top.isEmpty():
-                write_board_version(top.withColumn("rank", F.col("rank").cast("int")), self.board_path, batch_id)
+            write_leaderboard(top.withColumn("rank", F.col("rank").cast("int")), self.board_path, "replace", batch_id)
         finally:
             top.unpersist()
 

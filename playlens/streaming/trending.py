@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions.events import hour_bucket
 from playlens.sources.decode import decode_events
-from playlens.sources.sinks import read_batches, write_batch
+from playlens.sources.sinks import read_leaderboard, write_leaderboard
 from playlens.streaming.counts import stream_play_counts
 from playlens.streaming.runner import EVERY_MINUTE, start
 
@@ -41,7 +41,7 @@ class TrendingSinks:
                 F.max_by("play_count", "window_end").alias("play_count"),
                 F.max("window_end").alias("window_end"),
             )
-            write_batch(latest, self.board_path, batch_id)
+            write_leaderboard(latest, self.board_path, "upsert", batch_id)
         finally:
             batch.unpersist()
 
@@ -72,7 +72,4 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
 
 def read_board(spark: SparkSession, board_path: str) -> DataFrame:
     """The upsert board: per title, the count of its latest window over all batches."""
-    rows = read_batches(spark, board_path)
-    return rows.groupBy("content_id").agg(
-        F.max_by("play_count", "window_end").alias("play_count"), F.max("window_end").alias("window_end")
-    )
+    return read_leaderboard(spark, board_path, "upsert")
