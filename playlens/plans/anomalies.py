@@ -76,6 +76,13 @@ def anomaly_alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+ANOMALY_ALERT_MESSAGES_SQL = f"""WITH drops AS ({DROP_ANOMALIES_SQL})
+SELECT content_id, epoch_ms(window_end) AS window_end_ms,
+       json_object('anomaly_id', anomaly_id, 'content_id', content_id, 'drop_percent', drop_percent,
+                   'window_end', epoch_ms(window_end))::VARCHAR AS value
+FROM drops"""
+
+
 def anomaly_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The anomaly log built in batch from the whole alert topic."""
     return A.resolve_log(A.decode_alerts(landed_topic(spark, base_dir, ALERT_MESSAGES)))

@@ -115,10 +115,16 @@ def test_anomaly_ids_are_stable_and_distinct(spark):
 
 
 def ledger_of(spark, times, budget=1.0, cost=0.1):
+    """Runs the ledger through the fold and through the parallel form; both must agree."""
     base = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows = [(i, "tok", base + t, "live") for i, t in enumerate(times)]
     req = spark.createDataFrame(rows, "request_id long, user_token string, query_time timestamp, endpoint string")
-    return [(r.granted, round(r.remaining, 9)) for r in P.budget_ledger(req, cost, budget).orderBy("request_id").collect()]
+    results = []
+    for hot_limit in (None, 0):
+        ledger = P.budget_ledger(req, cost, budget, hot_limit=hot_limit).orderBy("request_id").collect()
+        results.append([(r.granted, round(r.remaining, 9), r.expires_at) for r in ledger])
+    assert results[0] == results[1]
+    return [(g, r) for g, r, _ in results[0]]
 
 
 def test_budget_allows_ten_grants_then_denies(spark):
@@ -288,3 +294,24 @@ def test_active_users_count_the_empty_token_and_ignore_nulls(spark):
     assert len(exact) == 5 and set(exact.values()) == {2}
     sketch = {r.window_start: r.estimated_users for r in U.active_users_sketch(df).collect()}
     assert sketch == {k: float(v) for k, v in exact.items()}
+
+
+def test_parallel_ledger_across_small_buckets(spark):
+    import random
+    from playlens.operators.privacy import _fold_ledger, _parallel_ledger, _valid
+    rnd = random.Random(3)
+    base = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows, rid = [], 0
+    for token, n, spread_h in [("busy", 900, 80), ("calm", 40, 200), ("tie", 30, 1)]:
+        for _ in range(n):
+            offset = timedelta(seconds=rnd.randrange(int(spread_h * 3600)))
+            if token == "tie":
+                offset = timedelta(seconds=rnd.randrange(3)) * 3600
+            rows.append((rid, token, base + offset, None if rid % 7 == 0 else "live"))
+            rid += 1
+    req = spark.createDataFrame(rows, "request_id long, user_token string, query_time timestamp, endpoint string")
+    valid = _valid(req)
+    ttl = 86_400 * 1_000_000
+    fold = _fold_ledger(valid, 0.1, 1.0, ttl, None)
+    par = _parallel_ledger(valid, 0.1, 1.0, ttl, time_bucket_us=60_000_000 * 7, position_bucket=5)
+    assert sorted(map(tuple, fold.collect())) == sorted(map(tuple, par.collect()))

@@ -81,3 +81,14 @@ LOGS = [
 def test_log_jobs_match_reference_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
+
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_parallel_ledger_matches_reference_sql(spark, folder):
+    from playlens.operators import privacy as P
+    from playlens.tables import read_table
+
+    base = os.path.join(DATA_DIR, folder)
+    ledger = P.budget_ledger(read_table(spark, base, "budget_requests"), hot_limit=0)
+    assert_same_rows(ledger, duck(privacy.BUDGET_LEDGER_SQL, base))
