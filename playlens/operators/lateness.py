@@ -2,10 +2,11 @@
 
 For each play the watermark is the greatest event time among rows that
 arrived strictly earlier, minus the delay. That is a running maximum over the
-global arrival order; it is computed in two levels so no task sees all rows:
-rows are grouped into fixed blocks of arrival time, each block's maximum is
-carried forward over the (small) table of blocks, and inside a block a
-running maximum over a range frame covers the earlier rows of the same block.
+global arrival order, computed in two levels so no task sees all rows: rows
+are range-partitioned by arrival time into buckets of similar size (equal
+arrival times always share a bucket), each bucket's maximum is carried
+forward over the small table of buckets, and inside a bucket a running
+maximum over a range frame covers the earlier rows of the same bucket.
 """
 
 from __future__ import annotations
@@ -14,33 +15,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.events import is_counted_play
+from playlens.operators.ordered import range_buckets
 
 
 def late_plays(
     events: DataFrame,
     delay_ms: int = 5_000,
     window_ms: int = 60_000,
-    block_ms: int = 60_000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    rows = events.select(
-        "event_id",
-        "event_type",
-        "content_id",
-        "timestamp_ms",
-        "arrival_ms",
-        F.floor(F.col("arrival_ms") / F.lit(block_ms)).alias("block"),
+    rows = events.select("event_id", "event_type", "content_id", "timestamp_ms", "arrival_ms")
+    bucketed = range_buckets(rows, ["arrival_ms"], partitions)
+    buckets = bucketed.groupBy("_b").agg(F.max("timestamp_ms").alias("bucket_max"))
+    # One row per range partition: the table is as small as the partition count.
+    before = buckets.select(
+        "_b",
+        F.max("bucket_max").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("before_bucket"),
     )
-    blocks = rows.groupBy("block").agg(F.max("timestamp_ms").alias("block_max"))
-    before = blocks.select(
-        "block",
-        F.max("block_max")
-        .over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_block"),
-    )
-    within = Window.partitionBy("block").orderBy("arrival_ms").rangeBetween(Window.unboundedPreceding, -1)
-    with_prior = rows.withColumn("in_block", F.max("timestamp_ms").over(within)).where(is_counted_play())
-    joined = with_prior.join(before, "block", "left")
-    seen = F.greatest(F.col("in_block"), F.col("before_block"))
+    within = Window.partitionBy("_b").orderBy("arrival_ms").rangeBetween(Window.unboundedPreceding, -1)
+    with_prior = bucketed.withColumn("in_bucket", F.max("timestamp_ms").over(within)).where(is_counted_play())
+    joined = with_prior.join(before, "_b", "left")
+    seen = F.greatest(F.col("in_bucket"), F.col("before_bucket"))
     ts = F.col("timestamp_ms")
     window_end = ts - F.pmod(ts, F.lit(window_ms)) + F.lit(window_ms)
     return (

@@ -1,11 +1,12 @@
-"""Prefix counts over each key's global order without a window over the whole key.
+"""Prefix counts and maxima over a global order without a window over a whole key.
 
 A window partitioned by key alone puts all of a key's rows in one task. These
-helpers split each key's order into buckets (of time or of position), rank
-rows inside each (key, bucket) with a bounded window, and carry counts across
-buckets with a running sum over the small table of per-bucket counts. A key
-holding a third of all rows is then spread over as many tasks as it has
-buckets.
+helpers cut each key's order into buckets by range partitioning, which
+samples the sort key, so a key holding a third of all rows spreads over many
+buckets of similar size whatever its time density. The partitioned rows are
+checkpointed, so each row's bucket is fixed; rows are ranked inside each
+(key, bucket) with a bounded window, and counts are carried across buckets by
+a running sum over the small table of per-bucket counts.
 """
 
 from __future__ import annotations
@@ -16,19 +17,25 @@ from pyspark.sql import functions as F
 _BEFORE = Window.unboundedPreceding
 
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_buckets(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Adds ``_b``, the range partition of each row in ``order``, fixed by a checkpoint."""
+    ranged = df.repartitionByRange(_partitions(df, partitions), *order)
+    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
+
+
 def _offsets(sizes: DataFrame, key: str) -> DataFrame:
     """Per (key, _b): the number of counted rows in the key's earlier buckets."""
     w = Window.partitionBy(key).orderBy("_b").rowsBetween(_BEFORE, -1)
     return sizes.select(key, "_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
 
 
-def positions(rows: DataFrame, key: str, order: list[str], bucket_col: str, bucket_width: int) -> DataFrame:
-    """Adds ``pos``: the 0-based rank of each row in its key's order.
-
-    ``order`` must be a total order per key whose first column is
-    ``bucket_col``, a number that the buckets of width ``bucket_width`` cut.
-    """
-    b = rows.withColumn("_b", F.floor(F.col(bucket_col) / F.lit(bucket_width)))
+def positions(rows: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Adds ``pos``: the 0-based rank of each row in its key's ``order`` (a total order)."""
+    b = range_buckets(rows, [key, *order], partitions)
     local = F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)) - 1
     sizes = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
     return (
@@ -40,17 +47,17 @@ def positions(rows: DataFrame, key: str, order: list[str], bucket_col: str, buck
 
 
 def count_at_or_before(
-    rows: DataFrame, probes: DataFrame, key: str, value: str, probe_value: str, probe_id: str, bucket_width: int
+    rows: DataFrame, probes: DataFrame, key: str, value: str, probe_value: str, probe_id: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """For each probe, how many of its key's rows have ``value`` at most ``probe_value``.
 
-    Returns (key, probe_id, count). Rows and probes are merged in value order
-    inside (key, bucket); counts of earlier buckets come from the bucket table,
-    which also holds buckets that only probes reach.
+    Returns (key, probe_id, count). Rows and probes are merged in value order,
+    rows before probes on equal values, and counted bucket by bucket.
     """
     data = rows.select(key, F.col(value).alias("_v"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_id"))
     asks = probes.select(key, F.col(probe_value).alias("_v"), F.lit(1).alias("_kind"), F.col(probe_id).cast("bigint").alias("_id"))
-    merged = data.unionByName(asks).withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
+    merged = range_buckets(data.unionByName(asks), [key, "_v", "_kind"], partitions)
     is_row = F.lit(1) - F.col("_kind")
     within = F.sum(is_row).over(
         Window.partitionBy(key, "_b").orderBy("_v", "_kind").rowsBetween(_BEFORE, Window.currentRow)
@@ -63,7 +70,11 @@ def count_at_or_before(
 
 
 def running_count(rows: DataFrame, key: str, pos: str, flag: str, bucket_width: int, name: str) -> DataFrame:
-    """Adds ``name``: how many rows of the key up to and including this one have ``flag`` set."""
+    """Adds ``name``: how many rows of the key up to and including this one have ``flag`` set.
+
+    ``pos`` is a dense 0-based rank, so buckets of ``bucket_width`` positions
+    hold at most that many rows each.
+    """
     b = rows.withColumn("_b", F.floor(F.col(pos) / F.lit(bucket_width)))
     f = F.col(flag).cast("bigint")
     within = F.sum(f).over(Window.partitionBy(key, "_b").orderBy(pos).rowsBetween(_BEFORE, Window.currentRow))

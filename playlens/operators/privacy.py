@@ -99,7 +99,7 @@ def _fold_ledger(valid: DataFrame, cost: float, budget: float, ttl_us: int, part
 
 def _parallel_ledger(
     valid: DataFrame, cost: float, budget: float, ttl_us: int,
-    time_bucket_us: int = 60_000_000, position_bucket: int = 1 << 16,
+    partitions: int | None = None, position_bucket: int = 1 << 16,
 ) -> DataFrame:
     """The ledger without putting any token's requests in one task.
 
@@ -114,7 +114,7 @@ def _parallel_ledger(
     """
     key = "user_token"
     grants = grants_per_state(cost, budget)
-    ranked = positions(valid, key, ["t_us", "request_id"], "t_us", time_bucket_us).checkpoint()
+    ranked = positions(valid, key, ["t_us", "request_id"], partitions).checkpoint()
     totals = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     if grants == 0:
         return ranked.select(
@@ -123,7 +123,7 @@ def _parallel_ledger(
         )
 
     probes = ranked.select(key, "pos", (F.col("t_us") + F.lit(ttl_us)).alias("x"))
-    after_ttl = count_at_or_before(ranked, probes, key, "t_us", "x", "pos", time_bucket_us)
+    after_ttl = count_at_or_before(ranked, probes, key, "t_us", "x", "pos", partitions)
     from_last_grant = after_ttl.select(key, (F.col("pos") - F.lit(grants - 1)).alias("pos"), F.col("count").alias("f"))
     previous = ranked.select(key, (F.col("pos") + 1).alias("pos"), F.col("t_us").alias("t_prev"))
     breaks = ranked.join(previous, [key, "pos"]).where(F.col("t_us") - F.col("t_prev") > F.lit(ttl_us))

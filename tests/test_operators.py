@@ -313,5 +313,18 @@ def test_parallel_ledger_across_small_buckets(spark):
     valid = _valid(req)
     ttl = 86_400 * 1_000_000
     fold = _fold_ledger(valid, 0.1, 1.0, ttl, None)
-    par = _parallel_ledger(valid, 0.1, 1.0, ttl, time_bucket_us=60_000_000 * 7, position_bucket=5)
+    par = _parallel_ledger(valid, 0.1, 1.0, ttl, partitions=13, position_bucket=5)
     assert sorted(map(tuple, fold.collect())) == sorted(map(tuple, par.collect()))
+
+
+def test_late_plays_across_many_buckets(spark):
+    from playlens.operators.lateness import late_plays
+
+    # arrival order differs from event order; equal arrival times do not see each other
+    rows = [("play", "a", 100_000, "t", 1), ("play", "a", 10_000, "t", 2), ("pause", "b", 400_000, "t", 3),
+            ("play", "c", 300_000, "t", 3), ("play", "c", 200_000, "t", 4), ("play", "d", None, "t", 5),
+            ("play", "e", 399_000, "t", 6), ("play", "f", 340_000, "t", 7)]
+    df = ev(spark, rows)
+    for parts in (1, 3, 8):
+        got = sorted((r.content_id, r.watermark_ms) for r in late_plays(df, partitions=parts).collect())
+        assert got == [("a", 95_000), ("c", 395_000), ("f", 395_000)], parts
