@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.ordered import count_at_or_before, positions, running_count
+from playlens.sources.sinks import read_table_latest, write_table
 
 LEDGER_COLUMNS = ("request_id", "user_token", "query_time", "endpoint", "granted", "remaining", "expires_at")
 
@@ -239,8 +240,12 @@ def privacy_audit(ledger: DataFrame, cost: float = 0.1) -> DataFrame:
 
 
 def write_privacy_audit(audit: DataFrame, path: str) -> None:
-    """Writes the audit table; a rerun replaces it rather than adding rows."""
-    audit.write.mode("overwrite").parquet(path)
+    """Writes the audit table as a new committed run; a rerun replaces it on read, never adds rows."""
+    write_table(audit, path)
+
+
+def read_privacy_audit(spark, path: str) -> DataFrame:
+    return read_table_latest(spark, path)
 
 
 def remaining_budget(ledger: DataFrame, tokens: DataFrame, as_of, budget: float = 1.0) -> DataFrame:

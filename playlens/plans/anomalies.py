@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.operators import anomalies as A
 from playlens.operators import trending as T
 from playlens.plans.sqlparts import HOUR_MS, MINUTE_MS, play_windows_cte
+from playlens.sources.sinks import read_table_latest, write_table
 from playlens.sources.topic import landed_topic
 from playlens.tables import ALERT_MESSAGES, PLAYBACK_EVENTS, read_table
 from playlens.workspace import run_dir
@@ -72,8 +73,8 @@ def anomaly_alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detected drops as JSON alert messages, written to an alert folder and read back."""
     messages = A.alert_messages(A.drop_anomalies(_counts(spark, base_dir, "1 minute")))
     path = run_dir(spark, "alert_messages") + "/alerts"
-    messages.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    write_table(messages, path)
+    return read_table_latest(spark, path)
 
 
 ANOMALY_ALERT_MESSAGES_SQL = f"""WITH drops AS ({DROP_ANOMALIES_SQL})

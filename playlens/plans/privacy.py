@@ -49,7 +49,7 @@ def privacy_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
     audit = P.privacy_audit(P.budget_ledger(requests(spark, base_dir)))
     path = run_dir(spark, "privacy_audit") + "/audit"
     P.write_privacy_audit(audit, path)
-    return spark.read.parquet(path)
+    return P.read_privacy_audit(spark, path)
 
 
 PRIVACY_BUDGET_JOB_SQL = f"""WITH ledger AS ({BUDGET_LEDGER_SQL})

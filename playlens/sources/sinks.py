@@ -1,15 +1,25 @@
-"""Writers: JSON messages, batch-keyed folders, the trending history and boards.
-
-Parquet has no upsert, so every writer here is idempotent by construction:
-a micro-batch writes a folder named by its batch id with overwrite, and
-readers resolve keys over all folders. Replaying a batch rewrites the same
-folder instead of adding rows.
+"""Writers: JSON messages, committed batches, the trending history and boards.
+
+Parquet has no upsert, and nothing here deletes or overwrites existing
+output. Every write goes to a new ``attempt=`` folder and is then recorded
+by appending a commit marker under ``_commits`` (Spark skips folders whose
+names start with an underscore when it lists a table). Readers take exactly
+one committed attempt per key: for a micro-batch any committed attempt
+(replays write the same rows), for a whole-table rewrite the latest. So a
+replayed batch or a rerun job never duplicates rows, and a failed attempt
+that never committed is ignored.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMITS = "_commits"
 
 
 def to_json_value(columns: list[str | Column]) -> Column:
@@ -23,13 +33,13 @@ def publish_json(
     path: str | None = None,
     options: dict | None = None,
     key: str | None = None,
-    mode: str = "append",
+    mode: str = "errorifexists",
 ) -> None:
     """Writes messages with a ``value`` column (and optional key) to a topic or folder.
 
     ``format`` is ``kafka`` (``options`` names servers and topic), ``text``
     (one value per line), ``parquet``/``json`` (key and value columns), or
-    ``console``.
+    ``console``. Folders are written new (or appended to with ``mode='append'``).
     """
     cols = ([F.col(key).cast("string").alias("key")] if key else []) + [F.col("value")]
     out = messages.select(*cols)
@@ -43,47 +53,108 @@ def publish_json(
         out.write.mode(mode).format(format).options(**(options or {})).save(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, format: str = "parquet") -> None:
-    """Writes one micro-batch's rows to ``path/batch_id=N``, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(format).save(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+def commit_write(df: DataFrame, path: str, keys: dict, partition_by: list[str] | None = None) -> str:
+    """Appends ``df`` as a new attempt under ``path`` and records its commit; returns the attempt id."""
+    attempt = "a" + uuid.uuid4().hex
+    base = path.rstrip("/")
+    out = df.select("*", *[F.lit(v).alias(k) for k, v in keys.items()], F.lit(attempt).alias("attempt"))
+    out.write.mode("append").partitionBy(*(partition_by or []), *keys, "attempt").parquet(base)
+    marker = df.sparkSession.range(1).select(
+        *[F.lit(v).alias(k) for k, v in keys.items()],
+        F.lit(attempt).alias("attempt"),
+        F.lit(int(time.time() * 1000)).alias("committed_ms"),
+    )
+    marker.write.mode("append").parquet(f"{base}/{COMMITS}")
+    return attempt
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+
+
+def read_committed(
+    spark: SparkSession, path: str, keys: list[str], pick: str = "first", schema: str | None = None
+) -> DataFrame:
+    """Rows of one committed attempt per key combination, with the key columns kept.
+
+    ``pick='first'`` takes the lowest attempt id (replays wrote the same rows);
+    ``pick='latest'`` takes the most recently committed one.
+    """
+    commits = _commits(spark, path)
+    if commits is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed writes under {path}")
+        return spark.createDataFrame([], schema)
+    if pick == "first":
+        chosen = commits.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
+    elif pick == "latest":
+        chosen = commits.groupBy(*keys).agg(F.max_by("attempt", "committed_ms").alias("attempt"))
+    else:
+        raise ValueError(f"pick must be 'first' or 'latest', not {pick!r}")
+    try:
+        data = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    return data.join(chosen, [*keys, "attempt"], "left_semi").drop("attempt")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Stores one micro-batch's rows under its batch id."""
+    commit_write(df, path, {"batch_id": int(batch_id)})
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batch folders under ``path`` as one table with a ``batch_id`` column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    return reader.parquet(path)
+    """All committed batches under ``path`` as one table with a ``batch_id`` column."""
+    return read_committed(spark, path, ["batch_id"], "first", schema)
 
 
 def write_trending_history(counts: DataFrame, path: str) -> None:
-    """Window counts partitioned by ``date_hour``; rewriting an hour replaces only that hour."""
-    (
-        counts.select("content_id", "date_hour", "window_end", "play_count")
-        .repartition("date_hour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_hour")
-        .parquet(path)
+    """Window counts partitioned by ``date_hour``; a later write of an hour replaces that hour on read."""
+    commit_write(
+        counts.select("content_id", "date_hour", "window_end", "play_count").repartition("date_hour"),
+        path,
+        {"run": int(time.time() * 1000)},
+        partition_by=["date_hour"],
     )
 
 
 def read_trending_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("content_id", "date_hour", "window_end", "play_count")
+    """Each hour bucket as its latest committed write left it."""
+    rows = read_committed(spark, path, ["run"], "first").withColumn("date_hour", F.col("date_hour").cast("string"))
+    latest = rows.groupBy("date_hour").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["date_hour", "run"], "left_semi").select(
+        "content_id", "date_hour", "window_end", "play_count"
+    )
 
 
 def write_board_version(board: DataFrame, path: str, version: int) -> None:
     """Stores a whole board as version ``version``; the newest version is the served board."""
-    board.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
+    commit_write(board.coalesce(1), path, {"version": int(version)})
 
 
 def read_served_board(spark: SparkSession, path: str) -> DataFrame:
-    """The newest board version (the replace-mode board)."""
-    boards = spark.read.parquet(path)
+    """The newest committed board version (the replace-mode board)."""
+    boards = read_committed(spark, path, ["version"], "first")
     newest = boards.select(F.max("version")).scalar()
     return boards.where(F.col("version") == newest).drop("version")
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Writes a whole table as a new committed run; readers see the latest run."""
+    commit_write(df, path, {"run": int(time.time() * 1000)})
+
+
+def read_table_latest(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_committed(spark, path, ["run"], "latest")
+    newest = rows.select(F.max("run")).scalar()
+    return rows.where(F.col("run") == newest).drop("run")
+
+
 def write_leaderboard(board: DataFrame, path: str, mode: str, version: int) -> None:
     """Keeps the served board.
 

@@ -3,6 +3,6 @@
 Each job is a function that builds the streaming plan from a source
 DataFrame, starts it with a checkpoint and returns the StreamingQuery.
 Outputs are idempotent: file sinks keep their own commit log, and
-``foreachBatch`` writers overwrite a folder named by the batch id, so a
-replayed batch rewrites instead of duplicating.
+``foreachBatch`` writers append a committed attempt under the batch id, of
+which readers take one, so a replayed batch never duplicates rows.
 """

@@ -1,10 +1,11 @@
 """The trending pipeline: raw topic -> closed minute counts -> history and board.
 
 One windowed aggregate feeds both outputs inside ``foreachBatch``: the batch
-is persisted once, appended to the history partitioned by ``date_hour`` (and
-by batch id, so that a replayed batch overwrites only its own files and an
-hour's earlier minutes are never erased), and the batch's latest count per
-title is stored for the upsert board, which readers resolve per title.
+is persisted once, appended to the history partitioned by ``date_hour`` as a
+committed attempt of its batch id (a replayed batch adds an attempt that
+readers ignore, and an hour's earlier minutes are never touched), and the
+batch's latest count per title is stored for the upsert board, which
+readers resolve per title.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions.events import hour_bucket
 from playlens.sources.decode import decode_events
-from playlens.sources.sinks import read_leaderboard, write_leaderboard
+from playlens.sources.sinks import commit_write, read_batches, read_leaderboard, write_leaderboard
 from playlens.streaming.counts import stream_play_counts
 from playlens.streaming.runner import EVERY_MINUTE, start
 
@@ -30,13 +31,7 @@ class TrendingSinks:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (
-                batch.withColumn("batch_id", F.lit(int(batch_id)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date_hour", "batch_id")
-                .parquet(self.history_path)
-            )
+            commit_write(batch, self.history_path, {"batch_id": int(batch_id)}, partition_by=["date_hour"])
             latest = batch.groupBy("content_id").agg(
                 F.max_by("play_count", "window_end").alias("play_count"),
                 F.max("window_end").alias("window_end"),
@@ -65,7 +60,8 @@ def run_trending_pipeline(
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(
+    """Every committed batch of closed windows; each window was emitted once."""
+    return read_batches(spark, history_path).select(
         "content_id", F.col("date_hour").cast("string"), "window_end", "play_count"
     )
 

@@ -265,3 +265,17 @@ def test_budget_stream_resumes_from_its_checkpoint(spark, scratch):
     ledger = P.budget_ledger(spark.read.parquet(table_path(SF, "budget_requests")))
     expected = ledger.join(got.select("request_id"), "request_id", "left_semi")
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
+
+
+def test_replayed_batches_add_attempts_and_delete_nothing(spark, scratch):
+    from playlens.sources.sinks import read_batches, write_batch
+
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
+    write_batch(rows, f"{scratch}/t", 0)
+    before = sorted(os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/t") for f in fs)
+    write_batch(rows, f"{scratch}/t", 0)
+    write_batch(rows.limit(1), f"{scratch}/t", 1)
+    after = sorted(os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/t") for f in fs)
+    assert set(before) <= set(after)
+    got = sorted((r.id, r.v, r.batch_id) for r in read_batches(spark, f"{scratch}/t").collect())
+    assert got == [(1, "x", 0), (1, "x", 1), (2, "y", 0)]
