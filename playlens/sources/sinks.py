@@ -12,11 +12,13 @@ that never committed is ignored.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -59,10 +61,13 @@ def commit_write(df: DataFrame, path: str, keys: dict, partition_by: list[str] |
     base = path.rstrip("/")
     out = df.select("*", *[F.lit(v).alias(k) for k, v in keys.items()], F.lit(attempt).alias("attempt"))
     out.write.mode("append").partitionBy(*(partition_by or []), *keys, "attempt").parquet(base)
+    # The marker keeps the written schema, so readers need no inference and an
+    # empty write still reads back as an empty table.
     marker = df.sparkSession.range(1).select(
         *[F.lit(v).alias(k) for k, v in keys.items()],
         F.lit(attempt).alias("attempt"),
         F.lit(int(time.time() * 1000)).alias("committed_ms"),
+        F.lit(out.schema.json()).alias("schema_json"),
     )
     marker.write.mode("append").parquet(f"{base}/{COMMITS}")
     return attempt
@@ -94,12 +99,8 @@ def read_committed(
         chosen = commits.groupBy(*keys).agg(F.max_by("attempt", "committed_ms").alias("attempt"))
     else:
         raise ValueError(f"pick must be 'first' or 'latest', not {pick!r}")
-    try:
-        data = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    written = StructType.fromJson(json.loads(commits.orderBy(F.col("committed_ms").desc()).first()["schema_json"]))
+    data = spark.read.schema(written).parquet(path)
     return data.join(chosen, [*keys, "attempt"], "left_semi").drop("attempt")
 
 
