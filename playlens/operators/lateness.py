@@ -3,8 +3,8 @@
 For each play the watermark is the greatest event time among rows that
 arrived strictly earlier, minus the delay. That is a running maximum over the
 global arrival order, computed in two levels so no task sees all rows: rows
-are range-partitioned by arrival time into buckets of similar size (equal
-arrival times always share a bucket), each bucket's maximum is carried
+are cut into buckets of similar size at approximate quantiles of arrival
+time (equal arrival times always share a bucket), each bucket's maximum is carried
 forward over the small table of buckets, and inside a bucket a running
 maximum over a range frame covers the earlier rows of the same bucket.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.events import is_counted_play
-from playlens.operators.ordered import range_buckets
+from playlens.operators.ordered import quantile_buckets
 
 
 def late_plays(
@@ -25,7 +25,7 @@ def late_plays(
     partitions: int | None = None,
 ) -> DataFrame:
     rows = events.select("event_id", "event_type", "content_id", "timestamp_ms", "arrival_ms")
-    bucketed = range_buckets(rows, ["arrival_ms"], partitions)
+    bucketed = quantile_buckets(rows, "arrival_ms", partitions)
     buckets = bucketed.groupBy("_b").agg(F.max("timestamp_ms").alias("bucket_max"))
     # One row per range partition: the table is as small as the partition count.
     before = buckets.select(

@@ -27,6 +27,26 @@ def range_buckets(df: DataFrame, order: list[str], partitions: int | None = None
     return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
 
 
+def quantile_buckets(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``_b``, the bucket of ``column`` between approximate quantiles.
+
+    The bounds come from one sampling pass and are fixed in the plan, so a
+    recomputed task puts every row in the same bucket without materializing
+    anything. Equal values always share a bucket.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    n = _partitions(df, partitions)
+    probs = [i / n for i in range(1, n)]
+    cuts = df.approxQuantile(column, probs, 1.0 / (10 * n)) if probs else []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn("_b", F.lit(0))
+    with_value = df.withColumn("_qv", F.col(column).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_qv", outputCol="_qb", handleInvalid="keep").transform(with_value)
+    return bucketed.withColumn("_b", F.col("_qb").cast("int")).drop("_qv", "_qb")
+
+
 def _offsets(sizes: DataFrame, key: str) -> DataFrame:
     """Per (key, _b): the number of counted rows in the key's earlier buckets."""
     w = Window.partitionBy(key).orderBy("_b").rowsBetween(_BEFORE, -1)

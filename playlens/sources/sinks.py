@@ -176,7 +176,7 @@ def read_leaderboard(spark: SparkSession, path: str, mode: str) -> DataFrame:
     """The served board of ``write_leaderboard``."""
     if mode == "replace":
         return read_served_board(spark, path)
-    rows = read_batches(spark, path)
+    rows = read_batches(spark, path, "content_id string, play_count bigint, window_end timestamp, batch_id bigint")
     return rows.groupBy("content_id").agg(
         F.max_by("play_count", "window_end").alias("play_count"), F.max("window_end").alias("window_end")
     )

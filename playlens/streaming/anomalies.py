@@ -116,6 +116,8 @@ class AlertSinks:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             write_batch(batch.withColumn("value", alert_value()), self.alerts_path, batch_id)
             write_batch(_log_rows_of_alerts(batch, batch_id), self.log_path, batch_id)
         finally:
@@ -134,8 +136,18 @@ def run_anomaly_pipeline(
         return start(writer, checkpoint, trigger)
 
 
+ALERTS_SCHEMA = (
+    "anomaly_id string, content_id string, window_end timestamp, play_count bigint, drop_percent double, "
+    "value string, batch_id bigint"
+)
+LOG_ROWS_SCHEMA = (
+    "anomaly_id string, content_id string, detected_at timestamp, drop_percent double, window_end timestamp, "
+    "resolved boolean, partition int, offset bigint, batch_id bigint"
+)
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return read_batches(spark, alerts_path).select(
+    return read_batches(spark, alerts_path, ALERTS_SCHEMA).select(
         "anomaly_id", "content_id", "window_end", "play_count", "drop_percent", "value"
     )
 
@@ -147,7 +159,8 @@ class LogIngestSink:
         self.log_path = log_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(decode_alerts(batch), self.log_path, batch_id)
+        if not batch.isEmpty():
+            write_batch(decode_alerts(batch), self.log_path, batch_id)
 
 
 def run_log_ingest(alert_topic: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -158,5 +171,5 @@ def run_log_ingest(alert_topic: DataFrame, log_path: str, checkpoint: str, trigg
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The anomaly log: one row per id, latest detection first, whatever the batch boundaries."""
-    rows = read_batches(spark, log_path)
+    rows = read_batches(spark, log_path, LOG_ROWS_SCHEMA)
     return resolve_log(rows.select(*LOG_COLUMNS, "partition", "offset"))

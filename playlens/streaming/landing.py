@@ -25,6 +25,8 @@ class LandingSinks:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             typed, rejected = split_messages(batch)
             write_batch(typed, self.typed_path, batch_id)
             write_batch(rejected, self.quarantine_path, batch_id)
@@ -38,9 +40,16 @@ def run_landing(topic: DataFrame, typed_path: str, quarantine_path: str, checkpo
     return start(writer, checkpoint, trigger)
 
 
+TYPED_SCHEMA = (
+    "partition int, offset bigint, event_id string, event_type string, user_id_token string, content_id string, "
+    "timestamp_ms bigint, region string, device_type string, batch_id bigint"
+)
+QUARANTINE_SCHEMA = "partition int, offset bigint, value string, reason string, batch_id bigint"
+
+
 def read_typed(spark: SparkSession, typed_path: str) -> DataFrame:
-    return read_batches(spark, typed_path).select(*TYPED_COLUMNS)
+    return read_batches(spark, typed_path, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return read_batches(spark, quarantine_path).select("partition", "offset", "value", "reason")
+    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).select("partition", "offset", "value", "reason")

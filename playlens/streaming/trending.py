@@ -31,6 +31,8 @@ class TrendingSinks:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             commit_write(batch, self.history_path, {"batch_id": int(batch_id)}, partition_by=["date_hour"])
             latest = batch.groupBy("content_id").agg(
                 F.max_by("play_count", "window_end").alias("play_count"),
@@ -61,7 +63,8 @@ def run_trending_pipeline(
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """Every committed batch of closed windows; each window was emitted once."""
-    return read_batches(spark, history_path).select(
+    schema = "content_id string, date_hour string, window_end timestamp, play_count bigint, batch_id bigint"
+    return read_batches(spark, history_path, schema).select(
         "content_id", F.col("date_hour").cast("string"), "window_end", "play_count"
     )
 
