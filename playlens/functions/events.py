@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 PLAY = "play"
 
-# The event types of the event contract.
+# The event types an event message may carry.
 EVENT_TYPES = ("play", "pause", "search", "click")
 
 # The seven keys of an event message, in the order they are published.

@@ -1,4 +1,4 @@
-"""The event contract check over a topic.
+"""The event schema check over a topic.
 
 One pass counts the messages breaking each rule: valid JSON object, all seven
 keys present (a null value counts as present), a known event type, and an
@@ -17,7 +17,7 @@ from playlens.functions.events import EVENT_FIELDS, EVENT_TYPES
 RULES = ("valid_json", "all_keys", "known_type", "integer_timestamp")
 
 
-def contract_flags(topic: DataFrame) -> DataFrame:
+def rule_flags(topic: DataFrame) -> DataFrame:
     """One boolean column per rule: true when the message breaks it."""
     with_obj = M.with_json_object(topic.select("value"), "value", "o")
     o = F.col("o")
@@ -36,7 +36,7 @@ def contract_flags(topic: DataFrame) -> DataFrame:
 
 def validate_events(topic: DataFrame) -> DataFrame:
     """(rule, messages): violations per rule plus ``passed``; always five rows."""
-    flags = contract_flags(topic)
+    flags = rule_flags(topic)
     any_broken = F.col(RULES[0])
     for r in RULES[1:]:
         any_broken = any_broken | F.col(r)

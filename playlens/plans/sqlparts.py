@@ -1,4 +1,4 @@
-"""Fragments shared by the DuckDB reference queries of the jobs."""
+"""Fragments shared by the DuckDB queries of the jobs."""
 
 
 def utc_ms(expr: str) -> str:

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results of the reference SQL."""
+"""Comparing Spark results with DuckDB results of the jobs' SQL."""
 
 from __future__ import annotations
 

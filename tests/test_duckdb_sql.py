@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows the SQL states, on the odd
+"""Each job with DuckDB SQL returns exactly the rows the SQL states, on the odd
 tables (nulls, repeats, repeated keys) and on the sf0.01 tables."""
 
 import pytest
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, job, sql):
+def test_job_matches_duckdb_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
 
@@ -57,7 +57,7 @@ MORE = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
-def test_more_jobs_match_reference_sql(spark, folder, name, job, sql):
+def test_more_jobs_match_duckdb_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
 
@@ -78,14 +78,14 @@ LOGS = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", LOGS, ids=[c[0] for c in LOGS])
-def test_log_jobs_match_reference_sql(spark, folder, name, job, sql):
+def test_log_jobs_match_duckdb_sql(spark, folder, name, job, sql):
     base = os.path.join(DATA_DIR, folder)
     assert_same_rows(job(spark, base), duck(sql, base))
 
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_parallel_ledger_matches_reference_sql(spark, folder):
+def test_parallel_ledger_matches_duckdb_sql(spark, folder):
     from playlens.operators import privacy as P
     from playlens.tables import read_table
 

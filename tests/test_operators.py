@@ -210,7 +210,7 @@ def test_decoding_accepts_extra_keys_and_rejects_bad_payloads(spark):
     assert decode.decode_events(topic_of(spark, [GOOD]), on_error="fail").count() == 1
 
 
-def test_contract_check_counts_each_rule(spark):
+def test_schema_check_counts_each_rule(spark):
     values = [GOOD, GOOD.replace(', "region": "US"', ""), GOOD.replace('"play"', '"error"'), "junk",
               GOOD.replace('"timestamp_ms": 5', '"timestamp_ms": null')]
     got = {r.rule: r.messages for r in quality.validate_events(topic_of(spark, values)).collect()}

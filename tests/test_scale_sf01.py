@@ -12,13 +12,13 @@ from tests.conftest import DATA_DIR
 BASE = os.path.join(DATA_DIR, "sf0.1")
 
 
-def test_minute_drops_match_reference_sql(spark):
+def test_minute_drops_match_duckdb_sql(spark):
     expected = duck(anomalies.DROP_ANOMALIES_SQL, BASE)
     assert len(expected) > 100
     assert_same_rows(anomalies.drop_anomalies(spark, BASE), expected)
 
 
-def test_alert_messages_match_reference_sql(spark):
+def test_alert_messages_match_duckdb_sql(spark):
     assert_same_rows(anomalies.anomaly_alert_messages(spark, BASE), duck(anomalies.ANOMALY_ALERT_MESSAGES_SQL, BASE))
 
 
