@@ -165,8 +165,8 @@ def final_interval_board(counts: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("content_id", "play_count", "interval_end")
 
 
-def _hour(c):
-    return F.date_trunc("hour", c)
+def _minute(c):
+    return F.date_trunc("minute", c)
 
 
 def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
@@ -174,17 +174,18 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
 
     A title's score at t is its count in its latest window ending at or before
     t. Each title's counts become validity intervals [window_end, next
-    window_end), matched to the times by a range join on hour buckets. Only
-    hours that hold a time or a window end are numbered, and an interval is
-    spread over the numbered hours it covers, so a long idle gap (even decades
-    between a 1970 timestamp and today) costs one bucket, not one per hour.
+    window_end). Only minutes that hold a time or a window end are numbered,
+    each interval is spread over the numbered minutes it covers, and times
+    meet intervals by an equi-join on the minute number. Windows end on whole
+    minutes, so nearly every joined pair is a valid (time, title) pair and a
+    long idle gap (even decades, from a 1970 timestamp) costs one number.
     Returns ``t`` and ``trending``, an array of {content_id, count} in board
     order; times before any window are absent.
     """
     by_title = Window.partitionBy("content_id").orderBy("window_end")
-    marks = times.select(_hour("t").alias("hour")).union(counts.select(_hour("window_end").alias("hour"))).distinct()
-    # One row per hour that holds a time or a window end: bounded by the time span, not the data.
-    numbered = marks.select("hour", F.row_number().over(Window.orderBy("hour")).alias("k"))
+    marks = times.select(_minute("t").alias("minute")).union(counts.select(_minute("window_end").alias("minute"))).distinct()
+    # One row per minute that holds a time or a window end: bounded by the time span, not the data.
+    numbered = marks.select("minute", F.row_number().over(Window.orderBy("minute")).alias("k"))
     last_k = numbered.select(F.max("k")).scalar()
     intervals = counts.select(
         "content_id",
@@ -192,11 +193,11 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
         F.col("window_end").alias("valid_from"),
         F.lead("window_end").over(by_title).alias("valid_to"),
     )
-    starts = numbered.select(F.col("hour").alias("from_hour"), F.col("k").alias("k_from"))
-    ends = numbered.select(F.col("hour").alias("to_hour"), F.col("k").alias("k_to"))
+    starts = numbered.select(F.col("minute").alias("from_minute"), F.col("k").alias("k_from"))
+    ends = numbered.select(F.col("minute").alias("to_minute"), F.col("k").alias("k_to"))
     spread = (
-        intervals.join(starts, _hour("valid_from") == F.col("from_hour"))
-        .join(ends, _hour("valid_to") == F.col("to_hour"), "left")
+        intervals.join(starts, _minute("valid_from") == F.col("from_minute"))
+        .join(ends, _minute("valid_to") == F.col("to_minute"), "left")
         .select(
             "content_id",
             "play_count",
@@ -205,7 +206,7 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
             F.explode(F.sequence(F.col("k_from"), F.coalesce(F.col("k_to"), last_k))).alias("k"),
         )
     )
-    probes = times.select("t").distinct().join(numbered, _hour("t") == F.col("hour")).select("t", "k")
+    probes = times.select("t").distinct().join(numbered, _minute("t") == F.col("minute")).select("t", "k")
     matched = probes.join(spread, "k").where(
         (F.col("valid_from") <= F.col("t"))
         & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
