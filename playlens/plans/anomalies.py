@@ -85,7 +85,11 @@ FROM drops"""
 
 
 def anomaly_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The anomaly log built in batch from the whole alert topic."""
+    """The anomaly log rebuilt in batch from the whole alert topic.
+
+    It holds the rows the streaming ingest keeps, so it serves backfills after
+    a lost log and checks of the stream.
+    """
     return A.resolve_log(A.decode_alerts(landed_topic(spark, base_dir, ALERT_MESSAGES)))
 
 
