@@ -55,11 +55,12 @@ def read_topic(
         if streaming:
             reader = reader.option("startingOffsets", starting_offsets)
         return normalize_kafka(reader.load())
-    path = options.pop("path")
+    path = options.pop("path").rstrip("/")
     if streaming:
         schema = spark.read.format(format).load(path).schema
         reader = spark.readStream.format(format).schema(schema).options(**options)
-        return normalize_landed(reader.load(path))
+        # A file stream needs a folder or a glob; this glob matches the path whether it is a file or a folder.
+        return normalize_landed(reader.load(f"{path[:-1]}[{path[-1]}]"))
     return normalize_landed(spark.read.format(format).options(**options).load(path))
 
 

@@ -279,3 +279,16 @@ def test_replayed_batches_add_attempts_and_delete_nothing(spark, scratch):
     assert set(before) <= set(after)
     got = sorted((r.id, r.v, r.batch_id) for r in read_batches(spark, f"{scratch}/t").collect())
     assert got == [(1, "x", 0), (1, "x", 1), (2, "y", 0)]
+
+
+def test_read_topic_batch_and_stream_give_the_same_messages(spark, scratch):
+    from playlens.sources.topic import read_topic
+
+    options = {"path": table_path(SF, "event_messages")}
+    batch = read_topic(spark, "parquet", dict(options))
+    stream = read_topic(spark, "parquet", dict(options), streaming=True)
+    run_to_end(start_file_sink(stream, f"{scratch}/out", f"{scratch}/ck", AVAILABLE_NOW))
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.columns == ["partition", "offset", "value", "timestamp"]
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(batch), key=repr)
+    assert got.select("partition", "offset").distinct().count() == got.count()
