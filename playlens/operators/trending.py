@@ -183,7 +183,11 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
     order; times before any window are absent.
     """
     by_title = Window.partitionBy("content_id").orderBy("window_end")
-    marks = times.select(_minute("t").alias("minute")).union(counts.select(_minute("window_end").alias("minute"))).distinct()
+    marks = (
+        times.select(_minute("t").alias("minute"))
+        .union(counts.select(_minute("window_end").alias("minute")))
+        .distinct()
+    )
     # One row per minute that holds a time or a window end: bounded by the time span, not the data.
     numbered = marks.select("minute", F.row_number().over(Window.orderBy("minute")).alias("k"))
     last_k = numbered.select(F.max("k")).scalar()

@@ -7,7 +7,6 @@ from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from playlens.operators import anomalies as A
