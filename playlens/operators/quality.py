@@ -50,3 +50,25 @@ def validate_events(topic: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("messages")) for n in names])
         ).alias("r")
     ).select("r.rule", "r.messages")
+
+
+REJECT_REASONS = ("malformed", "missing_field", "bad_timestamp")
+
+
+def decode_health(classified: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Per UTC hour of broker time: messages, accepted ones, and rejections by reason.
+
+    ``classified`` is a topic with the decoder's ``_reason`` column (null when
+    accepted). One partial aggregate per hour; hours without messages have no row.
+    """
+    hour = F.date_trunc("hour", F.col(time_col))
+    reason = F.col("_reason")
+    return (
+        classified.groupBy(hour.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(reason.isNull()).alias("accepted"),
+            *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
+        )
+        .select("hour_start", "messages", "accepted", *REJECT_REASONS)
+    )

@@ -30,6 +30,7 @@ CASES = [
     ("message_play_counts", topic.message_play_counts, topic.MESSAGE_PLAY_COUNTS_SQL),
     ("validate_event_messages", topic.validate_event_messages, topic.VALIDATE_EVENT_MESSAGES_SQL),
     ("publish_events_json", topic.publish_events_json, topic.PUBLISH_EVENTS_JSON_SQL),
+    ("decode_health_hourly", topic.decode_health_hourly, topic.DECODE_HEALTH_HOURLY_SQL),
 ]
 
 
