@@ -33,7 +33,9 @@ class TrendingSinks:
         try:
             if batch.isEmpty():
                 return
-            commit_write(batch, self.history_path, {"batch_id": int(batch_id)}, partition_by=["date_hour"])
+            # One writer per hour bucket keeps one file per hour and batch.
+            closed = batch.repartition("date_hour")
+            commit_write(closed, self.history_path, {"batch_id": int(batch_id)}, partition_by=["date_hour"])
             latest = batch.groupBy("content_id").agg(
                 F.max_by("play_count", "window_end").alias("play_count"),
                 F.max("window_end").alias("window_end"),
