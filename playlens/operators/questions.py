@@ -72,7 +72,7 @@ def tool_results(labelled: DataFrame, counts: DataFrame, log: DataFrame, k: int
         F.explode(
             F.array(F.date_trunc("hour", "detected_at"), F.date_trunc("hour", F.col("detected_at") + F.expr(f"INTERVAL {lookback}")))
         ).alias("bucket"),
-    ).distinct()
+    )
     probes = anomaly_q.select("question_id", "asked_at", F.date_trunc("hour", "asked_at").alias("bucket"))
     seen = probes.join(alerts, "bucket").where(
         (F.col("detected_at") > F.col("asked_at") - F.expr(f"INTERVAL {lookback}"))
