@@ -291,3 +291,19 @@ def test_read_topic_batch_and_stream_give_the_same_messages(spark, scratch):
     assert got.columns == ["partition", "offset", "value", "timestamp"]
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(batch), key=repr)
     assert got.select("partition", "offset").distinct().count() == got.count()
+
+
+def test_interval_board_serves_the_last_batch_with_plays(spark, scratch):
+    from playlens.operators.trending import board_order
+    from playlens.streaming import interval_board as SI
+
+    parts = split_table(table_path(SF, "event_messages"), f"{scratch}/parts", 4, ["broker_ts", "partition", "offset"])
+    feed(parts, f"{scratch}/live")
+    topic = normalize_landed(stream_folder(spark, f"{scratch}/live", _schema(spark, "event_messages"), 1))
+    run_to_end(SI.run_interval_board(topic, f"{scratch}/board", f"{scratch}/ck", AVAILABLE_NOW, k=25))
+    got = [(r.rank, r.content_id, r.play_count) for r in SI.read_interval_board(spark, f"{scratch}/board").orderBy("rank").collect()]
+    last = normalize_landed(spark.read.parquet(parts[-1]))
+    plays = decode.decode_events(last).where((F.col("event_type") == "play") & F.col("content_id").isNotNull())
+    counts = plays.groupBy("content_id").agg(F.count(F.lit(1)).alias("play_count")).orderBy(*board_order()).limit(25)
+    want = [(i + 1, r.content_id, r.play_count) for i, r in enumerate(counts.collect())]
+    assert want and got == want
