@@ -8,7 +8,7 @@ to the five windows, so the fan-out works on reduced data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.events import millis_to_time
@@ -38,10 +38,23 @@ def _window_cols(window_minutes: int):
 
 
 def active_users_exact(events: DataFrame, window_minutes: int = 5) -> DataFrame:
-    """Distinct non-null tokens per window; tokens compare exactly, the empty token counts."""
-    per_minute = _active(events).distinct()
-    fanned = _fan_out(per_minute, window_minutes)
-    return fanned.groupBy("start_ms").agg(F.countDistinct("user_id_token").alias("active_users")).select(
+    """Distinct non-null tokens per window; tokens compare exactly, the empty token counts.
+
+    Each token counts in a window at its first active minute inside it: an
+    active minute m counts toward the window starts from max(m - 4, previous
+    active minute + 1) to m. So every token is counted once per window without
+    a second distinct over (window, token) pairs. The previous minute comes from
+    a window over each token's distinct active minutes, bounded by the time span.
+    """
+    by_token = Window.partitionBy("user_id_token").orderBy("minute_ms")
+    per_minute = _active(events).distinct().withColumn("previous_ms", F.lag("minute_ms").over(by_token))
+    first = F.col("minute_ms") - F.lit((window_minutes - 1) * MINUTE_MS)
+    previous = F.col("previous_ms")
+    start = F.when(previous.isNull(), first).otherwise(F.greatest(first, previous + F.lit(MINUTE_MS)))
+    counted = per_minute.select(
+        F.explode(F.sequence(start, F.col("minute_ms"), F.lit(MINUTE_MS))).alias("start_ms")
+    )
+    return counted.groupBy("start_ms").agg(F.count(F.lit(1)).alias("active_users")).select(
         *_window_cols(window_minutes), F.col("active_users").cast("bigint")
     )
 
