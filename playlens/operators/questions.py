@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.events import salted_token
 from playlens.operators.trending import boards_at
+from playlens.workspace import materialize
 
 TRENDING_WORDS = ("trending", "top")
 ANOMALY_WORDS = ("anomaly", "drop")
@@ -57,7 +58,9 @@ def tool_results(labelled: DataFrame, counts: DataFrame, log: DataFrame, k: int
     join on hour buckets: an alert can only concern questions asked in its
     own hour or the next.
     """
-    asked = labelled.where(F.col("intent") != "unknown").select("question_id", "intent", "asked_at")
+    asked = materialize(labelled.where(F.col("intent") != "unknown").select("question_id", "intent", "asked_at"))
+    counts = materialize(counts.select("content_id", "window_end", "play_count"))
+    log = materialize(log.select("anomaly_id", "content_id", "drop_percent", "detected_at"))
 
     trend_q = asked.where(F.col("intent") == "fetch_trending")
     boards = boards_at(counts, trend_q.select(F.col("asked_at").alias("t")).distinct(), k)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.workspace import materialize
 from playlens.functions.events import event_time, is_counted_play, is_play, millis_to_time
 
 
@@ -129,21 +130,21 @@ def leader_series(counts: DataFrame, last_n: int = 21, step_minutes: int = 1) ->
     """Top title and its count at each of the latest ``last_n`` window ends.
 
     The snapshots end at the latest window holding a play; a snapshot whose
-    window has no plays shows ``'none'`` and 0. Only the windows inside the
-    span are ranked.
+    window has no plays shows ``'none'`` and 0.
     """
-    latest = counts.select(F.max("window_end")).scalar()
+    # One row per window: the source is aggregated once and read twice from here.
+    tops = materialize(
+        counts.groupBy(F.col("window_end").alias("snapshot_time")).agg(
+            F.max(F.struct("play_count", "content_id")).alias("top")
+        )
+    )
+    latest = tops.select(F.max("snapshot_time")).scalar()
     span = F.expr(f"INTERVAL {(last_n - 1) * step_minutes} MINUTES")
     snapshots = counts.sparkSession.range(1).select(
         F.explode(
             F.sequence(latest - span, latest, F.expr(f"INTERVAL {step_minutes} MINUTES"))
         ).alias("snapshot_time")
     )
-    tops = (
-        counts.where(F.col("window_end") >= latest - span)
-        .groupBy(F.col("window_end").alias("snapshot_time"))
-        .agg(F.max(F.struct("play_count", "content_id")).alias("top"))
-    )
     return snapshots.join(tops, "snapshot_time", "left").select(
         "snapshot_time",
         F.coalesce(F.col("top.content_id"), F.lit("none")).alias("top_content"),
@@ -158,6 +159,7 @@ def final_interval_board(counts: DataFrame, k: int = 100) -> DataFrame:
     leaves it, so the final board is the top k of the last interval holding
     a play.
     """
+    counts = materialize(counts)
     last = counts.select(F.max("interval_start")).scalar()
     ranked = top_per_window(
         counts.where(F.col("interval_start") == last), k, "interval_start", "interval_end"
@@ -233,7 +235,8 @@ def live_metrics(counts: DataFrame, active: DataFrame, k: int = 10) -> DataFrame
     (``window_end``, ``active_users``); a time before any window has an empty
     list, a time without active rows shows 0 users.
     """
-    users = active.select(F.col("window_end").alias("t"), "active_users")
+    counts = materialize(counts.select("content_id", "window_end", "play_count"))
+    users = materialize(active.select(F.col("window_end").alias("t"), "active_users"))
     times = counts.select(F.col("window_end").alias("t")).union(users.select("t")).distinct()
     boards = boards_at(counts, times, k)
     empty = F.array().cast("array<struct<content_id:string,count:bigint>>")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,6 +21,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes an aggregated table once to the checkpoint folder and reads it from there.
+
+    A plan that reads the same aggregate in several branches would otherwise
+    rescan and re-aggregate its source for each branch, since column pruning
+    makes the branches differ and their shuffles cannot be shared.
+    """
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; each run gets its own."""
     return f"{shared_root(spark)}/playlens/{job}/{uuid.uuid4().hex}"
