@@ -5,7 +5,7 @@ from 1 in ascending order. It is computed exactly without sorting a whole
 endpoint in one task when the endpoint is large: a quantile summary brackets
 the wanted rank, a second pass counts the values below the bracket, and only
 the narrow band inside the bracket is ranked. Endpoints with at most
-``exact_group_limit`` samples are ranked directly.
+``exact_group_limit`` samples are ranked whole.
 """
 
 from __future__ import annotations
@@ -32,46 +32,47 @@ def latency_gate(
     exact_group_limit: int = 1_000_000,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Per endpoint: samples, the rank-rounded percentile and whether it is under the limit."""
+    """Per endpoint: samples, the rank-rounded percentile and whether it is under the limit.
+
+    One pass builds a quantile summary per endpoint; the wanted rank lies
+    between the summary's values a few rank-errors either side of q. A second
+    pass counts the values below that bracket, and only the values inside it
+    are ranked. Endpoints with at most ``exact_group_limit`` samples use the
+    whole range as their bracket, so their values are ranked directly.
+    """
     samples = _samples(log)
     margin = 3.0 / accuracy
     bounds = [max(q - margin, 0.0), min(q + margin, 1.0)]
-    stats = samples.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("latency_s", bounds, accuracy).alias("bracket"),
-    ).withColumn("r", _rank(F.col("n"), q))
-    by_value = Window.partitionBy("endpoint").orderBy("latency_s")
-
-    small_stats = stats.where(F.col("n") <= exact_group_limit).select("endpoint", "n", "r")
-    small = (
-        samples.join(small_stats, "endpoint")
-        .withColumn("pos", F.row_number().over(by_value))
-        .where(F.col("pos") == F.col("r"))
-        .select("endpoint", "n", F.col("latency_s").alias("p"))
-    )
-
-    big_stats = stats.where(F.col("n") > exact_group_limit).select(
-        "endpoint", "n", "r", F.col("bracket")[0].alias("lo"), F.col("bracket")[1].alias("hi")
+    small = F.col("n") <= F.lit(exact_group_limit)
+    stats = (
+        samples.groupBy("endpoint")
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("latency_s", bounds, accuracy).alias("bracket"))
+        .select(
+            "endpoint",
+            "n",
+            _rank(F.col("n"), q).alias("r"),
+            F.when(small, F.lit(float("-inf"))).otherwise(F.col("bracket")[0]).alias("lo"),
+            F.when(small, F.lit(float("inf"))).otherwise(F.col("bracket")[1]).alias("hi"),
+        )
     )
-    tagged = samples.join(big_stats, "endpoint")
+    tagged = samples.join(stats, "endpoint")
     below = tagged.groupBy("endpoint").agg(F.count_if(F.col("latency_s") < F.col("lo")).alias("below"))
+    by_value = Window.partitionBy("endpoint").orderBy("latency_s")
     band = (
         tagged.where((F.col("latency_s") >= F.col("lo")) & (F.col("latency_s") <= F.col("hi")))
         .join(below, "endpoint")
         .withColumn("pos", F.row_number().over(by_value))
         .withColumn("band_size", F.count(F.lit(1)).over(Window.partitionBy("endpoint")))
     )
-    checked = band.where(F.col("pos") == F.col("r") - F.col("below")).select(
+    wanted = F.col("r") - F.col("below")
+    picked = band.where(F.col("pos") == wanted).select(
         "endpoint",
         "n",
-        F.when(
-            (F.col("r") - F.col("below") >= 1) & (F.col("r") - F.col("below") <= F.col("band_size")),
-            F.col("latency_s"),
-        )
+        F.when((wanted >= 1) & (wanted <= F.col("band_size")), F.col("latency_s"))
         .otherwise(F.raise_error(F.lit("latency bracket missed the wanted rank")).cast("double"))
         .alias("p"),
     )
-    return small.unionByName(checked).select(
+    return picked.select(
         "endpoint",
         F.col("n").cast("bigint").alias("samples"),
         F.col("p").alias("p99_s"),
