@@ -328,3 +328,18 @@ def test_late_plays_across_many_buckets(spark):
     for parts in (1, 3, 8):
         got = sorted((r.content_id, r.watermark_ms) for r in late_plays(df, partitions=parts).collect())
         assert got == [("a", 95_000), ("c", 395_000), ("f", 395_000)], parts
+
+
+def test_kafka_rows_map_to_topic_columns(spark):
+    from playlens.sources.topic import normalize_kafka
+
+    # made-up rows shaped like a Kafka source: binary key and value
+    rows = [(b"vid_1", GOOD.encode("utf-8"), "playback-raw", 3, 17, datetime(2026, 3, 2, tzinfo=timezone.utc), 0)]
+    kafka = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    topic = normalize_kafka(kafka)
+    assert topic.columns == ["partition", "offset", "value", "timestamp"]
+    (row,) = topic.collect()
+    assert (row.partition, row.offset, row.value) == (3, 17, GOOD)
+    assert decode.decode_events(topic).count() == 1
