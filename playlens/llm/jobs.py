@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.byte_pairs import round_trip
+from playlens.llm.line_quality import learn_quality, quality_score
 from playlens.llm.mixing import mixing_rates
 from playlens.llm.sharding import shard_documents
 from playlens.llm.shingle_join import shingle_components
 from playlens.llm.spots import spot_fingerprints
 from playlens.llm.token_counts import token_counts
 from playlens.llm.token_files import token_index, write_tokens
+from playlens.llm.vector_graph import near_vectors
 from playlens.llm.warc import archive_index, write_archives
 from playlens.tables import read_table
 from playlens.workspace import run_dir
@@ -28,6 +30,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_components(read_table(spark, folder, "documents"))
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the model by."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """docs with held_out, score (higher for better text) and predicted (1 if the score is at least ``least``)."""
+    model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.withColumns({"held_out": held_out(F.col("doc_id")), "score": quality_score(model, F.col("text"))})
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, by a model of good and bad lines."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scored_documents(docs, read_table(spark, folder, "labels")).select("doc_id", "held_out", "score", "predicted")
+
+
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, domain): the documents that were labelled, with their language as the domain."""
     return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
@@ -39,6 +59,11 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mixing_rates(docs, labelled_languages(docs, read_table(spark, folder, "labels")))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of vectors with a cosine of 0.95 or more."""
+    return near_vectors(read_table(spark, folder, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to WARC archives and reads them back."""
     archives = run_dir(spark, "warc")

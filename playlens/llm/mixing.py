@@ -94,9 +94,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) ->
     """One row (doc_id, tokens, posteriors, rate) for each document.
 
     labelled has text and domain. Domain shares are flattened: a target is the
-    domain's own share to the power 1 - evenness. The total is the least that
-    no domain has to shrink for, so rarer domains are repeated and nothing is
-    thinned out. posteriors maps domains to probabilities. An empty or null
+    domain's own share to the power 1 - evenness. Rates are scaled until the
+    lowest is 1, so rarer domains are repeated and nothing is thinned out. posteriors maps domains to probabilities. An empty or null
     text has no tokens and gets even posteriors; rows with the same doc_id are
     rated each by their text. Without labelled rows, every rate is 1.
     """
@@ -110,11 +109,20 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) ->
     shape = [h ** (1 - evenness) if h else 0.0 for h in have]
     scale = max((h / s for h, s in zip(have, shape, strict=True) if s), default=0.0)
     rated = fit_rates(rows, [scale * s for s in shape])
+    lowest = rated.agg(F.min("rate")).first()[0] or 1.0
+    rated = rated.withColumn("rate", F.col("rate") / lowest)
     names = F.array(*(F.lit(d) for d in domains))
     return rated.select("doc_id", "tokens", F.map_from_arrays(names, "p").alias("posteriors"), "rate")
 
 
-def draw(rated: DataFrame) -> DataFrame:
-    """Adds ``copies``: the rate's whole part, and one more with its fraction as the chance, fixed by doc_id."""
+def mixed_documents(docs: DataFrame, rated: DataFrame) -> DataFrame:
+    """The rows of docs, each as often as its rate in rated (doc_id, rate) says.
+
+    A rate of 1.4 gives a document once, and a second time with a chance of
+    0.4 that its doc_id decides. Rows without a rate are kept once.
+    """
     chance = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_003)) / 1_000_003
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    copies = rated.where("doc_id is not null").groupBy("doc_id").agg(F.max("rate").alias("_rate"))
+    taken = docs.join(copies.select("doc_id", F.floor(F.col("_rate") + chance).cast("int").alias("_copies")), "doc_id", "left")
+    every = F.explode(F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1))))
+    return taken.withColumn("_copy", every).select(*(taken[c] for c in docs.columns))

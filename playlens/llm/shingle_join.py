@@ -262,3 +262,17 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     return profile.join(found, profile.doc_id == found.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+
+
+def one_of_each(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of docs without those that a document with a smaller doc_id stands for.
+
+    components is what shingle_components() finds for docs. Of rows with the
+    same doc_id one stays; rows without doc_id stay.
+    """
+    known = components.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    left = docs.join(known.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    repeated = known.where("n > 1").select("doc_id")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "doc_id", "left_anti").union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return left.select(docs.columns)
