@@ -26,7 +26,8 @@ from playlens.workspace import run_dir
 
 #: Hashed counters for the order of shingles. Their number is fixed, so what the driver sends out doesn't grow.
 COUNTERS_LOG2 = 18
-BITMAP_BITS = 1024
+#: A bitmap has a bit for each shingle or more, within these bounds. With fewer, unlike sets would look alike.
+BITMAP_BITS = (1024, 32_768)
 #: Documents on each side of a cell, and shingles on each side of a cell of exact comparisons.
 CELL_DOCS = 1024
 CELL_SHINGLES = 1_000_000
@@ -37,11 +38,40 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[(shingles % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
+    least, most = BITMAP_BITS
+    size = min(most, max(least, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else least
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+class Bitmaps:
+    """Bitmaps of different sizes. A larger one folds to half its size by joining its halves."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.words = np.array([len(b) // 8 for b in bitmaps])
+        self.row = np.zeros(len(bitmaps), np.int64)
+        self.folded = np.zeros(len(bitmaps), np.int64)
+        self.of: dict[int, np.ndarray] = {}
+        for words in np.unique(self.words).tolist():
+            own, twice = np.flatnonzero(self.words == words), np.flatnonzero(self.words == 2 * words)
+            large = np.frombuffer(b"".join(bitmaps[k] for k in twice), np.uint64).reshape(-1, 2, words)
+            whole = np.frombuffer(b"".join(bitmaps[k] for k in own), np.uint64).reshape(-1, words)
+            self.of[words] = np.concatenate([whole, large[:, 0] | large[:, 1]])
+            self.row[own], self.folded[twice] = np.arange(len(own)), len(own) + np.arange(len(twice))
+
+    def only(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair, how many bits only a has and only b has. Sizes differ by a factor of two at most."""
+        only_a, only_b = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+        words = np.minimum(self.words[a], self.words[b])
+        for size in np.unique(words).tolist():
+            at = np.flatnonzero(words == size)
+            x, y = (self.of[size][np.where(self.words[k[at]] == size, self.row[k[at]], self.folded[k[at]])] for k in (a, b))
+            only_a[at] = np.bitwise_count(x & ~y).sum(1, dtype=np.int64)
+            only_b[at] = np.bitwise_count(y & ~x).sum(1, dtype=np.int64)
+        return only_a, only_b
+
+
 def _profile(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
@@ -69,6 +99,7 @@ def _digest(found: np.ndarray) -> bytes:
     return xxh3_128_digest(found.tobytes())
 
 
+FIRST = "shingle bigint, doc_id bigint, n_shingles int"
 PROFILE = "doc_id bigint, n_shingles bigint, digest binary, bitmap binary, counter int, seen bigint"
 
 
@@ -87,7 +118,7 @@ def _first_shingles(width: int, percent: int, level):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, done = level.value, set()
         for batch in batches:
-            ids, first = [], []
+            ids, sizes, first = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), width)
                 if not len(found) or (digest := _digest(found)) in done:
@@ -97,8 +128,9 @@ def _first_shingles(width: int, percent: int, level):
                 order = np.argsort(rank[_counter(found)], kind="stable")[: len(found) - least + 1]
                 first.append(found[order].view(np.int64))
                 ids.append(np.full(len(order), doc, np.int64))
+                sizes.append(np.full(len(order), len(found), np.int32))
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(np.concatenate(ids))], ["shingle", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (first, ids, sizes)], ["shingle", "doc_id", "n_shingles"])
 
     return run
 
@@ -114,7 +146,7 @@ def _bounded_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "cell"):
             cell, side, doc, size = (table.column(c).to_numpy() for c in ("cell", "side", "doc_id", "n_shingles"))
-            bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(cell), -1)
+            size, bits = size.astype(np.int64), Bitmaps(table.column("bitmap").to_pylist())
             left, right = [], []
             at, step = np.arange(len(cell) - 1), 1
             while len(at):
@@ -124,8 +156,7 @@ def _bounded_pairs(percent: int):
                 # Sides differ, or the cell compares a block with itself (side 0).
                 keep = (doc[a] != doc[b]) & ((side[a] != side[b]) | (side[a] == 0)) & _in_reach(np.minimum(size[a], size[b]), size[a], size[b], percent)
                 a, b = a[keep], b[keep]
-                only_a = np.bitwise_count(bits[a] & ~bits[b]).sum(1, dtype=np.int64)
-                only_b = np.bitwise_count(bits[b] & ~bits[a]).sum(1, dtype=np.int64)
+                only_a, only_b = bits.only(a, b)
                 keep = _in_reach(np.minimum(size[a] - only_a, size[b] - only_b), size[a], size[b], percent)
                 left.append(doc[a[keep]])
                 right.append(doc[b[keep]])
@@ -243,11 +274,15 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
 
     first = f"{written}/first"
     ranks = spark.sparkContext.broadcast(level)
-    known.mapInArrow(_first_shingles(width, percent, ranks), "shingle bigint, doc_id bigint").write.parquet(first)
-    first = spark.read.schema("shingle bigint, doc_id bigint").parquet(first)
-    tiles = first.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-    tiles = first.join(tiles, "shingle").withColumn("blocks", F.ceil(F.col("docs") / CELL_DOCS)).drop("docs")
-    sized = tiles.join(profile.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    known.mapInArrow(_first_shingles(width, percent, ranks), FIRST).write.parquet(first)
+    first = spark.read.schema(FIRST).parquet(first)
+    tiles = first.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    # Most chance meetings are of two documents, and most of those differ in size.
+    tiles = tiles.where((F.col("docs") > 2) | (F.col("docs") == 2) & (100 * F.col("least") >= percent * F.col("most")))
+    # Copies share many shingles; tiles with the same documents are compared once.
+    tiles = tiles.groupBy("docs", "members", "least", "most").agg(F.min("shingle").alias("shingle"))
+    tiles = first.join(tiles.select("shingle", F.ceil(F.col("docs") / CELL_DOCS).alias("blocks")), "shingle")
+    sized = tiles.join(profile.select("doc_id", "bitmap"), "doc_id")
     near = connected_components(_cells(sized, ["shingle"], "blocks").mapInArrow(_bounded_pairs(percent), LINKS))
 
     sized = near.join(profile.select("doc_id", "n_shingles"), near.node == profile.doc_id).select("doc_id", "component", "n_shingles").distinct()
