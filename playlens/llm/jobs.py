@@ -49,8 +49,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain): the documents that were labelled, with their language as the domain."""
-    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    """(doc_id, domain): the documents that were labelled, with their language as the domain."""
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id"), "doc_id", "left_semi")
 
 
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 TOKENS = F.split(F.lower("text"), r"[\t-\r ]+")
 
 
-def domain_words(labelled: DataFrame, documents: int = 20_000, words: int = 500) -> tuple[list[str], DataFrame]:
+def domain_words(docs: DataFrame, labelled: DataFrame, documents: int = 20_000, words: int = 500) -> tuple[list[str], DataFrame]:
     """Domains, and the words that tell most about them with a log likelihood for each domain.
 
-    labelled has text and domain. The model is fitted to a bounded sample, the
-    ``documents`` rows with the lowest hash of their text; it has ``words``
+    labelled has doc_id and domain. The model is fitted to a bounded sample, the
+    ``documents`` labelled doc_ids with the lowest hash; it has ``words``
     words at most. Each document counts a word once.
     """
-    known = labelled.where("domain is not null and text is not null")
-    sample = known.select("text", "domain").orderBy(F.xxhash64("text"), "domain").limit(documents)
+    known = labelled.where("domain is not null and doc_id is not null").select("doc_id", "domain").distinct()
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(documents)
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     sample = sample.select("domain", F.array_distinct(TOKENS).alias("words")).checkpoint()
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
     domains = list(sizes)
@@ -93,13 +94,13 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
 def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) -> DataFrame:
     """One row (doc_id, tokens, posteriors, rate) for each document.
 
-    labelled has text and domain. Domain shares are flattened: a target is the
+    labelled has doc_id and domain. Domain shares are flattened: a target is the
     domain's own share to the power 1 - evenness. Rates are scaled until the
     lowest is 1, so rarer domains are repeated and nothing is thinned out. posteriors maps domains to probabilities. An empty or null
     text has no tokens and gets even posteriors; rows with the same doc_id are
     rated each by their text. Without labelled rows, every rate is 1.
     """
-    domains, words = domain_words(labelled)
+    domains, words = domain_words(docs, labelled)
     if not domains:
         count = F.size(F.filter(TOKENS, lambda w: w != ""))
         none = F.create_map().cast("map<string,double>")
