@@ -13,7 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKENS = F.split(F.lower("text"), r"[\t-\r ]+")
+def words_of(text: str = "text") -> Column:
+    """The lower-case words of a text; an empty one where white space comes first or last."""
+    return F.split(F.lower(text), r"[\t-\r ]+")
 
 
 def domain_words(docs: DataFrame, labelled: DataFrame, documents: int = 20_000, words: int = 500) -> tuple[list[str], DataFrame]:
@@ -26,7 +28,7 @@ def domain_words(docs: DataFrame, labelled: DataFrame, documents: int = 20_000,
     known = labelled.where("domain is not null and doc_id is not null").select("doc_id", "domain").distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(documents)
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    sample = sample.select("domain", F.array_distinct(TOKENS).alias("words")).checkpoint()
+    sample = sample.select("domain", F.array_distinct(words_of()).alias("words")).checkpoint()
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
     domains = list(sizes)
     if not domains:
@@ -47,7 +49,7 @@ def domain_posteriors(docs: DataFrame, domains: list[str], words: DataFrame) ->
     """
     k = len(domains)
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    every = numbered.select("doc_id", "row", F.explode_outer(TOKENS).alias("word"))
+    every = numbered.select("doc_id", "row", F.explode_outer(words_of()).alias("word"))
     scored = every.join(F.broadcast(words), "word", "left")  # as many words as domain_words() allows
     sums = [F.sum(F.col("weights")[i]).alias(f"s{i}") for i in range(k)]
     one = F.count(F.when(F.col("word") != "", 1)).alias("tokens")
@@ -102,7 +104,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) ->
     """
     domains, words = domain_words(docs, labelled)
     if not domains:
-        count = F.size(F.filter(TOKENS, lambda w: w != ""))
+        count = F.size(F.filter(words_of(), lambda w: w != ""))
         none = F.create_map().cast("map<string,double>")
         return docs.select("doc_id", F.coalesce(F.when(F.col("text").isNotNull(), count), F.lit(0)).cast("bigint").alias("tokens"), none.alias("posteriors"), F.lit(1.0).alias("rate"))
     rows = domain_posteriors(docs, domains, words.checkpoint()).checkpoint()

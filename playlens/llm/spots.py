@@ -119,7 +119,7 @@ def spot_fingerprints(docs: DataFrame, anchors: str = ANCHORS, chain: int = 2) -
     document after it, so only that one is sent twice.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = quantile_buckets(rows, "doc_id")
+    rows = quantile_buckets(rows, "doc_id").withColumn("_b", F.coalesce("_b", F.lit(2**31 - 1)))
     heads = {r["_b"]: r["first"] for r in rows.groupBy("_b").agg(F.max("doc_id").alias("first")).collect()}
     if not heads:
         return rows.mapInArrow(_compare(anchors, chain), COMPARED)
