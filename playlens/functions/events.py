@@ -44,9 +44,13 @@ def is_counted_play(
     return is_play(event_type) & col(content_id).isNotNull() & col(timestamp_ms).isNotNull()
 
 
+#: A TIMESTAMP counts microseconds in 64 bits.
+MOST_SECONDS = 9_223_372_036_854
+
+
 def millis_to_time(ms: str | Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP, at millisecond precision."""
-    return F.timestamp_millis(col(ms))
+    """Epoch milliseconds as a TIMESTAMP, at millisecond precision; null beyond what one can hold."""
+    return F.when(F.abs(F.try_divide(col(ms), F.lit(1000))) < MOST_SECONDS, F.timestamp_millis(col(ms)))
 
 
 def time_to_millis(ts: str | Column) -> Column:
@@ -57,20 +61,25 @@ def event_time(timestamp_ms: str | Column = "timestamp_ms") -> Column:
     return millis_to_time(timestamp_ms)
 
 
-def utc_text(ts: str | Column, pattern: str) -> Column:
-    """Formats a timestamp as UTC wall-clock text whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), col(ts).cast("timestamp_ntz")), pattern)
+def utc_text(ts: str | Column) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session time zone.
+
+    It is counted from the epoch without a zone: local time is ambiguous when clocks go back.
+    """
+    seconds = F.floor(F.unix_micros(col(ts)) / F.lit(1_000_000).cast("decimal(10,0)"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.substring((epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast("string"), 1, 19)
 
 
 def hour_bucket(ts: str | Column) -> Column:
     """The 'yyyy-MM-dd-HH' bucket of a time, in UTC."""
-    return utc_text(ts, "yyyy-MM-dd-HH")
+    return F.translate(F.substring(utc_text(ts), 1, 13), " ", "-")
 
 
 def iso_utc(ts: str | Column) -> Column:
     """ISO text in UTC without zone: seconds, plus six fraction digits only when non-zero."""
     micros = F.pmod(F.unix_micros(col(ts)), F.lit(1_000_000))
-    base = utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    base = F.translate(utc_text(ts), " ", "T")
     return F.when(
         micros == 0, base
     ).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))

@@ -69,7 +69,7 @@ def decode_alerts(topic: DataFrame) -> DataFrame:
     """Accepted alert messages as log rows, one per message.
 
     A message needs a JSON object with a non-null string ``content_id``, a JSON
-    number ``drop_percent`` and a JSON integer ``window_end``; extra keys are
+    number ``drop_percent`` and a JSON integer ``window_end`` that is a time; extra keys are
     ignored. A missing or non-string id is replaced by one built from the
     message's partition and offset, which no other message shares.
     """
@@ -80,6 +80,7 @@ def decode_alerts(topic: DataFrame) -> DataFrame:
         & M.is_string(obj, "content_id")
         & M.is_number(obj, "drop_percent")
         & M.is_integer(obj, "window_end")
+        & millis_to_time(M.long_value(obj, "window_end")).isNotNull()
     )
     generated = F.concat(
         F.lit("generated-"), F.col("partition").cast("string"), F.lit("-"), F.col("offset").cast("string")

@@ -1,11 +1,9 @@
 """Latency gates over an API request log.
 
 The gate's percentile is the value at rank round-half-even(n * q), counted
-from 1 in ascending order. It is computed exactly without sorting a whole
-endpoint in one task when the endpoint is large: a quantile summary brackets
-the wanted rank, a second pass counts the values below the bracket, and only
-the narrow band inside the bracket is ranked. Endpoints with at most
-``exact_group_limit`` samples are ranked whole.
+from 1 in ascending order. Equal latencies are counted together before any
+shuffle. The distinct ones are cut into buckets of similar size; sums over the
+buckets tell which one holds the rank, and only that one is put in order.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.ordered import quantile_buckets
+
 
 def _samples(log: DataFrame) -> DataFrame:
     return log.where(F.col("latency_s").isNotNull()).select("endpoint", "latency_s")
@@ -25,58 +25,23 @@ def _rank(n, q: float):
     return F.greatest(F.lit(1), F.least(r, n))
 
 
-def latency_gate(
-    log: DataFrame,
-    q: float = 0.99,
-    limit_s: float = 0.5,
-    exact_group_limit: int = 1_000_000,
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Per endpoint: samples, the rank-rounded percentile and whether it is under the limit.
-
-    One pass builds a quantile summary per endpoint; the wanted rank lies
-    between the summary's values a few rank-errors either side of q. A second
-    pass counts the values below that bracket, and only the values inside it
-    are ranked. Endpoints with at most ``exact_group_limit`` samples use the
-    whole range as their bracket, so their values are ranked directly.
-    """
-    samples = _samples(log)
-    margin = 3.0 / accuracy
-    bounds = [max(q - margin, 0.0), min(q + margin, 1.0)]
-    small = F.col("n") <= F.lit(exact_group_limit)
-    stats = (
-        samples.groupBy("endpoint")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("latency_s", bounds, accuracy).alias("bracket"))
-        .select(
-            "endpoint",
-            "n",
-            _rank(F.col("n"), q).alias("r"),
-            F.when(small, F.lit(float("-inf"))).otherwise(F.col("bracket")[0]).alias("lo"),
-            F.when(small, F.lit(float("inf"))).otherwise(F.col("bracket")[1]).alias("hi"),
-        )
-    )
-    tagged = samples.join(stats, "endpoint")
-    below = tagged.groupBy("endpoint").agg(F.count_if(F.col("latency_s") < F.col("lo")).alias("below"))
-    by_value = Window.partitionBy("endpoint").orderBy("latency_s")
-    band = (
-        tagged.where((F.col("latency_s") >= F.col("lo")) & (F.col("latency_s") <= F.col("hi")))
-        .join(below, "endpoint")
-        .withColumn("pos", F.row_number().over(by_value))
-        .withColumn("band_size", F.count(F.lit(1)).over(Window.partitionBy("endpoint")))
-    )
-    wanted = F.col("r") - F.col("below")
-    picked = band.where(F.col("pos") == wanted).select(
-        "endpoint",
-        "n",
-        F.when((wanted >= 1) & (wanted <= F.col("band_size")), F.col("latency_s"))
-        .otherwise(F.raise_error(F.lit("latency bracket missed the wanted rank")).cast("double"))
-        .alias("p"),
+def latency_gate(log: DataFrame, q: float = 0.99, limit_s: float = 0.5) -> DataFrame:
+    """Per endpoint: samples, the rank-rounded percentile and whether it is under the limit."""
+    values = _samples(log).groupBy("endpoint", "latency_s").agg(F.count(F.lit(1)).alias("times"))
+    values = quantile_buckets(values, "latency_s").select("endpoint", "_b", "latency_s", "times")
+    sums = values.groupBy("endpoint", "_b").agg(F.sum("times").alias("in_bucket"))
+    earlier = Window.partitionBy("endpoint").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("endpoint")
+    sums = sums.select(
+        "endpoint", "_b", "in_bucket", F.sum("in_bucket").over(every).alias("n"), F.coalesce(F.sum("in_bucket").over(earlier), F.lit(0)).alias("below")
     )
+    r = _rank(F.col("n"), q)
+    wanted = sums.where((F.col("below") < r) & (r <= F.col("below") + F.col("in_bucket")))
+    up_to = F.sum("times").over(Window.partitionBy("endpoint").orderBy("latency_s")) + F.col("below")
+    found = values.join(wanted, ["endpoint", "_b"]).withColumn("up_to", up_to).where(F.col("up_to") >= r)
+    picked = found.groupBy("endpoint").agg(F.max("n").alias("n"), F.min("latency_s").alias("p"))
     return picked.select(
-        "endpoint",
-        F.col("n").cast("bigint").alias("samples"),
-        F.col("p").alias("p99_s"),
-        (F.col("p") < F.lit(limit_s)).alias("passes"),
+        "endpoint", F.col("n").cast("bigint").alias("samples"), F.col("p").alias("p99_s"), (F.col("p") < F.lit(limit_s)).alias("passes")
     )
 
 

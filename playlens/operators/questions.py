@@ -73,7 +73,11 @@ def tool_results(labelled: DataFrame, counts: DataFrame, log: DataFrame, k: int
         "drop_percent",
         "detected_at",
         F.explode(
-            F.array(F.date_trunc("hour", "detected_at"), F.date_trunc("hour", F.col("detected_at") + F.expr(f"INTERVAL {lookback}")))
+            F.sequence(
+                F.date_trunc("hour", "detected_at"),
+                F.date_trunc("hour", F.col("detected_at") + F.expr(f"INTERVAL {lookback}")),
+                F.expr("INTERVAL 1 HOUR"),
+            )
         ).alias("bucket"),
     )
     probes = anomaly_q.select("question_id", "asked_at", F.date_trunc("hour", "asked_at").alias("bucket"))

@@ -115,7 +115,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def write_trending_history(counts: DataFrame, path: str) -> None:
-    """Window counts partitioned by ``date_hour``; a later write of an hour replaces that hour on read."""
+    """Window counts partitioned by ``date_hour``; of a title's window, readers see the latest write."""
     commit_write(
         counts.select("content_id", "date_hour", "window_end", "play_count").repartition("date_hour"),
         path,
@@ -125,12 +125,10 @@ def write_trending_history(counts: DataFrame, path: str) -> None:
 
 
 def read_trending_history(spark: SparkSession, path: str) -> DataFrame:
-    """Each hour bucket as its latest committed write left it."""
+    """Each title's windows as the latest write that has them left them."""
     rows = read_committed(spark, path, ["run"], "first").withColumn("date_hour", F.col("date_hour").cast("string"))
-    latest = rows.groupBy("date_hour").agg(F.max("run").alias("run"))
-    return rows.join(latest, ["date_hour", "run"], "left_semi").select(
-        "content_id", "date_hour", "window_end", "play_count"
-    )
+    latest = rows.groupBy("content_id", "date_hour", "window_end").agg(F.max_by("play_count", "run").alias("play_count"))
+    return latest.select("content_id", "date_hour", "window_end", "play_count")
 
 
 def write_board_version(board: DataFrame, path: str, version: int) -> None:
@@ -138,9 +136,9 @@ def write_board_version(board: DataFrame, path: str, version: int) -> None:
     commit_write(board.coalesce(1), path, {"version": int(version)})
 
 
-def read_served_board(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed board version (the replace-mode board)."""
-    boards = read_committed(spark, path, ["version"], "first")
+def read_served_board(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest committed board version (the replace-mode board); with ``schema``, empty if there is none."""
+    boards = read_committed(spark, path, ["version"], "first", schema and f"{schema}, version bigint")
     newest = boards.select(F.max("version")).scalar()
     return boards.where(F.col("version") == newest).drop("version")
 

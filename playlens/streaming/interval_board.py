@@ -48,4 +48,4 @@ def run_interval_board(topic: DataFrame, board_path: str, checkpoint: str, trigg
 
 
 def read_interval_board(spark: SparkSession, board_path: str) -> DataFrame:
-    return read_served_board(spark, board_path).select("rank", "content_id", "play_count")
+    return read_served_board(spark, board_path, "rank int, content_id string, play_count bigint").select("rank", "content_id", "play_count")
