@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.graph import LINKS, connected_components, star_links
+from playlens.llm.members import among, without
 from playlens.llm.runs import whole_runs
 from playlens.llm.shingles import shingle_set
 from playlens.workspace import run_dir
@@ -288,7 +289,8 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     sized = near.join(profile.select("doc_id", "n_shingles"), near.node == profile.doc_id).select("doc_id", "component", "n_shingles").distinct()
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("blocks"))
     clusters = sized.select("doc_id", "component").distinct().join(blocks, "component")
-    sets = known.join(clusters, "doc_id").mapInArrow(_sets(width), "doc_id bigint, component bigint, blocks bigint, shingles binary")
+    clusters = clusters.select("doc_id", "component", "blocks").checkpoint()
+    sets = among(known, clusters).mapInArrow(_sets(width), "doc_id bigint, component bigint, blocks bigint, shingles binary")
     links = _cells(sets, ["component"], "blocks").mapInArrow(_exact_links(percent), LINKS)
 
     copies = profile.where("digest is not null and doc_id is not null")
@@ -306,8 +308,8 @@ def one_of_each(docs: DataFrame, components: DataFrame) -> DataFrame:
     same doc_id one stays; rows without doc_id stay.
     """
     known = components.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
-    left = docs.join(known.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    left = without(docs, known.where("component_id <> doc_id").select("doc_id"))
     repeated = known.where("n > 1").select("doc_id")
     if not repeated.isEmpty():
-        left = left.join(repeated, "doc_id", "left_anti").union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        left = without(left, repeated).union(among(left, repeated).dropDuplicates(["doc_id"]).select(docs.columns))
     return left.select(docs.columns)
