@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.llm.runs import slices
 from playlens.llm.words import REMEMBERED
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -150,7 +151,7 @@ class TextEncoder:
 def _digests(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, coded, decoded = [], [], []
             for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
                 sizes.append(len(ids) // 4)
@@ -164,7 +165,7 @@ def _digests(tokenizer: str):
 def _encoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.frombuffer(x, "<i4") for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.array([], "<i4"), *ids])))

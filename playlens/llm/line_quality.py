@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,10 +152,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = 4000, lon
 def quality_score(model: LineModel, text: Column) -> Column:
     """The score of a text column, from 0 (bad) to 1; a null text is scored as an empty one."""
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            found = [model.scores(texts.iloc[k : k + 1000].tolist()) for k in range(0, len(texts), 1000)]
-            yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
+            found = [model.scores(texts.slice(k, 500).to_pylist()) for k in range(0, len(texts), 500)]
+            yield pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return score(text.cast("binary"))

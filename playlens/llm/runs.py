@@ -1,4 +1,4 @@
-"""Streaming over the groups of a sorted partition, without a call for each group."""
+"""Streaming over a partition in small batches, or by the groups of a sorted one."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
     """Regroups batches sorted by ``key`` into tables that hold every row of their keys.
 

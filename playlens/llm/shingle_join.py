@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.graph import LINKS, connected_components, star_links
 from playlens.llm.members import among, without
-from playlens.llm.runs import whole_runs
+from playlens.llm.runs import slices, whole_runs
 from playlens.llm.shingles import shingle_set
 from playlens.workspace import run_dir
 
@@ -31,7 +31,7 @@ COUNTERS_LOG2 = 18
 BITMAP_BITS = (1024, 32_768)
 #: Documents on each side of a cell, and shingles on each side of a cell of exact comparisons.
 CELL_DOCS = 1024
-CELL_SHINGLES = 1_000_000
+CELL_SHINGLES = 400_000
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -76,7 +76,7 @@ class Bitmaps:
 def _profile(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, digests, bitmaps = [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), width)
@@ -118,7 +118,7 @@ def _rows(ids, sizes, digests, bitmaps, counter, seen) -> pa.RecordBatch:
 def _first_shingles(width: int, percent: int, level):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, done = level.value, set()
-        for batch in batches:
+        for batch in slices(batches):
             ids, sizes, first = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), width)
@@ -171,7 +171,7 @@ def _bounded_pairs(percent: int):
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(x.as_py(), width).tobytes() for x in batch.column("text")]
             yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.large_binary()))
 
@@ -218,7 +218,7 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tuple[lis
 
 def _exact_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "cell", 500):
+        for table in whole_runs(batches, "cell", 200):
             cell, side, doc = (table.column(c).to_numpy() for c in ("cell", "side", "doc_id"))
             cuts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
             sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
