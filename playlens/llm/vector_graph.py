@@ -12,6 +12,7 @@ if too few, vectors search more clusters.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ SAMPLE = 20_000
 NEAR, FAR, EDGES = 24, 24, 24
 BEAM, STEPS = 32, 4
 SLACK = 0.05
+#: Vectors that search one graph in one task; edges and pairs that a step of a search handles at once.
+ASKING = 16_384
+STEP_EDGES, STEP_PAIRS = 1 << 20, 1 << 15
 
 
 def unit_vectors(column) -> np.ndarray:
@@ -79,25 +83,46 @@ def pruned_edges(vectors: np.ndarray, spread: float = 1.2, seed: int = 5) -> lis
     return np.split(edges % count, np.searchsorted(edges // count, np.arange(1, count)))
 
 
-def _padded(edges: list[np.ndarray]) -> np.ndarray:
-    """Edges as a table with -1 where a row has fewer."""
-    table = np.full((len(edges), max(map(len, edges), default=0) or 1), -1)
-    for row, own in zip(table, edges, strict=True):
-        row[: len(own)] = own
-    return table
+@dataclass
+class Edges:
+    """The places that each place leads to: those of place k are ``to[starts[k] : starts[k + 1]]``."""
 
+    starts: np.ndarray
+    to: np.ndarray
 
-def _new_pairs(query: np.ndarray, node: np.ndarray, edges: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The neighbours of each (query, node) that the query hasn't seen; marks them as seen."""
-    query, node = np.repeat(query, edges.shape[1]), edges[node].ravel()
-    fresh = (node >= 0) & ~seen[query, node]
-    code = np.unique(query[fresh] * seen.shape[1] + node[fresh])
-    query, node = code // seen.shape[1], code % seen.shape[1]
-    seen[query, node] = True
-    return query, node
+    @classmethod
+    def of_lists(cls, lists: list[np.ndarray]) -> Edges:
+        return cls(np.concatenate(([0], np.cumsum([len(e) for e in lists], dtype=int))), np.concatenate([*lists, np.array([], int)]))
 
 
-def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, edges: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _new_pairs(query: np.ndarray, node: np.ndarray, edges: Edges, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of each (query, node) that the query hasn't seen; marks them as seen."""
+    degree = edges.starts[node + 1] - edges.starts[node]
+    found = [np.array([], int)]
+    # In parts, as many near copies lead to each other over and over.
+    for part in np.split(np.arange(len(query)), np.flatnonzero(np.diff(np.cumsum(degree) // STEP_EDGES)) + 1):
+        each = degree[part]
+        along = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        others = edges.to[np.repeat(edges.starts[node[part]], each) + along]
+        asking = np.repeat(query[part], each)
+        fresh = ~seen[asking, others]
+        code = np.unique(asking[fresh] * seen.shape[1] + others[fresh])
+        seen.ravel()[code] = True
+        found.append(code)
+    code = np.concatenate(found)
+    return code // seen.shape[1], code % seen.shape[1]
+
+
+def _cosines(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The cosine of each (query, node), without a copy of all their vectors at once."""
+    out = np.empty(len(query))
+    for k in range(0, len(query), STEP_PAIRS):
+        part = slice(k, k + STEP_PAIRS)
+        out[part] = np.einsum("ij,ij->i", queries[query[part]], vectors[node[part]])
+    return out
+
+
+def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, edges: Edges, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of ``least`` or more.
 
     own is each query's place among the vectors, or -1: the search for a query
@@ -115,7 +140,7 @@ def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, edge
     beam, score = np.full((count, BEAM), -1), np.full((count, BEAM), -2.0)
     done = np.ones((count, BEAM), bool)
     while len(query):
-        like = np.einsum("ij,ij->i", queries[query], vectors[node])
+        like = _cosines(queries, query, vectors, node)
         close = like >= least - SLACK
         all_found.append(np.stack([query[close], node[close]]))
         # The best of what the beam had and what is new, for each query.
@@ -135,10 +160,10 @@ def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, edge
     query, node = found = np.concatenate(all_found, axis=1)
     while len(query):
         query, node = _new_pairs(query, node, edges, seen)
-        like = np.einsum("ij,ij->i", queries[query], vectors[node])
+        like = _cosines(queries, query, vectors, node)
         query, node = query[like >= least - SLACK], node[like >= least - SLACK]
         found = np.concatenate([found, np.stack([query, node])], axis=1)
-    like = np.einsum("ij,ij->i", queries[found[0]], vectors[found[1]])
+    like = _cosines(queries, found[0], vectors, found[1])
     return found[0][like >= least], found[1][like >= least]
 
 
@@ -169,7 +194,7 @@ def _search(least: float):
             return pd.DataFrame({"a": [], "b": [], "links": []})
         at = pd.Series(members.index, members["vec_id"])
         vectors = unit_vectors(members["embedding"])
-        edges = _padded([at.reindex(e).dropna().to_numpy(int) for e in members["edges"]])
+        edges = Edges.of_lists([at.reindex(e).dropna().to_numpy(int) for e in members["edges"]])
         asked = rows[rows["asks"]]
         queries, ids = unit_vectors(asked["embedding"]), asked["vec_id"].to_numpy()
         own = at.reindex(ids).fillna(-1).to_numpy(int)
@@ -209,14 +234,22 @@ def _links(distinct: DataFrame, centres: np.ndarray, least: float, clusters: int
     """(a, b, links): how many vectors each one links with, and links that join them all."""
     dealt = distinct.mapInArrow(_assign(centres, clusters), "embedding array<double>, vec_id bigint, copies bigint, cluster int, rank int")
     dealt = dealt.checkpoint()
-    # A cluster too large for one graph has several; each vector is in one and searches all.
-    sizes = dealt.where("rank < 2").groupBy("cluster").agg(F.ceil(F.count("*") / GRAPH_SIZE).alias("graphs"))
-    dealt = dealt.join(F.broadcast(sizes), "cluster").withColumn("own", F.pmod(F.xxhash64("vec_id"), "graphs"))
+    # A cluster too large for one graph has several, and its vectors search each in several groups.
+    # Each vector is in one graph, which all groups get, and searches all graphs with its group.
+    sizes = dealt.groupBy("cluster").agg(
+        F.greatest(F.lit(1), F.ceil(F.count_if(F.col("rank") < 2) / GRAPH_SIZE)).alias("graphs"), F.ceil(F.count("*") / ASKING).alias("groups")
+    )
+    dealt = dealt.join(F.broadcast(sizes), "cluster")
+    dealt = dealt.withColumns({"own": F.pmod(F.xxhash64("vec_id"), "graphs"), "group": F.pmod(F.xxhash64("vec_id", F.lit(1)), "groups")})
     edges = dealt.where("rank < 2").select("cluster", "own", "vec_id", "embedding").groupBy("cluster", "own").applyInPandas(_edge_lists, "vec_id bigint, edges array<bigint>")
     edges = edges.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-    asks = dealt.withColumn("graph", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("graphs") - 1)))
-    asks = asks.withColumn("member", (F.col("rank") < 2) & (F.col("graph") == F.col("own"))).withColumn("asks", F.lit(True))
-    return asks.join(edges, "vec_id").groupBy("cluster", "graph").applyInPandas(_search(least), "a bigint, b bigint, links bigint").checkpoint()
+    zero = F.lit(0).cast("bigint")
+    searched = F.transform(F.sequence(zero, F.col("graphs") - 1), lambda g: F.struct(g.alias("graph"), F.col("group").alias("part")))
+    given = F.transform(F.sequence(zero, F.col("groups") - 1), lambda p: F.struct(F.col("own").alias("graph"), p.alias("part")))
+    places = F.when(F.col("rank") < 2, F.array_union(searched, given)).otherwise(searched)
+    asks = dealt.select("*", F.inline(places))
+    asks = asks.withColumns({"member": (F.col("rank") < 2) & (F.col("graph") == F.col("own")), "asks": F.col("part") == F.col("group")})
+    return asks.join(edges, "vec_id").groupBy("cluster", "graph", "part").applyInPandas(_search(least), "a bigint, b bigint, links bigint").checkpoint()
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97) -> DataFrame:
