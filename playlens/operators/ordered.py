@@ -89,19 +89,15 @@ def count_at_or_before(
     )
 
 
-def running_count(rows: DataFrame, key: str, pos: str, flag: str, bucket_width: int, name: str) -> DataFrame:
-    """Adds ``name``: how many rows of the key up to and including this one have ``flag`` set.
+def running_max(rows: DataFrame, key: str, pos: str, value: str, name: str, bucket_width: int = 1 << 16) -> DataFrame:
+    """Adds ``name``: the largest ``value`` among the key's rows up to and including this one.
 
     ``pos`` is a dense 0-based rank, so buckets of ``bucket_width`` positions
     hold at most that many rows each.
     """
     b = rows.withColumn("_b", F.floor(F.col(pos) / F.lit(bucket_width)))
-    f = F.col(flag).cast("bigint")
-    within = F.sum(f).over(Window.partitionBy(key, "_b").orderBy(pos).rowsBetween(_BEFORE, Window.currentRow))
-    sizes = b.groupBy(key, "_b").agg(F.sum(f).alias("_n"))
-    return (
-        b.withColumn("_within", within)
-        .join(_offsets(sizes, key), [key, "_b"])
-        .withColumn(name, F.col("_off") + F.col("_within"))
-        .drop("_b", "_within", "_off")
-    )
+    within = F.max(value).over(Window.partitionBy(key, "_b").orderBy(pos).rowsBetween(_BEFORE, Window.currentRow))
+    earlier = F.max("_m").over(Window.partitionBy(key).orderBy("_b").rowsBetween(_BEFORE, -1))
+    before = b.groupBy(key, "_b").agg(F.max(value).alias("_m")).select(key, "_b", earlier.alias("_before"))
+    found = b.withColumn("_within", within).join(before, [key, "_b"])
+    return found.withColumn(name, F.greatest("_within", "_before")).drop("_b", "_within", "_before")

@@ -6,31 +6,21 @@ the expiry to ``ttl`` after the request. A token whose expiry has passed
 (strictly) starts again at the full budget; denials change nothing. This is
 budget accounting only: no noise is added to any result.
 
-Because each decision depends on all earlier ones, the ledger is a fold in
-time order per token. Ordinary tokens are hash-partitioned and sorted within
-partitions, and one Arrow-batched pass carries a constant-size state from
-row to row. Very busy tokens take a parallel form instead (pointer doubling
-over the starts of live states), so no token's history lands in one task.
+Each decision depends on all earlier ones, yet the start of the next live state
+can be told for every request on its own. So the states that a token really went
+through are found by following these pointers, and no task needs a token's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.operators.ordered import count_at_or_before, positions, running_count
+from playlens.operators.ordered import count_at_or_before, positions, running_max
 from playlens.sources.sinks import read_table_latest, write_table
 
 LEDGER_COLUMNS = ("request_id", "user_token", "query_time", "endpoint", "granted", "remaining", "expires_at")
 
-_FOLD_SCHEMA = (
-    "request_id bigint, user_token string, t_us bigint, endpoint string, "
-    "granted boolean, remaining double, expires_us bigint"
-)
-
 
 def grants_per_state(cost: float, budget: float) -> int:
     """How many grants one live state allows, by repeated double subtraction."""
@@ -43,41 +33,6 @@ def grants_per_state(cost: float, budget: float) -> int:
     return grants
 
 
-def _fold(cost: float, budget: float, ttl_us: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = None
-        balance = budget
-        expires = None
-        for pdf in batches:
-            granted, remaining, expiry = [], [], []
-            for tok, t in zip(pdf["user_token"].tolist(), pdf["t_us"].tolist()):
-                if tok != token:
-                    token, balance, expires = tok, budget, None
-                if expires is not None and t > expires:
-                    balance, expires = budget, None
-                if balance >= cost:
-                    balance = balance - cost
-                    expires = t + ttl_us
-                    granted.append(True)
-                else:
-                    granted.append(False)
-                remaining.append(balance)
-                expiry.append(expires)
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"],
-                    "user_token": pdf["user_token"],
-                    "t_us": pdf["t_us"],
-                    "endpoint": pdf["endpoint"],
-                    "granted": granted,
-                    "remaining": remaining,
-                    "expires_us": pd.array(expiry, dtype="Int64"),
-                }
-            )
-
-    return run
-
-
 def balances_after_grants(cost: float, budget: float) -> list[float]:
     """The balance after 0, 1, ..., G grants of one live state, by repeated subtraction."""
     out = [budget]
@@ -92,93 +47,33 @@ def _valid(requests: DataFrame) -> DataFrame:
     )
 
 
-def _fold_ledger(valid: DataFrame, cost: float, budget: float, ttl_us: int, partitions: int | None) -> DataFrame:
-    by_token = valid.repartition(partitions, "user_token") if partitions else valid.repartition("user_token")
-    ordered = by_token.sortWithinPartitions("user_token", "t_us", "request_id")
-    return ordered.mapInPandas(_fold(cost, budget, ttl_us), _FOLD_SCHEMA)
+def _state_starts(ranked: DataFrame, grants: int, ttl_us: int, partitions: int | None) -> DataFrame:
+    """(user_token, pos) of the requests that begin a live state.
 
-
-def _parallel_ledger(
-    valid: DataFrame, cost: float, budget: float, ttl_us: int,
-    partitions: int | None = None, position_bucket: int = 1 << 16,
-) -> DataFrame:
-    """The ledger without putting any token's requests in one task.
-
-    Each live state starts at some request s, grants s .. s+G-1 and denies the
-    rest until the first request after (last grant + ttl); a gap longer than
-    ttl inside the grants also ends it. So the start of the next state,
-    next(s), is known for every request independently: it needs only ranks in
-    the token's order, found with bucketed prefix counts. The starts actually
-    taken form the chain 0, next(0), next(next(0)), ...; pointer doubling
-    finds it in O(log n) joins. Each request's decision then follows from the
-    start of its state and its offset from it.
+    A state that starts at request s grants s to s + grants - 1 and ends with the
+    first request more than the ttl after its last grant. A token's first request
+    and any after a gap longer than the ttl always start one. The others are
+    found from these by jumps over 1, 2, 4, ... states.
     """
     key = "user_token"
-    grants = grants_per_state(cost, budget)
-    ranked = positions(valid, key, ["t_us", "request_id"], partitions).checkpoint()
-    totals = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    if grants == 0:
-        return ranked.select(
-            "request_id", key, "t_us", "endpoint", F.lit(False).alias("granted"),
-            F.lit(float(budget)).alias("remaining"), F.lit(None).cast("bigint").alias("expires_us"),
-        )
-
-    probes = ranked.select(key, "pos", (F.col("t_us") + F.lit(ttl_us)).alias("x"))
-    after_ttl = count_at_or_before(ranked, probes, key, "t_us", "x", "pos", partitions)
-    from_last_grant = after_ttl.select(key, (F.col("pos") - F.lit(grants - 1)).alias("pos"), F.col("count").alias("f"))
     previous = ranked.select(key, (F.col("pos") + 1).alias("pos"), F.col("t_us").alias("t_prev"))
-    breaks = ranked.join(previous, [key, "pos"]).where(F.col("t_us") - F.col("t_prev") > F.lit(ttl_us))
-    if grants > 1:
-        cut = breaks.select(
-            key, F.col("pos").alias("j"),
-            F.explode(F.sequence(F.greatest(F.col("pos") - F.lit(grants - 1), F.lit(0)), F.col("pos") - 1)).alias("start"),
-        ).groupBy(key, F.col("start").alias("pos")).agg(F.min("j").alias("gb"))
-    else:
-        cut = breaks.select(key, F.col("pos"), F.col("pos").alias("gb")).where(F.lit(False))
-    step = (
-        ranked.select(key, "pos")
-        .join(from_last_grant, [key, "pos"], "left")
-        .join(cut, [key, "pos"], "left")
-        .join(totals, key)
-        .select(key, "pos", F.least(F.coalesce("f", "n"), F.coalesce("gb", "n")).alias("nxt"))
-        .checkpoint()
-    )
-
-    levels = [step]
-    while True:
-        level = levels[-1]
-        open_chains = level.where(F.col("pos") == 0).join(totals, key).where(F.col("nxt") < F.col("n"))
-        if open_chains.isEmpty():
-            break
-        a, b = level.alias("a"), level.alias("b")
-        doubled = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.nxt") == F.col("b.pos")), "left").select(
-            F.col(f"a.{key}").alias(key), F.col("a.pos").alias("pos"), F.coalesce(F.col("b.nxt"), F.col("a.nxt")).alias("nxt")
-        )
-        levels.append(doubled.checkpoint())
-
-    starts = totals.select(key, F.lit(0).cast("bigint").alias("pos"))
-    for level in reversed(levels[:-1]):
-        jumped = starts.join(level, [key, "pos"]).join(totals, key).where(F.col("nxt") < F.col("n"))
-        starts = starts.unionByName(jumped.select(key, F.col("nxt").alias("pos"))).checkpoint()
+    gaps = ranked.join(previous, [key, "pos"]).where(F.col("t_us") - F.col("t_prev") > ttl_us).select(key, "pos").checkpoint()
+    starts = ranked.where("pos = 0").select(key, "pos").unionByName(gaps).checkpoint()
 
-    numbered = starts.select(
-        key, F.col("pos").alias("start"), F.row_number().over(Window.partitionBy(key).orderBy("pos")).alias("state")
-    )
-    flagged = ranked.join(starts.withColumn("is_start", F.lit(1)), [key, "pos"], "left").fillna(0, ["is_start"])
-    counted = running_count(flagged, key, "pos", "is_start", position_bucket, "state").join(numbered, [key, "state"])
-    k = F.col("pos") - F.col("start")
-    table = F.array(*[F.lit(float(b)) for b in balances_after_grants(cost, budget)])
-    decided = counted.select(
-        "request_id", key, "t_us", "endpoint",
-        (k < F.lit(grants)).alias("granted"),
-        F.element_at(table, (F.least(k + 1, F.lit(grants)) + 1).cast("int")).alias("remaining"),
-        (F.col("start") + F.least(k, F.lit(grants - 1))).alias("last_grant"),
-    )
-    grant_times = ranked.select(key, F.col("pos").alias("last_grant"), F.col("t_us").alias("t_grant"))
-    return decided.join(grant_times, [key, "last_grant"]).select(
-        "request_id", key, "t_us", "endpoint", "granted", "remaining",
-        (F.col("t_grant") + F.lit(ttl_us)).alias("expires_us"),
-    )
+    # Only a state that uses up its grants has a later end to look for; gaps end the rest.
+    probes = ranked.select(key, "pos", (F.col("t_us") + ttl_us).alias("x"))
+    after_ttl = count_at_or_before(ranked, probes, key, "t_us", "x", "pos", partitions)
+    following = after_ttl.select(key, (F.col("pos") - (grants - 1)).alias("pos"), F.col("count").alias("next")).where("pos >= 0")
+    first = F.greatest(F.col("pos") - (grants - 1), F.lit(0))
+    cut = gaps.select(key, F.explode(F.sequence(first, F.col("pos") - 1)).alias("pos")).distinct() if grants > 1 else gaps.limit(0)
+    known = gaps.withColumnRenamed("pos", "next")
+    jumps = [following.join(cut, [key, "pos"], "left_anti").join(known, [key, "next"], "left_anti").checkpoint()]
+    while not jumps[-1].join(starts, [key, "pos"], "left_semi").isEmpty():
+        again = jumps[-1].select(key, F.col("pos").alias("next"), F.col("next").alias("after"))
+        jumps.append(jumps[-1].join(again, [key, "next"]).select(key, "pos", F.col("after").alias("next")).checkpoint())
+    for jump in reversed(jumps[:-1]):
+        starts = starts.unionByName(starts.join(jump, [key, "pos"]).select(key, F.col("next").alias("pos"))).checkpoint()
+    return starts
 
 
 def budget_ledger(
@@ -187,36 +82,30 @@ def budget_ledger(
     budget: float = 1.0,
     ttl_seconds: int = 86_400,
     partitions: int | None = None,
-    hot_limit: int | None = 1_000_000,
+    bucket_width: int = 1 << 16,
 ) -> DataFrame:
     """Grants or denies every request with a token and a time, in (query_time, request_id) order.
 
-    Tokens with at most ``hot_limit`` requests go through the streaming fold,
-    one task per token; busier tokens go through the parallel form, which
-    spreads a single token over many tasks. ``hot_limit=None`` folds every
-    token; ``hot_limit=0`` sends every token through the parallel form. The
-    split looks at per-token counts first, so calling this runs one
-    aggregate; the parallel form also checkpoints its steps.
+    No task handles more than ``bucket_width`` requests of a token in one piece.
+    Calling this runs jobs: the steps that find the live states are checkpointed.
     """
-    grants_per_state(cost, budget)
-    ttl_us = ttl_seconds * 1_000_000
-    valid = _valid(requests)
-    if hot_limit is None:
-        folded = _fold_ledger(valid, cost, budget, ttl_us, partitions)
+    grants, ttl_us = grants_per_state(cost, budget), ttl_seconds * 1_000_000
+    key, valid = "user_token", _valid(requests)
+    if grants:
+        ranked = positions(valid, key, ["t_us", "request_id"], partitions).checkpoint()
+        starts = _state_starts(ranked, grants, ttl_us, partitions).withColumn("start", F.col("pos"))
+        since = running_max(ranked.join(starts, [key, "pos"], "left"), key, "pos", "start", "started", bucket_width)
+        spent = F.col("pos") - F.col("started")
+        balances = F.array(*[F.lit(float(b)) for b in balances_after_grants(cost, budget)])
+        decided = since.withColumns({
+            "granted": spent < grants, "remaining": F.get(balances, F.least(spent + 1, F.lit(grants)).cast("int")),
+            "grant_us": F.when(spent < grants, F.col("t_us")),
+        })
+        # Denials follow the last grant of their own state.
+        decided = running_max(decided, key, "pos", "grant_us", "last_us", bucket_width).withColumn("expires_us", F.col("last_us") + ttl_us)
     else:
-        counts = valid.groupBy("user_token").agg(F.count(F.lit(1)).alias("requests"))
-        hot = counts.where(F.col("requests") > F.lit(hot_limit)).select("user_token")
-        if hot.isEmpty():
-            folded = _fold_ledger(valid, cost, budget, ttl_us, partitions)
-        else:
-            # At most (requests / hot_limit) tokens are hot, so the hot list is small.
-            hot = F.broadcast(hot)
-            rest = valid.join(hot, "user_token", "left_anti")
-            busy = valid.join(hot, "user_token", "left_semi")
-            folded = _fold_ledger(rest, cost, budget, ttl_us, partitions).unionByName(
-                _parallel_ledger(busy, cost, budget, ttl_us)
-            )
-    return folded.select(
+        decided = valid.withColumns({"granted": F.lit(False), "remaining": F.lit(float(budget)), "expires_us": F.lit(None).cast("bigint")})
+    return decided.select(
         "request_id",
         "user_token",
         F.timestamp_micros("t_us").alias("query_time"),

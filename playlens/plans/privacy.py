@@ -61,7 +61,7 @@ FROM ledger"""
 def budget_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each token's budget as of 2026-03-03 00:00 UTC with the low and exhausted flags."""
     req = requests(spark, base_dir)
-    ledger = P.budget_ledger(req)
+    ledger = P.budget_ledger(req.where(F.col("query_time") <= F.lit(STATUS_AS_OF)))
     tokens = req.where(F.col("user_token").isNotNull()).select("user_token").distinct()
     return P.budget_status(P.remaining_budget(ledger, tokens, STATUS_AS_OF))
 

@@ -81,3 +81,16 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"
+
+
+def walked_ledger(times, cost, budget=1.0):
+    """(granted, balance, expiry) of one token's requests at ``times`` (timedeltas), decided one after another."""
+    found, balance, expires = {}, budget, None
+    for i, t in sorted(enumerate(times), key=lambda x: (x[1], x[0])):
+        if expires is not None and t > expires:
+            balance, expires = budget, None
+        granted = balance >= cost
+        if granted:
+            balance, expires = balance - cost, t + timedelta(days=1)
+        found[i] = (granted, balance, expires)
+    return [found[i] for i in range(len(times))]

@@ -86,10 +86,10 @@ def test_log_jobs_match_duckdb_sql(spark, folder, name, job, sql):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_parallel_ledger_matches_duckdb_sql(spark, folder):
+def test_ledger_over_many_partitions_matches_duckdb_sql(spark, folder):
     from playlens.operators import privacy as P
     from playlens.tables import read_table
 
     base = os.path.join(DATA_DIR, folder)
-    ledger = P.budget_ledger(read_table(spark, base, "budget_requests"), hot_limit=0)
+    ledger = P.budget_ledger(read_table(spark, base, "budget_requests"), partitions=50)
     assert_same_rows(ledger, duck(privacy.BUDGET_LEDGER_SQL, base))

@@ -14,6 +14,7 @@ from playlens.operators import quality
 from playlens.operators import questions as Q
 from playlens.operators import trending as T
 from playlens.sources import decode
+from tests.compare import walked_ledger
 
 EVENTS = (
     "event_id string, event_type string, user_id_token string, content_id string, "
@@ -115,16 +116,22 @@ def test_anomaly_ids_are_stable_and_distinct(spark):
 
 
 def ledger_of(spark, times, budget=1.0, cost=0.1):
-    """Runs the ledger through the fold and through the parallel form; both must agree."""
+    """Runs the ledger and compares it with a walk over the requests, one by one."""
     base = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows = [(i, "tok", base + t, "live") for i, t in enumerate(times)]
     req = spark.createDataFrame(rows, "request_id long, user_token string, query_time timestamp, endpoint string")
-    results = []
-    for hot_limit in (None, 0):
-        ledger = P.budget_ledger(req, cost, budget, hot_limit=hot_limit).orderBy("request_id").collect()
-        results.append([(r.granted, round(r.remaining, 9), r.expires_at) for r in ledger])
-    assert results[0] == results[1]
-    return [(g, r) for g, r, _ in results[0]]
+    rows = P.budget_ledger(req, cost, budget).orderBy("request_id").collect()
+    got = [(r.granted, round(r.remaining, 9), r.expires_at and r.expires_at.timestamp()) for r in rows]
+    walked = walked_ledger(times, cost, budget)
+    assert got == [(granted, round(left, 9), expires and (base + expires).timestamp()) for granted, left, expires in walked]
+    return [(g, r) for g, r, _ in got]
+
+
+def test_a_busy_token_goes_through_many_states(spark):
+    # Bursts of 25 requests half a day apart, with two days of silence in the middle: three full states on each side.
+    times = [timedelta(hours=12 * burst + 48 * (burst > 6), seconds=i) for burst in range(13) for i in range(25)]
+    got = ledger_of(spark, times)
+    assert sum(g for g, _ in got) == 60
 
 
 def test_budget_allows_ten_grants_then_denies(spark):
@@ -296,9 +303,9 @@ def test_active_users_count_the_empty_token_and_ignore_nulls(spark):
     assert sketch == {k: float(v) for k, v in exact.items()}
 
 
-def test_parallel_ledger_across_small_buckets(spark):
+def test_ledger_across_small_buckets(spark):
     import random
-    from playlens.operators.privacy import _fold_ledger, _parallel_ledger, _valid
+
     rnd = random.Random(3)
     base = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows, rid = [], 0
@@ -310,11 +317,13 @@ def test_parallel_ledger_across_small_buckets(spark):
             rows.append((rid, token, base + offset, None if rid % 7 == 0 else "live"))
             rid += 1
     req = spark.createDataFrame(rows, "request_id long, user_token string, query_time timestamp, endpoint string")
-    valid = _valid(req)
-    ttl = 86_400 * 1_000_000
-    fold = _fold_ledger(valid, 0.1, 1.0, ttl, None)
-    par = _parallel_ledger(valid, 0.1, 1.0, ttl, partitions=13, position_bucket=5)
-    assert sorted(map(tuple, fold.collect())) == sorted(map(tuple, par.collect()))
+    got = {r.request_id: r for r in P.budget_ledger(req, partitions=13, bucket_width=5).collect()}
+    assert len(got) == len(rows)
+    for token in ("busy", "calm", "tie"):
+        own = [r for r in rows if r[1] == token]
+        for row, (granted, left, expires) in zip(own, walked_ledger([r[2] - base for r in own], 0.1), strict=True):
+            found = got[row[0]]
+            assert (found.granted, found.remaining, found.expires_at.timestamp()) == (granted, left, (base + expires).timestamp())
 
 
 def test_late_plays_across_many_buckets(spark):

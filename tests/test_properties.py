@@ -1,5 +1,5 @@
 """Properties over random inputs: counts sum to the plays, input order does not
-matter, balances never go negative, and the parallel ledger equals the fold."""
+matter, balances never go negative, and the ledger equals a walk over the requests."""
 
 from datetime import datetime, timedelta, timezone
 
@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from playlens.operators import privacy as P
 from playlens.operators import trending as T
-from playlens.operators.privacy import _fold_ledger, _parallel_ledger, _valid
+from tests.compare import walked_ledger
 
 EVENTS = (
     "event_id string, event_type string, user_id_token string, content_id string, "
@@ -51,15 +51,13 @@ requests = st.lists(
 
 @SETTINGS
 @given(reqs=requests, cost=st.sampled_from([0.1, 0.05, 0.3, 0.25]))
-def test_parallel_ledger_equals_fold_and_never_goes_negative(spark, reqs, cost):
+def test_ledger_equals_a_walk_and_never_goes_negative(spark, reqs, cost):
     base = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows = [(i, tok, base + timedelta(minutes=m), "live") for i, (tok, m) in enumerate(reqs)]
     df = spark.createDataFrame(rows, "request_id long, user_token string, query_time timestamp, endpoint string")
-    valid = _valid(df)
-    ttl = 86_400 * 1_000_000
-    fold = sorted(map(tuple, _fold_ledger(valid, cost, 1.0, ttl, None).collect()))
-    par = sorted(map(tuple, _parallel_ledger(valid, cost, 1.0, ttl, partitions=4, position_bucket=7).collect()))
-    assert fold == par
-    assert all(r[5] >= 0 for r in fold)
-    ledger = P.budget_ledger(df, cost).collect()
-    assert len(ledger) == len(rows)
+    got = P.budget_ledger(df, cost, partitions=4, bucket_width=7).orderBy("request_id").collect()
+    assert len(got) == len(rows) and all(r.remaining >= 0 for r in got)
+    for token in ("x", "y"):
+        walked = walked_ledger([timedelta(minutes=m) for tok, m in reqs if tok == token], cost)
+        own = [(r.granted, r.remaining, r.expires_at.timestamp()) for r in got if r.user_token == token]
+        assert own == [(granted, left, (base + expires).timestamp()) for granted, left, expires in walked]
