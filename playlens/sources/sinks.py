@@ -12,6 +12,7 @@ that never committed is ignored.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -104,14 +105,19 @@ def read_committed(
     return data.join(chosen, [*keys, "attempt"], "left_semi").drop("attempt")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Stores one micro-batch's rows under its batch id."""
-    commit_write(df, path, {"batch_id": int(batch_id)})
+def stream_key(checkpoint: str) -> str:
+    """Names the stream that keeps its progress in ``checkpoint``: batch numbers are its own."""
+    return "s" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:32]
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, stream: str = "s0", partition_by: list[str] | None = None) -> None:
+    """Stores one micro-batch's rows under its stream and batch id, so that streams can share a folder."""
+    commit_write(df, path, {"stream": stream, "batch_id": int(batch_id)}, partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All committed batches under ``path`` as one table with a ``batch_id`` column."""
-    return read_committed(spark, path, ["batch_id"], "first", schema)
+    return read_committed(spark, path, ["stream", "batch_id"], "first", schema and f"{schema}, stream string").drop("stream")
 
 
 def write_trending_history(counts: DataFrame, path: str) -> None:
@@ -154,7 +160,7 @@ def read_table_latest(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("run") == newest).drop("run")
 
 
-def write_leaderboard(board: DataFrame, path: str, mode: str, version: int) -> None:
+def write_leaderboard(board: DataFrame, path: str, mode: str, version: int, stream: str = "s0") -> None:
     """Keeps the served board.
 
     ``'upsert'`` stores each title's latest score of this update, and readers
@@ -162,7 +168,7 @@ def write_leaderboard(board: DataFrame, path: str, mode: str, version: int) -> N
     this one, except that an empty board leaves the old one served.
     """
     if mode == "upsert":
-        write_batch(board.select("content_id", "play_count", "window_end"), path, version)
+        write_batch(board.select("content_id", "play_count", "window_end"), path, version, stream)
     elif mode == "replace":
         if not board.isEmpty():
             write_board_version(board, path, version)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from playlens.functions.events import stable_id, time_to_millis
 from playlens.operators.anomalies import LOG_COLUMNS, alert_value, decode_alerts, resolve_log
 from playlens.sources.decode import decode_events
-from playlens.sources.sinks import read_batches, write_batch
+from playlens.sources.sinks import read_batches, stream_key, write_batch
 from playlens.streaming.counts import stream_play_counts
 from playlens.streaming.runner import rocksdb_state, start
 
@@ -109,17 +109,18 @@ def _log_rows_of_alerts(alerts: DataFrame, batch_id: int) -> DataFrame:
 class AlertSinks:
     """foreachBatch writer: publish alerts as JSON messages and upsert them into the log."""
 
-    def __init__(self, alerts_path: str, log_path: str):
+    def __init__(self, alerts_path: str, log_path: str, stream: str):
         self.alerts_path = alerts_path
         self.log_path = log_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
-            write_batch(batch.withColumn("value", alert_value()), self.alerts_path, batch_id)
-            write_batch(_log_rows_of_alerts(batch, batch_id), self.log_path, batch_id)
+            write_batch(batch.withColumn("value", alert_value()), self.alerts_path, batch_id, self.stream)
+            write_batch(_log_rows_of_alerts(batch, batch_id), self.log_path, batch_id, self.stream)
         finally:
             batch.unpersist()
 
@@ -131,7 +132,7 @@ def run_anomaly_pipeline(
     """Raw topic -> closed minute counts -> drop detector -> alert messages and anomaly log."""
     counts = stream_play_counts(decode_events(topic), "1 minute", delay)
     alerts = detect_stream_drops(counts)
-    writer = alerts.writeStream.outputMode("append").foreachBatch(AlertSinks(alerts_path, log_path))
+    writer = alerts.writeStream.outputMode("append").foreachBatch(AlertSinks(alerts_path, log_path, stream_key(checkpoint)))
     with rocksdb_state(topic.sparkSession):
         return start(writer, checkpoint, trigger)
 
@@ -155,17 +156,18 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 class LogIngestSink:
     """foreachBatch writer of decoded alert messages into the log's batch folders."""
 
-    def __init__(self, log_path: str):
+    def __init__(self, log_path: str, stream: str):
         self.log_path = log_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            write_batch(decode_alerts(batch), self.log_path, batch_id)
+            write_batch(decode_alerts(batch), self.log_path, batch_id, self.stream)
 
 
 def run_log_ingest(alert_topic: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Consumes the alert topic from its earliest offset into the anomaly log."""
-    writer = alert_topic.writeStream.foreachBatch(LogIngestSink(log_path))
+    writer = alert_topic.writeStream.foreachBatch(LogIngestSink(log_path, stream_key(checkpoint)))
     return start(writer, checkpoint, trigger)
 
 

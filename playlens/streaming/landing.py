@@ -2,9 +2,10 @@
 
 Each micro-batch is parsed once; accepted messages go to the typed table and
 rejected ones, with their reason, to the quarantine. Both are written to a
-folder named by the batch id, so a batch replayed after a failure replaces
-its own output and the union of all folders holds every message exactly
-once. No watermark applies: late events are kept.
+folder named by the stream and batch id, so a batch replayed after a failure
+replaces its own output and the union of all folders holds every message
+exactly once. A stream with a new checkpoint lands the topic anew: give it new
+folders. No watermark applies: late events are kept.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playlens.sources.decode import TYPED_COLUMNS, split_messages
-from playlens.sources.sinks import read_batches, write_batch
+from playlens.sources.sinks import read_batches, stream_key, write_batch
 from playlens.streaming.runner import start
 
 
 class LandingSinks:
-    def __init__(self, typed_path: str, quarantine_path: str):
+    def __init__(self, typed_path: str, quarantine_path: str, stream: str):
         self.typed_path = typed_path
         self.quarantine_path = quarantine_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -28,15 +30,15 @@ class LandingSinks:
             if batch.isEmpty():
                 return
             typed, rejected = split_messages(batch)
-            write_batch(typed, self.typed_path, batch_id)
-            write_batch(rejected, self.quarantine_path, batch_id)
+            write_batch(typed, self.typed_path, batch_id, self.stream)
+            write_batch(rejected, self.quarantine_path, batch_id, self.stream)
         finally:
             batch.unpersist()
 
 
 def run_landing(topic: DataFrame, typed_path: str, quarantine_path: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    writer = topic.writeStream.foreachBatch(LandingSinks(typed_path, quarantine_path))
+    writer = topic.writeStream.foreachBatch(LandingSinks(typed_path, quarantine_path, stream_key(checkpoint)))
     return start(writer, checkpoint, trigger)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions.events import hour_bucket
 from playlens.sources.decode import decode_events
-from playlens.sources.sinks import commit_write, read_batches, read_leaderboard, write_leaderboard
+from playlens.sources.sinks import read_batches, read_leaderboard, stream_key, write_batch, write_leaderboard
 from playlens.streaming.counts import stream_play_counts
 from playlens.streaming.runner import EVERY_MINUTE, start
 
@@ -24,9 +24,10 @@ from playlens.streaming.runner import EVERY_MINUTE, start
 class TrendingSinks:
     """foreachBatch writer of the history and the board."""
 
-    def __init__(self, history_path: str, board_path: str):
+    def __init__(self, history_path: str, board_path: str, stream: str):
         self.history_path = history_path
         self.board_path = board_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -35,12 +36,12 @@ class TrendingSinks:
                 return
             # One writer per hour bucket keeps one file per hour and batch.
             closed = batch.repartition("date_hour")
-            commit_write(closed, self.history_path, {"batch_id": int(batch_id)}, partition_by=["date_hour"])
+            write_batch(closed, self.history_path, batch_id, self.stream, ["date_hour"])
             latest = batch.groupBy("content_id").agg(
                 F.max_by("play_count", "window_end").alias("play_count"),
                 F.max("window_end").alias("window_end"),
             )
-            write_leaderboard(latest, self.board_path, "upsert", batch_id)
+            write_leaderboard(latest, self.board_path, "upsert", batch_id, self.stream)
         finally:
             batch.unpersist()
 
@@ -58,17 +59,16 @@ def run_trending_pipeline(
 ) -> StreamingQuery:
     """Starts the pipeline; by default a micro-batch (and checkpoint) about every 60 seconds."""
     writer = trending_counts(topic).writeStream.outputMode("append").foreachBatch(
-        TrendingSinks(history_path, board_path)
+        TrendingSinks(history_path, board_path, stream_key(checkpoint))
     )
     return start(writer, checkpoint, trigger or EVERY_MINUTE)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """Every committed batch of closed windows; each window was emitted once."""
+    """The closed windows of all batches; of a window that several streams counted, the highest count."""
     schema = "content_id string, date_hour string, window_end timestamp, play_count bigint, batch_id bigint"
-    return read_batches(spark, history_path, schema).select(
-        "content_id", F.col("date_hour").cast("string"), "window_end", "play_count"
-    )
+    rows = read_batches(spark, history_path, schema).withColumn("date_hour", F.col("date_hour").cast("string"))
+    return rows.groupBy("content_id", "date_hour", "window_end").agg(F.max("play_count").alias("play_count"))
 
 
 def read_board(spark: SparkSession, board_path: str) -> DataFrame:

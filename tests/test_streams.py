@@ -150,7 +150,7 @@ def test_trending_sinks_replay_rewrites_instead_of_duplicating(spark, scratch):
         [("a", "2026-03-02-00", datetime(2026, 3, 2, 0, 1), 3), ("b", "2026-03-02-00", datetime(2026, 3, 2, 0, 2), 1)],
         "content_id string, date_hour string, window_end timestamp, play_count long",
     )
-    sinks = ST.TrendingSinks(f"{scratch}/h", f"{scratch}/b")
+    sinks = ST.TrendingSinks(f"{scratch}/h", f"{scratch}/b", "s1")
     sinks(batch, 0)
     later = spark.createDataFrame(
         [("a", "2026-03-02-00", datetime(2026, 3, 2, 0, 5), 1)],
@@ -160,6 +160,9 @@ def test_trending_sinks_replay_rewrites_instead_of_duplicating(spark, scratch):
     sinks(later, 1)
     hist = ST.read_history(spark, f"{scratch}/h")
     assert hist.count() == 3
+    # A stream with a new checkpoint counts the same windows again.
+    ST.TrendingSinks(f"{scratch}/h", f"{scratch}/b", "s2")(batch, 0)
+    assert sorted(map(tuple, ST.read_history(spark, f"{scratch}/h").collect())) == sorted(map(tuple, hist.collect()))
     board = {r.content_id: r.play_count for r in ST.read_board(spark, f"{scratch}/b").collect()}
     assert board == {"a": 1, "b": 1}
 
@@ -280,6 +283,14 @@ def test_replayed_batches_add_attempts_and_delete_nothing(spark, scratch):
     assert got == [(1, "x", 0), (1, "x", 1), (2, "y", 0)]
 
 
+def test_streams_that_share_a_folder_keep_all_their_rows(spark, scratch):
+    from playlens.sources.sinks import read_batches, stream_key, write_batch
+
+    for checkpoint, ids in (("/a/detector", [1, 2, 3]), ("/a/ingest", [4, 5, 6])):
+        write_batch(spark.createDataFrame([(i,) for i in ids], "id long"), f"{scratch}/t", 0, stream_key(checkpoint))
+    assert sorted(r.id for r in read_batches(spark, f"{scratch}/t").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_read_topic_batch_and_stream_give_the_same_messages(spark, scratch):
     from playlens.sources.topic import read_topic
 
