@@ -120,8 +120,9 @@ def top_trending(board: DataFrame, k: int = 10) -> DataFrame:
 def lookup_play_counts(spark: SparkSession, board: DataFrame, content_ids: list[str]) -> DataFrame:
     """Board score of each requested title, each listed once; 0 when not on the board."""
     wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(content_ids)], "content_id string")
-    scores = board.select("content_id", "play_count")
-    return F.broadcast(wanted).join(scores, "content_id", "left").select(
+    # The titles are named in a filter, which reaches the scan below the board's counts.
+    scores = board.where(F.col("content_id").isin(content_ids)).select("content_id", "play_count")
+    return wanted.join(scores, "content_id", "left").select(
         "content_id", F.coalesce("play_count", F.lit(0)).cast("bigint").alias("play_count")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.functions.events import hour_bucket
 from playlens.operators import trending as T
@@ -19,7 +20,7 @@ from playlens.tables import PLAYBACK_EVENTS, read_table
 from playlens.workspace import run_dir
 
 BOARD_AS_OF = datetime(2026, 3, 3, 12, 0, 0, tzinfo=timezone.utc)
-BOARD_MAX_AGE = "10 minutes"
+BOARD_MAX_AGE_MINUTES = 10
 LOOKUP_TITLES = ["vid_0117", "vid_0001", "vid_0240", "vid_9999", "VID_0117", " vid_0117"]
 
 
@@ -164,7 +165,11 @@ SELECT content_id, play_count, window_end FROM board"""
 
 def leaderboard_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The board at 2026-03-03 12:00 UTC without titles idle for over 10 minutes."""
-    return T.latest_scores(minute_counts(spark, base_dir), BOARD_AS_OF, BOARD_MAX_AGE).select(
+    # Only plays of windows that can be on the board are read: one minute before the oldest window end, to the end.
+    until = int(BOARD_AS_OF.timestamp() * 1000)
+    since = until - BOARD_MAX_AGE_MINUTES * MINUTE_MS - MINUTE_MS
+    recent = events(spark, base_dir).where((F.col("timestamp_ms") >= since) & (F.col("timestamp_ms") < until))
+    return T.latest_scores(T.play_counts(recent, "1 minute"), BOARD_AS_OF, f"{BOARD_MAX_AGE_MINUTES} minutes").select(
         "content_id", "play_count", "window_end"
     )
 

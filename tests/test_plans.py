@@ -47,3 +47,12 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark):
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "ReadSchema: struct<event_type:string,content_id:string,timestamp_ms:bigint>" in scan
     assert "EqualTo(event_type,play)" in scan and "IsNotNull(content_id)" in scan
+
+
+@pytest.mark.parametrize("job,pushed", [
+    (trending.leaderboard_as_of, "GreaterThanOrEqual(timestamp_ms,"), (trending.lookup_play_counts, "In(content_id, ["),
+], ids=["as_of", "lookup"])
+def test_board_reads_filter_their_scan(spark, capsys, job, pushed):
+    job(spark, BASE).explain("formatted")
+    filters = next(line for line in capsys.readouterr().out.split("\n") if line.startswith("PushedFilters"))
+    assert pushed in filters
