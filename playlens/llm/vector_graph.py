@@ -5,8 +5,8 @@ In each one, every vector gets edges to near and to distant vectors, pruned so
 that none leads where another edge already leads. A vector's edges from all its
 clusters are united. To find what is close to a vector, a search walks from the
 medoid of a cluster towards it and then spreads out over all that is in range.
-Counting against all vectors for a sample audits how many links were found;
-if too few, vectors search more clusters.
+Counting against all vectors for a sample audits how many of each one's links
+were found; if too few, vectors search more clusters.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ SLACK = 0.05
 #: Vectors that search one graph in one task; edges and pairs that a step of a search handles at once.
 ASKING = 16_384
 STEP_EDGES, STEP_PAIRS = 1 << 20, 1 << 15
+#: Vectors with links that an audit needs; vectors of its first and of its largest blocks.
+LINKED = 200
+FIRST_BLOCK, LARGEST_BLOCK = 500, 8192
 
 
 def unit_vectors(column) -> np.ndarray:
@@ -223,13 +226,38 @@ def _count_close(queries: np.ndarray, least: float):
         total = np.zeros(len(queries), np.int64)
         for batch in batches:
             if batch.num_rows:
-                close = unit_vectors(batch.column("embedding").to_pylist()) @ queries.T >= least
-                total += batch.column("copies").to_numpy() @ close
+                vectors, copies = unit_vectors(batch.column("embedding").to_pylist()), batch.column("copies").to_numpy()
+                for k in range(0, len(queries), 512):
+                    total[k : k + 512] += copies @ (vectors @ queries[k : k + 512].T >= least)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "links"])
 
     return run
 
 
+def audited_links(distinct: DataFrame, count: int, least: float) -> pd.Series:
+    """How many vectors link with each vector of a random sample, by vec_id, where any do.
+
+    Each block of the sample is compared with all vectors. Blocks are added until
+    ``LINKED`` vectors with links are known or no vector is left, so that rare links are measured too.
+    """
+    place = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(count))
+    known, start, size = [pd.Series(dtype="int64")], 0, FIRST_BLOCK
+    while start < count and sum(map(len, known)) < LINKED:
+        block = distinct.where((place >= start) & (place < start + size)).select("vec_id", "embedding", "copies").toPandas()
+        if len(block):
+            close = distinct.mapInArrow(_count_close(unit_vectors(block["embedding"]), least), "query bigint, links bigint")
+            close = close.groupBy("query").agg(F.sum("links").alias("links")).toPandas().set_index("query")["links"]
+            others = pd.Series(close.sort_index().to_numpy() - block["copies"].to_numpy(), block["vec_id"])
+            known.append(others[others > 0])
+        start, size = start + size, min(2 * size, LARGEST_BLOCK)
+    return pd.concat(known[1:] or known)
+
+
+def mean_recall(expected: pd.Series, found: pd.Series) -> float:
+    """The mean share of its links that was found for a vector; each vector counts the same."""
+    return float((found.reindex(expected.index).fillna(0) / expected).clip(upper=1).mean()) if len(expected) else 1.0
+
+
 def _links(distinct: DataFrame, centres: np.ndarray, least: float, clusters: int) -> DataFrame:
     """(a, b, links): how many vectors each one links with, and links that join them all."""
     dealt = distinct.mapInArrow(_assign(centres, clusters), "embedding array<double>, vec_id bigint, copies bigint, cluster int, rank int")
@@ -255,7 +283,8 @@ def _links(distinct: DataFrame, centres: np.ndarray, least: float, clusters: int
 def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97) -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) for each row (vec_id, embedding).
 
-    Vectors link when their cosine is ``least`` or more. n_links counts other
+    Vectors link when their cosine is ``least`` or more. Of a vector's links, a share
+    of ``recall`` is found on average, or all clusters were searched. n_links counts other
     vectors, copies included; component_id is the smallest vec_id that links
     reach, and kept marks it. Vectors that are null, zero, of another length
     than most, or hold a null or non-finite component link with nothing; nor
@@ -274,15 +303,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97)
     sample = unit_vectors(distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"])
     centres = fit_centres(sample, max(1, min(count // 500, len(sample) // 8)))
 
-    audited = distinct.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(500).select("vec_id", "embedding", "copies").toPandas()
-    close = distinct.mapInArrow(_count_close(unit_vectors(audited["embedding"]), least), "query bigint, links bigint")
-    close = close.groupBy("query").agg(F.sum("links").alias("links")).toPandas().set_index("query")["links"]
-    expected = close.sort_index().to_numpy() - audited["copies"].to_numpy()
+    expected = audited_links(distinct, count, least)
     clusters = min(3, len(centres))
     while True:
         links = _links(distinct, centres, least, clusters)
-        found = links.where(F.col("a").isin(audited["vec_id"].tolist())).groupBy("a").agg(F.sum("links")).toPandas().set_index("a")
-        if clusters == len(centres) or found.sum().sum() >= recall * expected.sum():
+        found = links.where(F.col("a").isin(expected.index.tolist())).groupBy("a").agg(F.sum("links").alias("links")).toPandas().set_index("a")["links"]
+        if clusters == len(centres) or mean_recall(expected, found) >= recall:
             break
         clusters = min(2 * clusters, len(centres))
 

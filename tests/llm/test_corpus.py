@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from playlens.llm import vector_graph
 from playlens.llm.byte_pairs import encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
@@ -108,6 +109,31 @@ def test_near_vectors_are_those_of_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k for k in (900, 901, 902, 903, 904))
 
 
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    random_ = np.random.default_rng(5)
+    group = random_.normal(size=32) + 0.01 * random_.normal(size=(400, 32))
+    base = random_.normal(size=(2000, 32))
+    found = np.concatenate([group, base, base[:100] + 0.01 * random_.normal(size=(100, 32))])
+    whole = vector_graph._links
+
+    def losing_pairs(distinct, centres, least, clusters):
+        links = whole(distinct, centres, least, clusters)
+        return links if clusters == len(centres) else links.where("a < 400")
+
+    monkeypatch.setattr(vector_graph, "_links", losing_pairs)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(found)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(rows).collect()}
+    assert all(got[k] == 1 for k in (*range(400, 500), *range(2400, 2500))) and got[0] == 399
+
+
+def test_the_audit_goes_on_until_it_has_vectors_with_links(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32))
+    vectors[-4:] = vectors[:4] * 1.001
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, copies bigint")
+    found = vector_graph.audited_links(rows, 3000, 0.95)
+    assert found.to_dict() == {k: 1 for k in (0, 1, 2, 3, 2996, 2997, 2998, 2999)}
+
+
 def test_rates_bring_domains_nearer_without_dropping_any(spark, docs, none):
     german = [(k, "der hund und die katze " * 5, "de") for k in range(20)]
     english = [(20 + k, "the dog and the cat " * 5, "en") for k in range(80)]
