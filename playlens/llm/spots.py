@@ -9,6 +9,7 @@ similarity.
 from __future__ import annotations
 
 import base64
+import math
 import string
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.llm.runs import whole_runs
+from playlens.llm.shingle_join import _cells
 from playlens.llm.shingles import word_hashes
 from playlens.operators.ordered import quantile_buckets
 
@@ -27,6 +30,8 @@ ANCHORS = (
     "das dem den der die ein ist mit und von zu "
     "con del el las los por se una y"
 )
+#: Fingerprints of one block: a signature that more of them share is dealt into several cells.
+CELL_SETS = 256
 _PUNCTUATION = string.punctuation.encode()
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -62,6 +67,11 @@ def fingerprint_text(signatures: np.ndarray) -> str:
     return base64.b64encode(signatures.tobytes()).decode()
 
 
+def fingerprint_signatures(text: str) -> np.ndarray:
+    """What fingerprint_text() was given."""
+    return np.frombuffer(base64.b64decode(text), "<u4")
+
+
 def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     """The Jaccard similarity of two fingerprints, or 0 where it is below ``least``.
 
@@ -136,3 +146,70 @@ def spot_fingerprints(docs: DataFrame, anchors: str = ANCHORS, chain: int = 2) -
 
 
 COMPARED = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [fingerprint_signatures(x) for x in batch.column("fingerprint").to_pylist()]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        rows = np.repeat(batch.column("set").to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate([np.array([], "<u4"), *sets]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["set", "size", "signature"])
+
+
+def _alike(least: float):
+    """The pairs of each cell that are alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "cell", 2 * CELL_SETS):
+            cell, side, home, doc = (table.column(c).to_numpy() for c in ("cell", "side", "home", "doc_id"))
+            sets = [fingerprint_signatures(x) for x in table.column("fingerprint").to_pylist()]
+            cuts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
+            left, right, found = [], [], []
+            for k, end in zip(np.arange(len(cell)), np.repeat(cuts[1:], np.diff(cuts)), strict=True):
+                rest = slice(k + 1, end)
+                # Sides differ, or a block meets itself (side 0); two guests of a band meet in their own.
+                meets = ((side[rest] != side[k]) | (side[rest] == 0)) & ((home[rest] | home[k]) == 1) & (doc[rest] != doc[k])
+                for other in np.flatnonzero(meets) + k + 1:
+                    if like := likeness(sets[k], sets[other], least):
+                        left.append(min(doc[k], doc[other]))
+                        right.append(max(doc[k], doc[other]))
+                        found.append(like)
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64()), pa.array(found, pa.float64())], ["a", "b", "likeness"])
+
+    return run
+
+
+def near_fingerprints(fingerprints: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs (a, b, likeness) of documents whose fingerprints are alike by ``least`` or more; a < b.
+
+    fingerprints has doc_id and fingerprint, as spot_fingerprints() returns
+    them. Of documents with equal fingerprints, the one with the smallest doc_id
+    stands for them in other pairs, and each of the others is paired with it.
+    Rows with the same doc_id count as one document; nulls are ignored.
+
+    Fingerprints meet where they share one of their rarest signatures, and only
+    within bands of size: a band's own sets meet each other and those of the band below.
+    """
+    if not 0 < least <= 1:
+        raise ValueError(f"least must be above 0 and at most 1, not {least}")
+    rows = fingerprints.where("doc_id is not null and fingerprint is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "fingerprint")
+    sets = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).withColumn("set", F.monotonically_increasing_id()).checkpoint()
+
+    every = sets.select("set", "fingerprint").mapInArrow(_signatures, "set bigint, size bigint, signature bigint")
+    seen = every.groupBy("signature").agg(F.count("*").alias("seen"))
+    ranked = every.join(seen, "signature").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("seen", "signature"))).alias("ranked"))
+    # Alike sets share this part of their size at least, so they share one of the signatures before it.
+    shared = F.ceil(F.col("size") * least - 1e-9)
+    rarest = F.slice("ranked", F.lit(1), (F.col("size") - shared + 1).cast("int"))
+    # A little wider than the ratio of alike sets' sizes, so that rounding can't put two bands between them.
+    band = F.floor(F.log("size") / (1e-9 - math.log(least)))
+    first = ranked.select("set", band.alias("band"), F.explode(rarest).alias("x")).where("x.seen > 1")
+    dealt = first.select("set", F.col("x.signature").alias("signature"), F.explode(F.array(F.struct("band", F.lit(1).alias("home")), F.struct((F.col("band") + 1).alias("band"), F.lit(0).alias("home")))).alias("x"))
+    dealt = dealt.select("set", "signature", "x.band", "x.home")
+    groups = dealt.groupBy("signature", "band").agg(F.count("*").alias("n"), F.sum("home").alias("homes")).where("n > 1 and homes > 0")
+    met = dealt.join(groups.select("signature", "band", F.ceil(F.col("n") / CELL_SETS).alias("blocks")), ["signature", "band"]).join(sets, "set")
+    pairs = _cells(met, ["signature", "band"], "blocks").mapInArrow(_alike(least), "a bigint, b bigint, likeness double")
+
+    equal = rows.join(sets.select("fingerprint", F.col("doc_id").alias("a")), "fingerprint").where("doc_id <> a")
+    pairs = pairs.union(equal.select("a", F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness")))
+    return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))

@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from playlens.llm import vector_graph
+from playlens.llm import spots, vector_graph
 from playlens.llm.byte_pairs import encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
 from playlens.llm.mixing import mixed_documents, mixing_rates
 from playlens.llm.sharding import shard_documents
 from playlens.llm.shingle_join import one_of_each, shingle_components
-from playlens.llm.spots import SpotSignatures, likeness, spot_fingerprints, spliced
+from playlens.llm.spots import SpotSignatures, fingerprint_text, likeness, near_fingerprints, spot_fingerprints, spliced
 from playlens.llm.token_counts import token_counts
 from playlens.llm.token_files import token_index, write_tokens
 from playlens.llm.vector_graph import near_vectors
@@ -175,6 +175,26 @@ def test_fingerprints_compare_with_the_next_document(docs, none):
     assert {r.doc_id: r.n_chars for r in rows if r.doc_id is not None} == {i: len(t or "") for i, t in texts() if i is not None}
 
 
+@pytest.mark.parametrize("cell_sets", [3, 256])
+def test_near_fingerprints_are_those_of_all_pairs(spark, monkeypatch, cell_sets):
+    monkeypatch.setattr(spots, "CELL_SETS", cell_sets)
+    marks = {i: SpotSignatures().of(t or "") for i, t in texts() if i is not None}
+    # Sets made up for this test: nested ones of many sizes, of which the smallest are in many others.
+    marks |= {1000 + k: np.arange(1, 5 + k, dtype="<u4") for k in range(40)}
+    first: dict[str, int] = {}
+    want = {}
+    for i in sorted(marks):
+        stands = first.setdefault(fingerprint_text(marks[i]), i)
+        if stands != i:
+            want[stands, i] = 1.0
+    for a in first.values():
+        want |= {(a, b): like for b in first.values() if a < b and (like := likeness(marks[a], marks[b], 0.6))}
+    rows = [(i, fingerprint_text(m)) for i, m in marks.items()] + [(None, "AAAA"), (5000, None)]
+    found = near_fingerprints(spark.createDataFrame(rows, "doc_id bigint, fingerprint string"), 0.6).collect()
+    assert {(r.a, r.b): r.likeness for r in found} == want and len(found) == len(want)
+    assert any(b - a > 1 for a, b in want if b < 1000)
+
+
 def test_one_more_shard_takes_rows_only_into_itself(docs, none):
     rows = shard_documents(docs, 4).collect()
     assert len(rows) == docs.count() and shard_documents(none).collect() == []
