@@ -93,11 +93,12 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
     return rows
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3, weights: dict[str, float] | None = None) -> DataFrame:
     """One row (doc_id, tokens, posteriors, rate) for each document.
 
     labelled has doc_id and domain. Domain shares are flattened: a target is the
-    domain's own share to the power 1 - evenness. Rates are scaled until the
+    domain's own share to the power 1 - evenness. With weights, which has a positive
+    number for every labelled domain, domains get tokens in proportion to those instead. Rates are scaled until the
     lowest is 1, so rarer domains are repeated and nothing is thinned out. posteriors maps domains to probabilities. An empty or null
     text has no tokens and gets even posteriors; rows with the same doc_id are
     rated each by their text. Without labelled rows, every rate is 1.
@@ -107,9 +108,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3) ->
         count = F.size(F.filter(words_of(), lambda w: w != ""))
         none = F.create_map().cast("map<string,double>")
         return docs.select("doc_id", F.coalesce(F.when(F.col("text").isNotNull(), count), F.lit(0)).cast("bigint").alias("tokens"), none.alias("posteriors"), F.lit(1.0).alias("rate"))
+    if weights is not None and (set(weights) != set(domains) or not all(0 < w < math.inf for w in weights.values())):
+        raise ValueError(f"weights must give each of {domains} a positive number")
     rows = domain_posteriors(docs, domains, words.checkpoint()).checkpoint()
     have = [x or 0.0 for x in rows.agg(*(F.sum(F.col("p")[i] * F.col("tokens")) for i in range(len(domains)))).first()]
-    shape = [h ** (1 - evenness) if h else 0.0 for h in have]
+    wanted = [weights[d] for d in domains] if weights else [h ** (1 - evenness) for h in have]
+    shape = [w if h else 0.0 for w, h in zip(wanted, have, strict=True)]
     scale = max((h / s for h, s in zip(have, shape, strict=True) if s), default=0.0)
     rated = fit_rates(rows, [scale * s for s in shape])
     lowest = rated.agg(F.min("rate")).first()[0] or 1.0

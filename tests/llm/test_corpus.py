@@ -142,6 +142,11 @@ def test_rates_bring_domains_nearer_without_dropping_any(spark, docs, none):
     rate = {r.doc_id: r.rate for r in rated.collect()}
     assert rate[50] == pytest.approx(1, abs=0.01) and rate[3] == pytest.approx(2, abs=0.1)
     assert mixed_documents(rows, rated).where("doc_id < 20").count() >= 35
+    weighted = mixing_rates(rows, rows.select("doc_id", "domain"), weights={"de": 3, "en": 1}).collect()
+    tokens = {d: sum(r.tokens * r.rate * r.posteriors[d] for r in weighted) for d in ("de", "en")}
+    assert tokens["de"] / tokens["en"] == pytest.approx(3, rel=0.02) and min(r.rate for r in weighted) == pytest.approx(1)
+    with pytest.raises(ValueError):
+        mixing_rates(rows, rows.select("doc_id", "domain"), weights={"de": 1})
     labelled = docs.selectExpr("doc_id", "lang as domain")
     assert mixing_rates(docs, labelled).count() == docs.count()
     assert mixing_rates(none, labelled).collect() == [] and mixing_rates(docs, none.selectExpr("doc_id", "lang as domain")).where("rate = 1").count() == docs.count()
