@@ -174,6 +174,16 @@ def _encoded(tokenizer: str):
     return run
 
 
+def _decoded(tokenizer: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
+        for batch in slices(batches):
+            found = [None if ids is None else encoder.decode(np.array(ids, "<u4").tobytes()) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text"])
+
+    return run
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -188,6 +198,15 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return _texts(docs).mapInArrow(_encoded(tokenizer), "doc_id bigint, ids array<int>")
 
 
+def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, text) for each row (doc_id, ids), as encode_texts() returns them.
+
+    Null ids give a null text. Other columns are ignored.
+    """
+    known = rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids"))
+    return known.mapInArrow(_decoded(tokenizer), "doc_id bigint, text string")
+
+
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encodes and decodes each document: doc_id, n_tokens, ids_sha256, decoded_sha256.
 

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from playlens.llm import spots, vector_graph
-from playlens.llm.byte_pairs import encode_texts, round_trip
+from playlens.llm.byte_pairs import decode_ids, encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
 from playlens.llm.mixing import mixed_documents, mixing_rates
@@ -224,6 +224,13 @@ def test_tokens_are_the_librarys(spark, docs, none, scratch):
     assert token_index(spark, f"{scratch}/none").collect() == [] and token_counts(none, file).collect() == []
 
 
+@needs_tokenizers
+def test_stored_ids_give_back_their_texts(docs):
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    found = decode_ids(encode_texts(docs, file), file).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in found) == sorted((i or -1, t or "") for i, t in texts())
+
+
 @needs_tokenizers
 def test_byte_pairs_are_the_librarys(docs, none):
     file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
