@@ -15,6 +15,7 @@ from playlens.llm.shingle_join import shingle_components
 from playlens.llm.spots import spot_fingerprints
 from playlens.llm.token_counts import token_counts
 from playlens.llm.token_files import token_index, write_tokens
+from playlens.llm.url_rules import judged_urls
 from playlens.llm.vector_graph import near_vectors
 from playlens.llm.warc import archive_index, write_archives
 from playlens.tables import read_table
@@ -92,3 +93,16 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+#: Sites whose pages are kept or left out; the longest rule that fits a url decides.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+#: Names that hosts of advertising, gambling and junk pages carry.
+JUNK_HOSTS = {f"*{name}*/**": "block" for name in ("ads-", "adult-", "-bets", "casino-", "-pills", "spam-")}
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by the rules for its site and by the name of its host."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judged_urls(pages, SITE_RULES, JUNK_HOSTS).select("page_id", "host", "path", "rule", "verdict", "glob")
