@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlens.llm.byte_pairs import round_trip
 from playlens.llm.line_quality import learn_quality, quality_score
 from playlens.llm.mixing import mixing_rates
+from playlens.llm.ranked_search import ranked_documents
 from playlens.llm.sharding import shard_documents
 from playlens.llm.shingle_join import shingle_components
 from playlens.llm.spots import spot_fingerprints
@@ -106,3 +107,8 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, by the rules for its site and by the name of its host."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return judged_urls(pages, SITE_RULES, JUNK_HOSTS).select("page_id", "host", "path", "rule", "verdict", "glob")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents nearest to each benchmark item by its terms, to see what a corpus holds of a benchmark."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 50)
