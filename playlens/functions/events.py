@@ -57,10 +57,24 @@ def time_to_millis(ts: str | Column) -> Column:
     return F.unix_millis(col(ts))
 
 
+#: The last millisecond that has a four-digit year.
+LAST_MS = 253_402_300_799_999
+
+
+def is_possible_time(timestamp_ms: str | Column = "timestamp_ms") -> Column:
+    """Whether epoch milliseconds lie in the years 1970 to 9999; others are errors of the sender."""
+    return col(timestamp_ms).between(0, LAST_MS)
+
+
 def event_time(timestamp_ms: str | Column = "timestamp_ms") -> Column:
     return millis_to_time(timestamp_ms)
 
 
+def utc_day(ms: str | Column) -> Column:
+    """The UTC date of epoch milliseconds; null beyond what a DATE can hold."""
+    return F.date_from_unix_date(F.floor(col(ms) / F.lit(86_400_000.0)).try_cast("int"))
+
+
 def utc_text(ts: str | Column) -> Column:
     """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session time zone.
 

@@ -8,10 +8,13 @@ to the five windows, so the fan-out works on reduced data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.events import millis_to_time
+from playlens.functions.events import is_counted_play, millis_to_time, utc_day
 
 MINUTE_MS = 60_000
 
@@ -82,3 +85,37 @@ def active_users(events: DataFrame, window_minutes: int = 5, exact: bool = False
     if exact:
         return active_users_exact(events, window_minutes)
     return active_users_sketch(events, window_minutes, lg_k)
+
+
+REPORT_KEYS = ("day", "all_regions", "all_devices", "region", "device_type")
+
+
+def _report_levels(rows: DataFrame, *more: str):
+    """Groups rows by day and every combination of region and device, the totals over either and both included."""
+    sides = [["region", "device_type"], ["region"], ["device_type"], []]
+    return rows.groupingSets([["day", *side, *more] for side in sides], "day", "region", "device_type", *more)
+
+
+def _covers() -> list:
+    return [(F.grouping(c) == 1).alias(name) for c, name in (("region", "all_regions"), ("device_type", "all_devices"))]
+
+
+def audience_report(events: DataFrame) -> DataFrame:
+    """Plays, distinct viewers and the leading title of each day, by region and device and in total.
+
+    ``all_regions`` and ``all_devices`` mark totals, whose region or device is
+    null; a null region or device of the events is a group of its own. Events
+    are first counted by title and reduced to distinct viewers, so that the four
+    levels are built from these and not from the events.
+    """
+    plays = events.where(is_counted_play()).select(utc_day("timestamp_ms").alias("day"), "region", "device_type", "content_id", "user_id_token")
+    titles = plays.groupBy("day", "region", "device_type", "content_id").agg(F.count("*").alias("plays"))
+    counted = _report_levels(titles, "content_id").agg(*_covers(), F.sum("plays").alias("plays"))
+    leaders = counted.groupBy(*REPORT_KEYS).agg(F.sum("plays").alias("plays"), F.max(F.struct("plays", "content_id")).alias("top"))
+    seen = plays.where("user_id_token is not null").select("day", "region", "device_type", "user_id_token").distinct()
+    viewers = _report_levels(seen).agg(*_covers(), F.count_distinct("user_id_token").alias("viewers"))
+    same = [leaders[c].eqNullSafe(viewers[c]) for c in REPORT_KEYS]
+    return leaders.join(viewers, reduce(and_, same), "left").select(
+        *[leaders[c] for c in REPORT_KEYS], "plays", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+        F.col("top.content_id").alias("top_content"), F.col("top.plays").alias("top_plays"),
+    )

@@ -6,12 +6,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.functions.events import LAST_MS, is_possible_time
 from playlens.operators import anomalies as A
 from playlens.operators import trending as T
-from playlens.plans.sqlparts import HOUR_MS, MINUTE_MS, play_windows_cte
+from playlens.operators.breakdown import drop_breakdown
+from playlens.plans.sqlparts import HOUR_MS, MINUTE_MS, play_windows_cte, utc_ms
+from playlens.plans.topic import DECODE_EVENT_MESSAGES_SQL
+from playlens.sources.decode import decode_events
 from playlens.sources.sinks import read_table_latest, write_table
 from playlens.sources.topic import landed_topic
-from playlens.tables import ALERT_MESSAGES, PLAYBACK_EVENTS, read_table
+from playlens.tables import ALERT_MESSAGES, BUSY_MESSAGES, PLAYBACK_EVENTS, read_table
 from playlens.workspace import run_dir
 
 RECENT_AS_OF = datetime(2026, 3, 3, 18, 0, 0, tzinfo=timezone.utc)
@@ -147,3 +151,38 @@ SELECT anomaly_id, content_id,
                  ELSE '.' || lpad(CAST(microsecond(detected_at) % 1000000 AS VARCHAR), 6, '0') END AS detected_at,
        drop_percent, resolved
 FROM log ORDER BY log.detected_at DESC, anomaly_id LIMIT 20"""
+
+
+# DuckDB: the events of the busy evening whose times are possible, and the drops among their minute counts.
+_BUSY = f"""events AS (SELECT * FROM ({DECODE_EVENT_MESSAGES_SQL.replace("event_messages", "busy_messages")}) WHERE timestamp_ms BETWEEN 0 AND {LAST_MS})"""
+_BUSY_DROPS = f"""{_BUSY},
+plays AS (SELECT *, timestamp_ms // 60000 * 60000 + 60000 AS we FROM events WHERE event_type = 'play'),
+minutes AS (SELECT content_id, we, count(*) AS c FROM plays GROUP BY ALL)"""
+_SPAN = "PARTITION BY content_id ORDER BY we ROWS BETWEEN 4 PRECEDING AND CURRENT ROW"
+
+ALERT_LIFECYCLE_SQL = f"""WITH {_BUSY_DROPS},
+closed AS (SELECT * FROM minutes WHERE we <= (SELECT max(timestamp_ms) - 5000 FROM events)),
+spans AS (SELECT *, count(*) OVER w AS n, CAST(sum(c) OVER w AS DOUBLE) / 5 AS base FROM closed WINDOW w AS ({_SPAN})),
+alerts AS (SELECT * FROM spans WHERE n = 5 AND c < base * 0.4),
+ends AS (SELECT a.content_id, a.we, min(b.we) AS resolved FROM alerts a JOIN closed b ON b.content_id = a.content_id AND b.we > a.we AND b.c >= a.base * 0.4 GROUP BY ALL)
+SELECT {_uuid_of_hash("sha256(a.content_id || chr(31) || CAST(a.we AS VARCHAR))")} AS anomaly_id, a.content_id, {utc_ms("a.we")} AS window_end,
+       round((1 - c / base) * 100, 1) AS drop_percent, resolved IS NOT NULL AS resolved, {utc_ms("resolved")} AS resolved_at
+FROM alerts a LEFT JOIN ends e ON e.content_id = a.content_id AND e.we = a.we"""
+
+
+def drop_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plays of each drop on the busy evening by region and by device."""
+    return drop_breakdown(decode_events(landed_topic(spark, base_dir, BUSY_MESSAGES)).where(is_possible_time()))
+
+
+DROP_BREAKDOWN_SQL = f"""WITH {_BUSY_DROPS},
+spans AS (SELECT *, count(*) OVER w AS n, sum(c) OVER w AS s, min(we) OVER w AS first FROM minutes WINDOW w AS ({_SPAN})),
+alerts AS (SELECT * FROM spans WHERE n = 5 AND c < CAST(s AS DOUBLE) / 5 * 0.4),
+lost AS (
+  SELECT a.content_id, a.we, s, c, dimension, CASE dimension WHEN 'region' THEN region ELSE device_type END AS value,
+         count(*) AS usual, count(*) FILTER (p.we = a.we) AS plays
+  FROM alerts a JOIN plays p ON p.content_id = a.content_id AND p.we BETWEEN a.first AND a.we
+  CROSS JOIN (VALUES ('region'), ('device_type')) d(dimension) GROUP BY ALL)
+SELECT content_id, {utc_ms("we")} AS window_end, dimension, value, plays, usual / 5 AS usual_plays,
+       (usual / 5 - plays) / (CAST(s AS DOUBLE) / 5 - c) AS lost_share
+FROM lost"""

@@ -70,3 +70,29 @@ LATE_PLAYS_SQL = """WITH seen AS (
 SELECT event_id, content_id, timestamp_ms, arrival_ms, watermark_ms FROM seen
 WHERE event_type = 'play' AND content_id IS NOT NULL AND timestamp_ms IS NOT NULL
   AND timestamp_ms - (((timestamp_ms % 60000) + 60000) % 60000) + 60000 <= watermark_ms"""
+
+
+def audience_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays, viewers and the leading title of each day, by region and device and in total."""
+    return U.audience_report(events(spark, base_dir))
+
+
+AUDIENCE_REPORT_SQL = """WITH plays AS (
+  SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS day, region, device_type, content_id, user_id_token
+  FROM playback_events WHERE event_type = 'play' AND content_id IS NOT NULL AND timestamp_ms IS NOT NULL),
+titles AS (
+  SELECT day, grouping(region) = 1 AS all_regions, grouping(device_type) = 1 AS all_devices, region, device_type, content_id,
+         count(*) AS plays
+  FROM plays GROUP BY GROUPING SETS ((day, region, device_type, content_id), (day, region, content_id),
+                                     (day, device_type, content_id), (day, content_id))),
+leaders AS (
+  SELECT day, all_regions, all_devices, region, device_type, arg_max(content_id, (plays, content_id)) AS top_content,
+         max(plays) AS top_plays
+  FROM titles GROUP BY ALL),
+levels AS (
+  SELECT day, grouping(region) = 1 AS all_regions, grouping(device_type) = 1 AS all_devices, region, device_type,
+         count(*) AS plays, count(DISTINCT user_id_token) AS viewers
+  FROM plays GROUP BY GROUPING SETS ((day, region, device_type), (day, region), (day, device_type), (day)))
+SELECT l.day, l.all_regions, l.all_devices, l.region, l.device_type, l.plays, l.viewers, t.top_content, t.top_plays
+FROM levels l JOIN leaders t ON (l.day, l.all_regions, l.all_devices) = (t.day, t.all_regions, t.all_devices)
+  AND l.region IS NOT DISTINCT FROM t.region AND l.device_type IS NOT DISTINCT FROM t.device_type"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import privacy as P
-from playlens.tables import BUDGET_REQUESTS, read_table
+from playlens.operators.viewing import serve_histories
+from playlens.plans.sqlparts import MINUTE_MS, play_windows_cte
+from playlens.tables import BUDGET_REQUESTS, HISTORY_REQUESTS, PLAYBACK_EVENTS, read_table
 from playlens.workspace import run_dir
 
 STATUS_AS_OF = datetime(2026, 3, 3, 0, 0, 0, tzinfo=timezone.utc)
@@ -80,3 +82,31 @@ bal AS (
 SELECT user_token, remaining_budget, CAST(0.1 AS DOUBLE) AS per_query_cost, CAST(1.0 AS DOUBLE) AS daily_budget,
        remaining_budget < 0.2 AS low, remaining_budget < 0.1 AS exhausted
 FROM bal"""
+
+
+def user_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's own history while budget remains, and the trending board once it is spent."""
+    return serve_histories(read_table(spark, base_dir, HISTORY_REQUESTS), read_table(spark, base_dir, PLAYBACK_EVENTS))
+
+
+_HISTORY_LEDGER = BUDGET_LEDGER_SQL.replace("FROM budget_requests", "FROM (SELECT *, '' AS endpoint FROM history_requests)")
+
+USER_HISTORY_SQL = f"""WITH ledger AS ({_HISTORY_LEDGER}),
+{play_windows_cte(MINUTE_MS)},
+seen AS (
+  SELECT request_id, content_id, count(*) AS plays, max(timestamp_ms) AS last_played_ms
+  FROM ledger l JOIN playback_events e ON e.user_id_token = l.user_token AND e.timestamp_ms * 1000 < epoch_us(l.query_time)
+  WHERE granted AND event_type = 'play' AND content_id IS NOT NULL GROUP BY ALL),
+histories AS (
+  SELECT request_id, list({{'content_id': content_id, 'plays': plays, 'last_played_ms': last_played_ms}}
+                          ORDER BY last_played_ms DESC, content_id DESC) AS history
+  FROM seen GROUP BY request_id),
+latest AS (
+  SELECT request_id, content_id, arg_max(play_count, we) AS play_count
+  FROM ledger JOIN counts ON counts.window_end <= query_time WHERE NOT granted GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY play_count DESC, content_id DESC) AS rank FROM latest),
+boards AS (SELECT request_id, list({{'content_id': content_id, 'count': play_count}} ORDER BY rank) AS trending
+           FROM ranked WHERE rank <= 10 GROUP BY request_id)
+SELECT l.request_id, user_token, query_time, granted,
+       CASE WHEN granted THEN coalesce(history, []) END AS history, CASE WHEN NOT granted THEN coalesce(trending, []) END AS trending
+FROM ledger l LEFT JOIN histories h ON h.request_id = l.request_id LEFT JOIN boards b ON b.request_id = l.request_id"""

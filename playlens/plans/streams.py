@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.sources.topic import landed_topic
+from playlens.streaming import alerts as SR
 from playlens.streaming import anomalies as SA
 from playlens.streaming import budget as SB
 from playlens.streaming import counts as SC
@@ -18,7 +19,7 @@ from playlens.streaming import interval_board as SI
 from playlens.streaming import landing as SL
 from playlens.streaming import trending as ST
 from playlens.streaming.runner import AVAILABLE_NOW, run_to_end, start_file_sink
-from playlens.tables import ALERT_MESSAGES, BUDGET_REQUESTS, EVENT_MESSAGES, PLAYBACK_EVENTS, stream_table
+from playlens.tables import ALERT_MESSAGES, BUDGET_REQUESTS, BUSY_MESSAGES, EVENT_MESSAGES, PLAYBACK_EVENTS, stream_table
 from playlens.workspace import run_dir
 
 
@@ -56,6 +57,16 @@ def anomaly_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def alert_lifecycle_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drops published to the alert topic and logged from there, each resolved once its title recovers."""
+    root = run_dir(spark, "alert_lifecycle")
+    topic = landed_topic(spark, base_dir, BUSY_MESSAGES, streaming=True)
+    run_to_end(SR.publish_alerts(topic, f"{root}/topic", f"{root}/publisher", AVAILABLE_NOW))
+    run_to_end(SR.log_alerts(spark, f"{root}/topic", f"{root}/log", f"{root}/logger", AVAILABLE_NOW))
+    log = SR.read_alert_log(spark, f"{root}/log")
+    return log.select("anomaly_id", "content_id", "window_end", "drop_percent", "resolved", "resolved_at")
+
+
 def anomaly_log_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert topic consumed from the earliest offset into the anomaly log."""
     root = run_dir(spark, "anomaly_log")

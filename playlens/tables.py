@@ -15,8 +15,15 @@ ALERT_MESSAGES = "alert_messages"
 BUDGET_REQUESTS = "budget_requests"
 REQUEST_LOG = "request_log"
 QUESTIONS = "questions"
-
-TABLES = (PLAYBACK_EVENTS, EVENT_MESSAGES, ALERT_MESSAGES, BUDGET_REQUESTS, REQUEST_LOG, QUESTIONS)
+BUSY_MESSAGES = "busy_messages"
+HISTORY_REQUESTS = "history_requests"
+ARCHIVED_MESSAGES = "archived_messages"
+CLOSED_ACCOUNTS = "closed_accounts"
+
+TABLES = (
+    PLAYBACK_EVENTS, EVENT_MESSAGES, ALERT_MESSAGES, BUDGET_REQUESTS, REQUEST_LOG, QUESTIONS,
+    BUSY_MESSAGES, HISTORY_REQUESTS, ARCHIVED_MESSAGES, CLOSED_ACCOUNTS,
+)
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import numpy as np
@@ -45,6 +45,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return (v - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    if isinstance(v, date):
+        return (v - date(1970, 1, 1)) // timedelta(microseconds=1)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
