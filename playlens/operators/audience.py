@@ -119,3 +119,30 @@ def audience_report(events: DataFrame) -> DataFrame:
         *[leaders[c] for c in REPORT_KEYS], "plays", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
         F.col("top.content_id").alias("top_content"), F.col("top.plays").alias("top_plays"),
     )
+
+
+#: Viewers that a summary holds exactly, as a power of two; the error for more is about 0.4 %.
+VIEWERS_KEPT = 16
+
+
+def hourly_viewers(events: DataFrame) -> DataFrame:
+    """(hour_start, viewers): one summary of each hour's distinct users, of any event type."""
+    seen = events.where("user_id_token is not null").select(F.date_trunc("hour", millis_to_time("timestamp_ms")).alias("hour_start"), sketch_input().alias("token"))
+    return seen.where("hour_start is not null").groupBy("hour_start").agg(F.theta_sketch_agg("token", VIEWERS_KEPT).alias("viewers"))
+
+
+def viewers_of_both(a: str, b: str):
+    """The estimated number of users in both of two summaries; 0 if one is null."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_intersection(a, b)), F.lit(0))
+
+
+def returning_viewers(hours: DataFrame) -> DataFrame:
+    """The estimated viewers of each hour, and how many of them were there an hour and a day before."""
+    def earlier(name: str, by: str) -> DataFrame:
+        return hours.select((F.col("hour_start") + F.expr(f"INTERVAL {by}")).alias("hour_start"), F.col("viewers").alias(name))
+
+    found = hours.join(earlier("hour_before", "1 HOUR"), "hour_start", "left").join(earlier("day_before", "24 HOURS"), "hour_start", "left")
+    return found.select(
+        "hour_start", F.theta_sketch_estimate("viewers").alias("viewers"),
+        viewers_of_both("viewers", "hour_before").alias("from_hour_before"), viewers_of_both("viewers", "day_before").alias("from_day_before"),
+    )

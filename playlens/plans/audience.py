@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import audience as U
 from playlens.operators import lateness
 from playlens.operators import trending as T
+from playlens.operators.favourites import publish_favourites
 from playlens.plans.sqlparts import MINUTE_MS, play_windows_cte, utc_ms
+from playlens.sources.lasting import replace_partitions
 from playlens.tables import PLAYBACK_EVENTS, read_table
+from playlens.workspace import place_of, run_dir
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,3 +100,21 @@ levels AS (
 SELECT l.day, l.all_regions, l.all_devices, l.region, l.device_type, l.plays, l.viewers, t.top_content, t.top_plays
 FROM levels l JOIN leaders t ON (l.day, l.all_regions, l.all_devices) = (t.day, t.all_regions, t.all_devices)
   AND l.region IS NOT DISTINCT FROM t.region AND l.device_type IS NOT DISTINCT FROM t.device_type"""
+
+
+def returning_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores a summary of each hour's viewers, and estimates from these how many had been there before."""
+    path = run_dir(spark, "hourly_viewers") + "/hours"
+    replace_partitions(U.hourly_viewers(events(spark, base_dir)).withColumn("day", F.to_date("hour_start")), path, "day")
+    return U.returning_viewers(spark.read.parquet(path))
+
+
+RETURNING_VIEWERS_SQL = """WITH seen AS (
+  SELECT DISTINCT timestamp_ms // 3600000 AS h, user_id_token AS u FROM playback_events WHERE timestamp_ms IS NOT NULL AND user_id_token IS NOT NULL)
+SELECT epoch_ms(a.h * 3600000) AT TIME ZONE 'UTC' AS hour_start, count(*) AS viewers, count(b.u) AS from_hour_before, count(d.u) AS from_day_before
+FROM seen a LEFT JOIN seen b ON b.u = a.u AND b.h = a.h - 1 LEFT JOIN seen d ON d.u = a.u AND d.h = a.h - 24 GROUP BY a.h"""
+
+
+def private_favourites_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes each day's favourite titles with noise; days that were published before keep their numbers."""
+    return publish_favourites(events(spark, base_dir), place_of(spark, "favourites", base_dir))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import latency as L
 from playlens.operators import questions as Q
 from playlens.operators import trending as T
 from playlens.plans.anomalies import ANOMALY_LOG_CTE, anomaly_log
 from playlens.plans.sqlparts import MINUTE_MS, play_windows_cte
+from playlens.sources.lasting import replace_partitions
 from playlens.tables import PLAYBACK_EVENTS, QUESTIONS, REQUEST_LOG, read_table
+from playlens.workspace import run_dir
 
 SALT = "test-salt"
 
@@ -32,6 +35,14 @@ def latency_p99_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.latency_p99_approx(read_table(spark, base_dir, REQUEST_LOG))
 
 
+def latency_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores a summary of each minute's latencies, and gates every trailing hour from these."""
+    path = run_dir(spark, "latency_summaries") + "/minutes"
+    summaries = L.latency_summaries(read_table(spark, base_dir, REQUEST_LOG))
+    replace_partitions(summaries.withColumn("day", F.to_date("minute")), path, "day")
+    return L.latency_history(spark.read.parquet(path).drop("day"))
+
+
 def questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, QUESTIONS)
 

@@ -7,6 +7,7 @@ session; nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,3 +35,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; each run gets its own."""
     return f"{shared_root(spark)}/playlens/{job}/{uuid.uuid4().hex}"
+
+
+def place_of(spark: SparkSession, job: str, folder: str) -> str:
+    """The lasting folder of ``job`` for the tables in ``folder``: every run finds the same."""
+    # Not the checkpoint folder of this session, which Spark names anew each time.
+    root = (spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)).rstrip("/")
+    return f"{root}/playlens-{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:32]}"

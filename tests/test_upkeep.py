@@ -1,7 +1,7 @@
 """Jobs that keep stored tables right, against DuckDB SQL and over interrupted and repeated runs."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -16,6 +16,9 @@ from tests.conftest import DATA_DIR, sf_dir
 CASES = [
     ("clean_events", upkeep.clean_events_job, upkeep.CLEAN_EVENTS_SQL),
     ("history_refresh", upkeep.history_refresh_job, upkeep.HISTORY_REFRESH_SQL),
+    ("archive_repair", upkeep.archive_repair_job, upkeep.ARCHIVE_REPAIR_SQL),
+    ("skipped_offsets", upkeep.skipped_topic_offsets, upkeep.SKIPPED_OFFSETS_SQL),
+    ("purge_accounts", upkeep.purge_accounts_job, upkeep.PURGE_ACCOUNTS_SQL),
     ("audience_report", audience.audience_report_job, audience.AUDIENCE_REPORT_SQL),
 ]
 
@@ -80,3 +83,29 @@ def test_only_hours_with_arrivals_are_rewritten(spark, scratch):
     after = files()
     assert sum(before.get(h) != after[h] for h in after) == 1
     assert [r.plays for r in store.report().orderBy("run_day").collect()][-1] == 1
+
+
+def test_a_repaired_archive_has_no_damage(spark, scratch):
+    topic = spark.createDataFrame([(0, 10 * k, None if k == 3 else f"m{k}", datetime(2026, 3, 2)) for k in range(12)], "partition int, offset bigint, value string, timestamp timestamp")
+    copies = [(0, 10 * k, f"m{k}") for k in (0, 1, 1, 4, 5, 5, 11)] + [(0, 30, None), (0, 20, "m2 "), (0, 20, "m"), (0, 5, "old"), (0, 5, "old"), (1, 0, "gone")]
+    archive = spark.createDataFrame([(*c, datetime(2026, 3, 3)) for c in copies], "partition int, offset bigint, value string, archived_at timestamp")
+    found = upkeep.repair_archive(topic, archive, f"{scratch}/archive")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, "altered", 20, 20, 1, 2), (0, "missing", 60, 100, 5, 0), (0, "repeated", 10, 10, 1, 2), (0, "repeated", 50, 50, 1, 2)
+    ]
+    repaired = spark.read.parquet(f"{scratch}/archive")
+    assert repaired.count() == 12 + 3
+    assert upkeep.repair_archive(topic, repaired, f"{scratch}/again").collect() == []
+    assert sorted(spark_rows(spark.read.parquet(f"{scratch}/again")), key=repr) == sorted(spark_rows(repaired), key=repr)
+
+
+def test_a_purge_leaves_all_other_rows(spark, scratch):
+    folder = os.path.join(DATA_DIR, "odd")
+    tables = ["closed_accounts", "playback_events", "budget_requests", "history_requests"]
+    rows = {name: read_table(spark, folder, name) for name in tables}
+    removed = upkeep.purge_accounts(*rows.values(), f"{scratch}/purged").toPandas().sum(numeric_only=True)
+    left = {name: read_table(spark, f"{scratch}/purged", name).drop("day") for name in tables[1:]}
+    for name, gone in zip(tables[1:], removed, strict=True):
+        assert gone and left[name].count() + gone == rows[name].count() and left[name].exceptAll(rows[name]).isEmpty()
+    again = upkeep.purge_accounts(rows["closed_accounts"], *left.values(), f"{scratch}/again").toPandas().sum(numeric_only=True)
+    assert list(again) == [0, 0, 0]
