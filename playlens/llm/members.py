@@ -28,6 +28,13 @@ def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return _flagged(rows, ids).where("_listed").drop("_listed").join(ids, "doc_id")
 
 
+def with_found(rows: DataFrame, found: DataFrame, on: list[str]) -> DataFrame:
+    """The left join of rows and found on the given columns, doc_id among them. Only rows that found may name are shuffled."""
+    known, new = _flagged(rows, found), [f for f in found.schema if f.name not in on]
+    rest = known.where("not _listed").select(*rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
+    return rest.unionByName(known.where("_listed").drop("_listed").join(found, on, "left"))
+
+
 def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id isn't in ids; those without one stay."""
     known = _flagged(rows, ids)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.llm.members import with_found
 from playlens.llm.runs import whole_runs
 from playlens.llm.token_files import open_store
 
@@ -124,7 +125,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment_
     sums = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1("html").alias("sum")).where("page_id is not null").distinct()
     least = sums.groupBy("sum").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = sums.join(least, "sum").where("page_id <> refers_to")
-    known = rows.withColumn("sum", F.sha1("html")).join(revisits, ["page_id", "sum"], "left").drop("sum")
+    known = with_found(rows.withColumn("sum", F.sha1("html")).withColumnRenamed("page_id", "doc_id"), revisits.withColumnRenamed("page_id", "doc_id"), ["doc_id", "sum"])
+    known = known.withColumnRenamed("doc_id", "page_id")
     known.mapInArrow(_write(folder, segment_bytes), "name string").write.parquet(f"{folder}/archives")
 
 
