@@ -7,14 +7,15 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.runs import slices
-from playlens.llm.words import REMEMBERED
+from playlens.llm.runs import handing_back, slices
+from playlens.llm.words import REMEMBERED_BYTES
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: White space with the word after it. No token of a byte-level tokenizer reaches from a word into the white space that follows.
@@ -116,10 +117,12 @@ class TextEncoder:
     def __init__(self, path: str):
         self.pairs = BytePairs(path)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def learn(self, stretches: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
+        if self.size > REMEMBERED_BYTES // 2:
             self.known.clear()
+            self.size = 0
             self.pairs.beside.clear()
         pairs, parts = self.pairs, {}
         for stretch in stretches.difference(self.known):
@@ -136,6 +139,7 @@ class TextEncoder:
                 else:
                     whole.append(pairs.special[p])
             self.known[stretch] = np.array(whole, "<u4").tobytes()
+            self.size += len(stretch) + 4 * len(whole)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 500):
@@ -148,9 +152,15 @@ class TextEncoder:
         return b"".join(map(self.pairs.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """The worker's encoder, which keeps what it has learned from task to task."""
+    return TextEncoder(tokenizer)
+
+
 def _digests(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             sizes, coded, decoded = [], [], []
             for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
@@ -164,7 +174,7 @@ def _digests(tokenizer: str):
 
 def _encoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             ids = [np.frombuffer(x, "<i4") for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)])
@@ -176,7 +186,7 @@ def _encoded(tokenizer: str):
 
 def _decoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             found = [None if ids is None else encoder.decode(np.array(ids, "<u4").tobytes()) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text"])
@@ -195,7 +205,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     executor. A null text counts as empty; doc_ids are kept as they are. Other
     columns are ignored.
     """
-    return _texts(docs).mapInArrow(_encoded(tokenizer), "doc_id bigint, ids array<int>")
+    return _texts(docs).mapInArrow(handing_back(_encoded(tokenizer)), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -204,7 +214,7 @@ def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
     Null ids give a null text. Other columns are ignored.
     """
     known = rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids"))
-    return known.mapInArrow(_decoded(tokenizer), "doc_id bigint, text string")
+    return known.mapInArrow(handing_back(_decoded(tokenizer)), "doc_id bigint, text string")
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -213,4 +223,4 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     ids are hashed as 32-bit little-endian integers, the decoded text in UTF-8.
     Nulls are as in encode_texts().
     """
-    return _texts(docs).mapInArrow(_digests(tokenizer), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return _texts(docs).mapInArrow(handing_back(_digests(tokenizer)), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -62,12 +62,17 @@ def domain_posteriors(docs: DataFrame, domains: list[str], words: DataFrame) ->
     return scored.select("doc_id", "tokens", F.array(*(F.col(f"e{i}") / total for i in range(k))).alias("p"))
 
 
+#: Times that a document is taken at most.
+MOST_TIMES = 20.0
+
+
 def _stepped(rate: Column, step: list[float]) -> Column:
-    return F.greatest(F.lit(0.0), rate - sum((F.col("p")[i] * s for i, s in enumerate(step)), F.lit(0.0)))
+    moved = rate - sum((F.col("p")[i] * s for i, s in enumerate(step)), F.lit(0.0))
+    return F.least(F.greatest(F.lit(1.0), moved), F.lit(MOST_TIMES))
 
 
 def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e-3, most_steps: int = 200) -> DataFrame:
-    """Adds ``rate`` to (doc_id, tokens, p): projected gradient least squares from rates of 1.
+    """Adds ``rate``, from 1 to MOST_TIMES, to (doc_id, tokens, p): projected gradient least squares from rates of 1.
 
     targets are tokens for each domain. A step costs one aggregate of as many
     numbers as there are domains. It is scaled by the tokens that each domain
@@ -98,8 +103,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3, we
 
     labelled has doc_id and domain. Domain shares are flattened: a target is the
     domain's own share to the power 1 - evenness. With weights, which has a positive
-    number for every labelled domain, domains get tokens in proportion to those instead. Rates are scaled until the
-    lowest is 1, so rarer domains are repeated and nothing is thinned out. posteriors maps domains to probabilities. An empty or null
+    number for every labelled domain, domains get tokens in proportion to those instead. No document is dropped or
+    taken more than MOST_TIMES: rarer domains are repeated, and targets that this
+    doesn't allow are met as nearly as it does. posteriors maps domains to probabilities. An empty or null
     text has no tokens and gets even posteriors; rows with the same doc_id are
     rated each by their text. Without labelled rows, every rate is 1.
     """
@@ -116,8 +122,6 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.3, we
     shape = [w if h else 0.0 for w, h in zip(wanted, have, strict=True)]
     scale = max((h / s for h, s in zip(have, shape, strict=True) if s), default=0.0)
     rated = fit_rates(rows, [scale * s for s in shape])
-    lowest = rated.agg(F.min("rate")).first()[0] or 1.0
-    rated = rated.withColumn("rate", F.col("rate") / lowest)
     names = F.array(*(F.lit(d) for d in domains))
     return rated.select("doc_id", "tokens", F.map_from_arrays(names, "p").alias("posteriors"), "rate")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.graph import LINKS, connected_components, star_links
 from playlens.llm.members import among, without
-from playlens.llm.runs import slices, whole_runs
+from playlens.llm.runs import handing_back, slices, whole_runs
 from playlens.llm.shingles import shingle_set
 from playlens.workspace import run_dir
 
@@ -264,7 +264,7 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     known = texts.where("doc_id is not null")
 
     written = run_dir(spark, "shingle-join")
-    texts.mapInArrow(_profile(width), PROFILE).write.parquet(f"{written}/profile")
+    texts.mapInArrow(handing_back(_profile(width)), PROFILE).write.parquet(f"{written}/profile")
     profile = spark.read.schema(PROFILE).parquet(f"{written}/profile")
     counters = profile.where("counter is not null").groupBy("counter").agg(F.sum("seen").alias("seen")).toPandas()
     counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
@@ -275,7 +275,7 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
 
     first = f"{written}/first"
     ranks = spark.sparkContext.broadcast(level)
-    known.mapInArrow(_first_shingles(width, percent, ranks), FIRST).write.parquet(first)
+    known.mapInArrow(handing_back(_first_shingles(width, percent, ranks)), FIRST).write.parquet(first)
     first = spark.read.schema(FIRST).parquet(first)
     tiles = first.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     # Most chance meetings are of two documents, and most of those differ in size.
@@ -284,14 +284,14 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     tiles = tiles.groupBy("docs", "members", "least", "most").agg(F.min("shingle").alias("shingle"))
     tiles = first.join(tiles.select("shingle", F.ceil(F.col("docs") / CELL_DOCS).alias("blocks")), "shingle")
     sized = tiles.join(profile.select("doc_id", "bitmap"), "doc_id")
-    near = connected_components(_cells(sized, ["shingle"], "blocks").mapInArrow(_bounded_pairs(percent), LINKS))
+    near = connected_components(_cells(sized, ["shingle"], "blocks").mapInArrow(handing_back(_bounded_pairs(percent)), LINKS))
 
     sized = near.join(profile.select("doc_id", "n_shingles"), near.node == profile.doc_id).select("doc_id", "component", "n_shingles").distinct()
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("blocks"))
     clusters = sized.select("doc_id", "component").distinct().join(blocks, "component")
     clusters = clusters.select("doc_id", "component", "blocks").checkpoint()
-    sets = among(known, clusters).mapInArrow(_sets(width), "doc_id bigint, component bigint, blocks bigint, shingles binary")
-    links = _cells(sets, ["component"], "blocks").mapInArrow(_exact_links(percent), LINKS)
+    sets = among(known, clusters).mapInArrow(handing_back(_sets(width)), "doc_id bigint, component bigint, blocks bigint, shingles binary")
+    links = _cells(sets, ["component"], "blocks").mapInArrow(handing_back(_exact_links(percent)), LINKS)
 
     copies = profile.where("digest is not null and doc_id is not null")
     copies = copies.join(copies.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1"), "digest")

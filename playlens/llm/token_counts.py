@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.words import WordEncoder
+from playlens.llm.words import word_encoder
 
 
 def _count(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, len)
+        encoder = word_encoder(tokenizer, count=True)
         for batch in batches:
             sizes, tokens = [], []
             for text in batch.column("text"):
@@ -33,7 +33,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
 
     tokenizer is a file of the tokenizers library, at the same path on every
     executor, for a tokenizer that splits at white space and drops it. Pieces
-    are counted once for each distinct word of a task, multiplied by how often
+    are counted once for each distinct word that a worker meets, multiplied by how often
     each document has the word, and summed. A null text counts as empty; a
     null or repeated doc_id is kept as it is. Other columns are ignored.
     """

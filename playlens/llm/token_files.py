@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.words import WordEncoder
+from playlens.llm.words import word_encoder
 
 #: What ``.docs`` holds for a null doc_id.
 NO_ID = -(2**63)
@@ -37,8 +37,8 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
 def _write_part(folder: str, tokenizer: str, end_id: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
-        encoder = WordEncoder(tokenizer, lambda e: np.array(e.ids, kind).tobytes())
-        kind = np.dtype("<u2" if max(encoder.library.get_vocab_size(), (end_id or 0) + 1) <= 2**16 else "<u4")
+        encoder = word_encoder(tokenizer, end_id=end_id)
+        kind = encoder.kind
         end = b"" if end_id is None else np.array([end_id], kind).tobytes()
         name, part, offsets, docs = uuid.uuid4().hex, None, [0], []
         store.create_dir(path, recursive=True)

@@ -12,7 +12,7 @@ from playlens.llm import spots, vector_graph
 from playlens.llm.byte_pairs import decode_ids, encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
-from playlens.llm.mixing import mixed_documents, mixing_rates
+from playlens.llm.mixing import MOST_TIMES, mixed_documents, mixing_rates
 from playlens.llm.sharding import shard_documents
 from playlens.llm.shingle_join import one_of_each, shingle_components
 from playlens.llm.spots import SpotSignatures, fingerprint_text, likeness, near_fingerprints, spot_fingerprints, spliced
@@ -152,6 +152,13 @@ def test_rates_bring_domains_nearer_without_dropping_any(spark, docs, none):
     assert mixing_rates(none, labelled).collect() == [] and mixing_rates(docs, none.selectExpr("doc_id", "lang as domain")).where("rate = 1").count() == docs.count()
 
 
+def test_targets_out_of_reach_drop_no_document(spark):
+    both = [(k, "der hund und the dog and die katze " * 3, "de" if k % 2 else "en") for k in range(40)]
+    rows = spark.createDataFrame(both + [(50, "der hund und die katze", "de"), (51, "the dog and the cat", "en")], "doc_id bigint, text string, domain string")
+    rates = [r.rate for r in mixing_rates(rows, rows.select("doc_id", "domain"), weights={"de": 1, "en": 50}).collect()]
+    assert len(rates) == 42 and min(rates) >= 1 and max(rates) <= MOST_TIMES
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = [(1, "http://a/é b", "x" * 90_000), (2, None, "x" * 90_000), (3, "u\nv", None), (4, "u", ""), (5, "u", "é" * 20_000), (None, "u", "x" * 90_000)]
     write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/a", segment_bytes=10_000)
