@@ -7,7 +7,6 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.runs import handing_back, slices
-from playlens.llm.words import REMEMBERED_BYTES
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: White space with the word after it. No token of a byte-level tokenizer reaches from a word into the white space that follows.
 STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
+#: Bytes of text and ids that a task remembers before it starts afresh. Python needs some ten times as much for them.
+REMEMBERED_BYTES = 1 << 24
+
+
 class BytePairs:
     """The merges of a byte-level tokenizer file."""
 
@@ -120,7 +122,7 @@ class TextEncoder:
         self.size = 0
 
     def learn(self, stretches: set[str]) -> None:
-        if self.size > REMEMBERED_BYTES // 2:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
             self.size = 0
             self.pairs.beside.clear()
@@ -152,15 +154,9 @@ class TextEncoder:
         return b"".join(map(self.pairs.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> TextEncoder:
-    """The worker's encoder, which keeps what it has learned from task to task."""
-    return TextEncoder(tokenizer)
-
-
 def _digests(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for batch in slices(batches):
             sizes, coded, decoded = [], [], []
             for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
@@ -174,7 +170,7 @@ def _digests(tokenizer: str):
 
 def _encoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for batch in slices(batches):
             ids = [np.frombuffer(x, "<i4") for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)])
@@ -186,7 +182,7 @@ def _encoded(tokenizer: str):
 
 def _decoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for batch in slices(batches):
             found = [None if ids is None else encoder.decode(np.array(ids, "<u4").tobytes()) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text"])
