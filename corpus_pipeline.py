@@ -7,31 +7,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.llm.byte_pairs import encode_texts
-from playlens.llm.jobs import labelled_languages, scored_documents
+from playlens.llm.jobs import good_documents, labelled_languages
 from playlens.llm.mixing import mixed_documents, mixing_rates
+from playlens.llm.runs import small_batches
 from playlens.llm.shingle_join import one_of_each, shingle_components
 from playlens.tables import read_table
 from playlens.workspace import run_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the model of good and bad lines accepts."""
-    return scored_documents(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1").select(docs.columns)
+    """Documents that the model of good and bad lines accepts; null and empty texts are judged alike, repeated rows each."""
+    return good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
+    """One document of each group that shares at least 80 % of its five-word shingles; those without words or doc_id stay."""
     return one_of_each(docs, shingle_components(docs))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of rarer languages more than once."""
+    """Every document, those of rarer languages more than once; rows without a doc_id once."""
     return mixed_documents(docs, mixing_rates(docs, labelled_languages(docs, read_table(spark, sf_dir, "labels"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids): the token ids of each document."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """(doc_id, ids): the token ids of each document; a null or empty text has none, and repeated rows are encoded each."""
+    written = run_dir(spark, "encoded")
+    with small_batches(spark):
+        encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 1 << 22).write.parquet(written)
+    return spark.read.parquet(written)
 
 
 STAGES = [

@@ -116,13 +116,13 @@ class BytePairs:
 class TextEncoder:
     """Remembers the ids of every stretch of text, as 32-bit little-endian integers."""
 
-    def __init__(self, path: str):
-        self.pairs = BytePairs(path)
+    def __init__(self, path: str, remembered: int = REMEMBERED_BYTES):
+        self.pairs, self.remembered = BytePairs(path), remembered
         self.known: dict[str, bytes] = {}
         self.size = 0
 
     def learn(self, stretches: set[str]) -> None:
-        if self.size > REMEMBERED_BYTES:
+        if self.size > self.remembered:
             self.known.clear()
             self.size = 0
             self.pairs.beside.clear()
@@ -168,9 +168,9 @@ def _digests(tokenizer: str):
     return run
 
 
-def _encoded(tokenizer: str):
+def _encoded(tokenizer: str, remembered: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = TextEncoder(tokenizer, remembered)
         for batch in slices(batches):
             ids = [np.frombuffer(x, "<i4") for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)])
@@ -194,14 +194,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, remembered: int = REMEMBERED_BYTES) -> DataFrame:
     """(doc_id, ids) for each document, as the tokenizers library encodes it without added tokens.
 
     tokenizer is the file of a byte-level tokenizer, at the same path on every
     executor. A null text counts as empty; doc_ids are kept as they are. Other
-    columns are ignored.
+    columns are ignored. With less ``remembered``, tasks need less memory and more time.
     """
-    return _texts(docs).mapInArrow(handing_back(_encoded(tokenizer)), "doc_id bigint, ids array<int>")
+    return _texts(docs).mapInArrow(handing_back(_encoded(tokenizer, remembered)), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:

@@ -37,8 +37,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """The rows of docs, with all their columns, whose text scores at least ``least``; null and empty texts are scored alike."""
+    model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs.where(quality_score(model, F.col("text")) >= least)
+
+
 def scored_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """docs with held_out, score (higher for better text) and predicted (1 if the score is at least ``least``)."""
+    """docs with held_out, score (higher for better text) and predicted (1 if the score is at least ``least``).
+
+    Columns of docs with these names are replaced. Null and empty texts are scored alike, repeated rows each.
+    """
     model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.withColumns({"held_out": held_out(F.col("doc_id")), "score": quality_score(model, F.col("text"))})
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
