@@ -144,8 +144,8 @@ class TextEncoder:
             self.size += len(stretch) + 4 * len(whole)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 500):
-            found = [STRETCH.findall(t) for t in texts[start : start + 500]]
+        for start in range(0, len(texts), 100):  # what is learned at a time needs several times the texts' memory
+            found = [STRETCH.findall(t) for t in texts[start : start + 100]]
             self.learn(set().union(*found))
             for stretches in found:
                 yield b"".join(map(self.known.__getitem__, stretches))

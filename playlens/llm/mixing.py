@@ -136,4 +136,4 @@ def mixed_documents(docs: DataFrame, rated: DataFrame) -> DataFrame:
     copies = rated.where("doc_id is not null").groupBy("doc_id").agg(F.max("rate").alias("_rate"))
     taken = docs.join(copies.select("doc_id", F.floor(F.col("_rate") + chance).cast("int").alias("_copies")), "doc_id", "left")
     every = F.explode(F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1))))
-    return taken.withColumn("_copy", every).select(*(taken[c] for c in docs.columns))
+    return taken.select("*", every.alias("_copy")).select(*(taken[c] for c in docs.columns))
