@@ -125,15 +125,16 @@ def write_trending_history(counts: DataFrame, path: str) -> None:
     commit_write(
         counts.select("content_id", "date_hour", "window_end", "play_count").repartition("date_hour"),
         path,
-        {"run": int(time.time() * 1000)},
+        # Two writes in the same millisecond are told apart by their second key.
+        {"run": int(time.time() * 1000), "write": "w" + uuid.uuid4().hex},
         partition_by=["date_hour"],
     )
 
 
 def read_trending_history(spark: SparkSession, path: str) -> DataFrame:
     """Each title's windows as the latest write that has them left them."""
-    rows = read_committed(spark, path, ["run"], "first").withColumn("date_hour", F.col("date_hour").cast("string"))
-    latest = rows.groupBy("content_id", "date_hour", "window_end").agg(F.max_by("play_count", "run").alias("play_count"))
+    rows = read_committed(spark, path, ["run", "write"], "first").withColumn("date_hour", F.col("date_hour").cast("string"))
+    latest = rows.groupBy("content_id", "date_hour", "window_end").agg(F.max_by("play_count", F.struct("run", "write")).alias("play_count"))
     return latest.select("content_id", "date_hour", "window_end", "play_count")
 
 

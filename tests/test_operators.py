@@ -352,3 +352,13 @@ def test_kafka_rows_map_to_topic_columns(spark):
     (row,) = topic.collect()
     assert (row.partition, row.offset, row.value) == (3, 17, GOOD)
     assert decode.decode_events(topic).count() == 1
+
+
+def test_history_keeps_writes_of_the_same_millisecond(spark, scratch, monkeypatch):
+    from playlens.sources import sinks
+
+    monkeypatch.setattr(sinks.time, "time", lambda: 1_772_000_000.0)
+    for title in ("a", "b"):
+        counts = spark.sql(f"SELECT '{title}' AS content_id, '2026-03-02-00' AS date_hour, timestamp'2026-03-02 00:01:00' AS window_end, 1L AS play_count")
+        sinks.write_trending_history(counts, f"{scratch}/history")
+    assert sorted(r.content_id for r in sinks.read_trending_history(spark, f"{scratch}/history").collect()) == ["a", "b"]
