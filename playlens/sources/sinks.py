@@ -139,15 +139,16 @@ def read_trending_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_board_version(board: DataFrame, path: str, version: int) -> None:
-    """Stores a whole board as version ``version``; the newest version is the served board."""
-    commit_write(board.coalesce(1), path, {"version": int(version)})
+    """Stores a whole board; the one written last is served, so that a new stream's first versions replace an old stream's last."""
+    commit_write(board.coalesce(1), path, {"version": int(version), "written_ms": int(time.time() * 1000)})
 
 
 def read_served_board(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The newest committed board version (the replace-mode board); with ``schema``, empty if there is none."""
-    boards = read_committed(spark, path, ["version"], "first", schema and f"{schema}, version bigint")
-    newest = boards.select(F.max("version")).scalar()
-    return boards.where(F.col("version") == newest).drop("version")
+    """The board written last (the replace-mode board); with ``schema``, empty if there is none."""
+    boards = read_committed(spark, path, ["version", "written_ms"], "first", schema and f"{schema}, version bigint, written_ms bigint")
+    place = F.struct("written_ms", "version")
+    newest = boards.select(F.max(place)).scalar()
+    return boards.where(place == newest).drop("version", "written_ms")
 
 
 def write_table(df: DataFrame, path: str) -> None:

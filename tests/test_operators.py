@@ -362,3 +362,11 @@ def test_history_keeps_writes_of_the_same_millisecond(spark, scratch, monkeypatc
         counts = spark.sql(f"SELECT '{title}' AS content_id, '2026-03-02-00' AS date_hour, timestamp'2026-03-02 00:01:00' AS window_end, 1L AS play_count")
         sinks.write_trending_history(counts, f"{scratch}/history")
     assert sorted(r.content_id for r in sinks.read_trending_history(spark, f"{scratch}/history").collect()) == ["a", "b"]
+
+
+def test_a_new_streams_board_replaces_an_old_streams(spark, scratch):
+    from playlens.sources.sinks import read_served_board, write_board_version
+
+    for version, title in ((0, "a"), (1, "b"), (2, "c"), (0, "d")):
+        write_board_version(spark.sql(f"SELECT '{title}' AS content_id, 1L AS play_count"), f"{scratch}/board", version)
+    assert [r.content_id for r in read_served_board(spark, f"{scratch}/board").collect()] == ["d"]
