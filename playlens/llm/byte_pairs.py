@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ class BytePairs:
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or "(?!)")
-        self.splitter = Tokenizer.from_file(path).pre_tokenizer
+        # Only the rules that split text into words are the library's; with its own copy of the vocabulary it needs far more memory.
+        rules = spec | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.splitter = Tokenizer.from_str(json.dumps(rules)).pre_tokenizer
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         #: For two tokens, when they merge; for a token, when and from what it was merged.
         self.merged = {(self.ids[a], self.ids[b]): when for when, (a, b) in enumerate(merges)}
@@ -44,11 +47,14 @@ class BytePairs:
         self.beside: dict[tuple[int, int], bool] = {}
         #: Tokens that encode their own text; the others never come out of an encoding.
         self.tokens = {text: i for text, i in self.ids.items() if i not in self.made or self._apart(*self.made[i][1:], self.made[i][0])}
+
+    @cached_property
+    def bytes(self) -> dict[int, bytes]:
+        """The bytes of every id, for decoding."""
         alphabet = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in alphabet]
         byte = {chr(b): b for b in alphabet} | {chr(256 + k): b for k, b in enumerate(rest)}
-        #: The bytes of every id.
-        self.bytes = {i: bytes(map(byte.__getitem__, text)) for text, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        return {i: bytes(map(byte.__getitem__, text)) for text, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
 
     def _apart(self, left: int, right: int, until: int | None = None) -> bool:
         """Whether no merge ever crosses from one token into the next.
