@@ -12,6 +12,7 @@ of all shingles are intersected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,27 +48,29 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 
 
 class Bitmaps:
-    """Bitmaps of different sizes. A larger one folds to half its size by joining its halves."""
+    """Bitmaps of different sizes. A larger one folds to a smaller size by joining its parts."""
 
-    def __init__(self, bitmaps: list[bytes]):
+    def __init__(self, bitmaps: list[bytes], folds: int):
         self.words = np.array([len(b) // 8 for b in bitmaps])
-        self.row = np.zeros(len(bitmaps), np.int64)
-        self.folded = np.zeros(len(bitmaps), np.int64)
         self.of: dict[int, np.ndarray] = {}
+        self.row: dict[int, np.ndarray] = {}
         for words in np.unique(self.words).tolist():
-            own, twice = np.flatnonzero(self.words == words), np.flatnonzero(self.words == 2 * words)
-            large = np.frombuffer(b"".join(bitmaps[k] for k in twice), np.uint64).reshape(-1, 2, words)
-            whole = np.frombuffer(b"".join(bitmaps[k] for k in own), np.uint64).reshape(-1, words)
-            self.of[words] = np.concatenate([whole, large[:, 0] | large[:, 1]])
-            self.row[own], self.folded[twice] = np.arange(len(own)), len(own) + np.arange(len(twice))
+            row, parts, count = np.zeros(len(bitmaps), np.int64), [], 0
+            for k in range(folds + 1):
+                own = np.flatnonzero(self.words == words << k)
+                whole = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint64).reshape(len(own), 1 << k, words)
+                parts.append(np.bitwise_or.reduce(whole, axis=1))
+                row[own] = count + np.arange(len(own))
+                count += len(own)
+            self.of[words], self.row[words] = np.concatenate(parts), row
 
     def only(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair, how many bits only a has and only b has. Sizes differ by a factor of two at most."""
+        """For each pair, how many bits only a has and only b has. Sizes differ by ``folds`` doublings at most."""
         only_a, only_b = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
         words = np.minimum(self.words[a], self.words[b])
         for size in np.unique(words).tolist():
             at = np.flatnonzero(words == size)
-            x, y = (self.of[size][np.where(self.words[k[at]] == size, self.row[k[at]], self.folded[k[at]])] for k in (a, b))
+            x, y = (self.of[size][self.row[size][k[at]]] for k in (a, b))
             only_a[at] = np.bitwise_count(x & ~y).sum(1, dtype=np.int64)
             only_b[at] = np.bitwise_count(y & ~x).sum(1, dtype=np.int64)
         return only_a, only_b
@@ -143,11 +146,12 @@ def _in_reach(smaller_of_both: np.ndarray, a: np.ndarray, b: np.ndarray, percent
 
 def _bounded_pairs(percent: int):
     """Pairs of a cell whose sizes and bitmaps allow the similarity, as stars."""
+    folds = math.ceil(math.log2(100 / percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "cell"):
             cell, side, doc, size = (table.column(c).to_numpy() for c in ("cell", "side", "doc_id", "n_shingles"))
-            size, bits = size.astype(np.int64), Bitmaps(table.column("bitmap").to_pylist())
+            size, bits = size.astype(np.int64), Bitmaps(table.column("bitmap").to_pylist(), folds)
             left, right = [], []
             at, step = np.arange(len(cell) - 1), 1
             while len(at):
@@ -172,66 +176,88 @@ def _bounded_pairs(percent: int):
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [shingle_set(x.as_py(), width).tobytes() for x in batch.column("text")]
-            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.large_binary()))
+            sets = [shingle_set(x.as_py(), width) for x in batch.column("text")]
+            # Another text may have the same doc_id.
+            own = pa.array([bool(len(s)) and _digest(s) == d.as_py() for s, d in zip(sets, batch.column("digest"), strict=True)], pa.bool_())
+            yield batch.drop_columns(["text"]).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.large_binary())).filter(own)
 
     return run
 
 
-def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
-    """Links that join what the similarity joins, between sides or (0) within one.
+#: Links of a cell that are held before they are reduced to those that join the same sets.
+HELD_LINKS = 1 << 20
 
-    A set is intersected with all that nothing has reached yet; those it links
-    with are taken up next, so that a dense group costs little more than its size.
+
+def linked(sets: list[np.ndarray], sides: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, others): links that join what the similarity joins, and how many copies of other sets each set links with.
+
+    Sets of one side meet those of the other, or all meet each other (side 0).
+    Both are in order of size, so those that a set can link with are neighbours.
     """
     size = np.array([len(s) for s in sets])
-    values, at = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(size)
-    member = np.zeros(len(values), bool)
-    left, right = [], []
-    waiting, todo = np.ones(len(sets), bool), []
-    for start in range(len(sets)):
-        if not waiting[start]:
+    left, right = (np.flatnonzero(x)[np.argsort(size[x], kind="stable")] for x in (sides <= 0, sides >= 0))
+    others, a, b, held = np.zeros(len(sets), np.int64), [], [], 0
+    if not len(left) or not len(right):
+        return np.array([], np.int64), np.array([], np.int64), others
+    values, at = np.unique(np.concatenate([sets[k] for k in right]), return_inverse=True)
+    sizes = size[right]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    first = np.searchsorted(sizes, -(-percent * size[left] // 100), "left")
+    last = np.searchsorted(sizes, 100 * size[left] // percent, "right")
+    member = np.zeros(len(values) + 1, bool)
+    for n, k in enumerate(left):
+        start, end = max(first[n], n + 1) if sides[k] == 0 else first[n], last[n]
+        if start >= end:
             continue
-        waiting[start] = False
-        todo.append(start)
-        while todo:
-            k = todo.pop()
-            rest = np.flatnonzero(waiting & ((sides != sides[k]) | (sides == 0)) & _in_reach(np.minimum(size, size[k]), size, size[k], percent))
-            if not len(rest):
-                continue
-            own = at[ends[k] - size[k] : ends[k]]
-            member[own] = True
-            if len(rest) < 8:
-                both = np.array([np.count_nonzero(member[at[ends[r] - size[r] : ends[r]]]) for r in rest])
-            else:
-                hits = np.concatenate(([0], np.cumsum(member[at])))
-                both = hits[ends[rest]] - hits[ends[rest] - size[rest]]
-            member[own] = False
-            found = rest[_in_reach(both, size[rest], size[k], percent)]
-            waiting[found] = False
-            todo += found.tolist()
-            left += [k] * len(found)
-            right += found.tolist()
-    return left, right
+        own = np.searchsorted(values, sets[k])
+        own = own[values[np.minimum(own, len(values) - 1)] == sets[k]]
+        member[own] = True
+        both = np.add.reduceat(member[at[ends[start] : ends[end]]], ends[start:end] - ends[start], dtype=np.int64)
+        member[own] = False
+        found = right[start:end][_in_reach(both, sizes[start:end], size[k], percent)]
+        if len(found):
+            others[k] += copies[found].sum()
+            others[found] += copies[k]
+            a.append(np.full(len(found), k))
+            b.append(found)
+            held += len(found)
+        if held > HELD_LINKS:
+            fewer = star_links(np.concatenate(a), np.concatenate(b))
+            a, b, held = [fewer[0]], [fewer[1]], 0
+    if not a:
+        return np.array([], np.int64), np.array([], np.int64), others
+    return *star_links(np.concatenate(a), np.concatenate(b)), others
 
 
 def _exact_links(percent: int):
+    """Links (a, b) between documents, and rows (digest, others) with the links of a set in a cell."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "cell", 200):
-            cell, side, doc = (table.column(c).to_numpy() for c in ("cell", "side", "doc_id"))
+            cell, side, doc, copies = (table.column(c).to_numpy() for c in ("cell", "side", "doc_id", "copies"))
+            digests = np.array(table.column("digest").to_pylist(), "S16")
             cuts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
-            sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
-            ends: tuple[list, list] = ([], [])
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if b - a > 1:
-                    for out, found in zip(ends, linked(sets[a:b], side[a:b], percent), strict=True):
-                        out.extend(doc[a:b][found])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ends], ["a", "b"])
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                own = start + np.unique(digests[start:end], return_index=True)[1]  # repeated rows count once here
+                if len(own) < 2:
+                    continue
+                sets = [np.frombuffer(table.column("shingles")[k].as_py(), np.uint64) for k in own.tolist()]
+                a, b, others = linked(sets, side[own], copies[own], percent)
+                some = np.flatnonzero(others)
+                no_set, no_link = pa.nulls(len(a), pa.binary()), pa.nulls(len(some), pa.int64())
+                yield _found(pa.array(doc[own[a]]), pa.array(doc[own[b]]), no_set, pa.nulls(len(a), pa.int64()))
+                yield _found(no_link, no_link, table.column("digest").take(pa.array(own[some])).combine_chunks().cast(pa.binary()), pa.array(others[some]))
 
     return run
 
 
+EXACT = "a bigint, b bigint, digest binary, others bigint"
+
+
+def _found(a: pa.Array, b: pa.Array, digest: pa.Array, others: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([a, b, digest, others], ["a", "b", "digest", "others"])
+
+
 def _cells(rows: DataFrame, key: list[str], blocks: str) -> DataFrame:
     """Deals the rows of a key into cells, each of two of its blocks, sorted by cell.
 
@@ -251,10 +277,11 @@ def _cells(rows: DataFrame, key: list[str], blocks: str) -> DataFrame:
 
 
 def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """One row (doc_id, n_shingles, component_id) for each document.
+    """One row (doc_id, n_shingles, component_id, n_links) for each document.
 
     Documents link when 100 * |intersection| >= percent * |union| of their
-    sets; component_id is the smallest doc_id that links reach. A text without
+    sets; component_id is the smallest doc_id that links reach, and n_links
+    counts the other rows that link with this one. A text without
     words, or null, has an empty set and links with nothing. A null doc_id is
     kept and links with nothing; rows with the same doc_id count as one node.
     Other columns of docs are ignored.
@@ -286,18 +313,23 @@ def shingle_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     sized = tiles.join(profile.select("doc_id", "bitmap"), "doc_id")
     near = connected_components(_cells(sized, ["shingle"], "blocks").mapInArrow(handing_back(_bounded_pairs(percent)), LINKS))
 
-    sized = near.join(profile.select("doc_id", "n_shingles"), near.node == profile.doc_id).select("doc_id", "component", "n_shingles").distinct()
+    # Equal sets are compared once, and count as often as they occur.
+    known_sets = profile.where("digest is not null and doc_id is not null")
+    known_sets = known_sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")).checkpoint()
+    sized = near.join(profile.select(F.col("doc_id").alias("node"), "digest"), "node").groupBy("digest").agg(F.min("component").alias("component")).join(known_sets, "digest")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("blocks"))
-    clusters = sized.select("doc_id", "component").distinct().join(blocks, "component")
-    clusters = clusters.select("doc_id", "component", "blocks").checkpoint()
-    sets = among(known, clusters).mapInArrow(handing_back(_sets(width)), "doc_id bigint, component bigint, blocks bigint, shingles binary")
-    links = _cells(sets, ["component"], "blocks").mapInArrow(handing_back(_exact_links(percent)), LINKS)
-
-    copies = profile.where("digest is not null and doc_id is not null")
-    copies = copies.join(copies.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1"), "digest")
-    found = connected_components(links.union(copies.select("doc_id", "least")))
-    return profile.join(found, profile.doc_id == found.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    clusters = sized.join(blocks, "component").select("doc_id", "digest", "copies", "component", "blocks").checkpoint()
+    sets = among(known, clusters).mapInArrow(handing_back(_sets(width)), "doc_id bigint, digest binary, copies bigint, component bigint, blocks bigint, shingles binary")
+    links = _cells(sets, ["component"], "blocks").mapInArrow(handing_back(_exact_links(percent)), EXACT).checkpoint()
+
+    several = known_sets.where("copies > 1")
+    copies = profile.where("doc_id is not null").select("doc_id", "digest").join(several.select("digest", F.col("doc_id").alias("least")), "digest")
+    found = connected_components(links.select("a", "b").union(copies.select("doc_id", "least")))
+    others = links.where("digest is not null").select("digest", "others").union(several.select("digest", F.col("copies") - 1))
+    others = others.groupBy("digest").agg(F.sum("others").alias("others"))
+    return profile.join(others, "digest", "left").join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("others", F.lit(0))).cast("bigint").alias("n_links"),
     )
 
 

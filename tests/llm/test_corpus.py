@@ -3,12 +3,13 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from playlens.llm import spots, vector_graph
+from playlens.llm import shingle_join, spots, vector_graph
 from playlens.llm.byte_pairs import decode_ids, encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
@@ -60,22 +61,29 @@ def shingles(text: str | None) -> set:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_shingle_components_are_those_of_all_pairs(docs, none):
-    sets = {i: shingles(t) for i, t in texts() if i is not None}
+@pytest.mark.parametrize(("percent", "cell_shingles"), [(80, 400_000), (80, 500), (25, 400_000)])
+def test_shingle_components_are_those_of_all_pairs(spark, docs, none, monkeypatch, percent, cell_shingles):
+    monkeypatch.setattr(shingle_join, "CELL_SHINGLES", cell_shingles)
+    # Nested texts made up for this test: their sets differ in size by up to a factor of four.
+    long = [f"w{k}" for k in range(6000)]
+    given = [*texts(), *[(500 + k, " ".join(long[:n])) for k, n in enumerate((1490, 1520, 3010, 5990, 6000))]]
+    rows = [(i, shingles(t)) for i, t in given]
+    sets = {i: s for i, s in rows if i is not None}
+    near = {a: [b for b in sets if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])] for a in sets}
     least = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    least[a] = least[b] = min(least[a], least[b])
-        if all(least[least[i]] == least[i] for i in sets):
-            break
-    found = shingle_components(docs)
-    rows = found.collect()
-    assert len(rows) == len(texts())
-    assert {r.doc_id: r.component_id for r in rows if r.doc_id is not None} == least
-    assert all(r.n_shingles == len(sets[r.doc_id]) for r in rows if r.doc_id is not None)
-    kept = one_of_each(docs, found).where("doc_id is not null").collect()
+        least = {a: min([least[a], *(least[b] for b in near[a])]) for a in sets}
+    # Some doc_ids are in several rows, and each of them counts.
+    times = Counter(i for i, _ in rows)
+    many = docs.select("doc_id", "text").union(spark.createDataFrame(given[len(texts()) :], "doc_id bigint, text string"))
+    found = shingle_components(many, percent)
+    got = found.collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == least
+    assert all(r.n_shingles == len(sets[r.doc_id]) for r in got if r.doc_id is not None)
+    assert {r.doc_id: r.n_links for r in got if r.doc_id is not None} == {a: max(0, sum(times[b] for b in near[a]) - 1) for a in sets}
+    assert all(r.n_links == 0 for r in got if r.doc_id is None)
+    kept = one_of_each(many, found).where("doc_id is not null").collect()
     assert sorted(r.doc_id for r in kept) == sorted({i for i in least if least[i] == i})
     assert shingle_components(none).collect() == []
 
