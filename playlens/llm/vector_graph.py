@@ -28,6 +28,8 @@ SAMPLE = 20_000
 NEAR, FAR, EDGES = 24, 24, 24
 BEAM, STEPS = 32, 4
 SLACK = 0.05
+#: Vectors of a length that need more than one cluster.
+ONE_GRAPH = 1000
 #: Vectors that search one graph in one task; edges and pairs that a step of a search handles at once.
 ASKING = 16_384
 STEP_EDGES, STEP_PAIRS = 1 << 20, 1 << 15
@@ -260,7 +262,11 @@ def mean_recall(expected: pd.Series, found: pd.Series) -> float:
 
 def _links(distinct: DataFrame, centres: np.ndarray, least: float, clusters: int) -> DataFrame:
     """(a, b, links): how many vectors each one links with, and links that join them all."""
-    dealt = distinct.mapInArrow(_assign(centres, clusters), "embedding array<double>, vec_id bigint, copies bigint, cluster int, rank int")
+    return _searched(distinct.mapInArrow(_assign(centres, clusters), "embedding array<double>, vec_id bigint, copies bigint, cluster int, rank int"), least)
+
+
+def _searched(dealt: DataFrame, least: float) -> DataFrame:
+    """The links that searches of the clusters find; rank is 0 or 1 in those whose graphs a vector belongs to."""
     dealt = dealt.checkpoint()
     # A cluster too large for one graph has several, and its vectors search each in several groups.
     # Each vector is in one graph, which all groups get, and searches all graphs with its group.
@@ -280,38 +286,43 @@ def _links(distinct: DataFrame, centres: np.ndarray, least: float, clusters: int
     return asks.join(edges, "vec_id").groupBy("cluster", "graph", "part").applyInPandas(_search(least), "a bigint, b bigint, links bigint").checkpoint()
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97) -> DataFrame:
-    """One row (vec_id, n_links, component_id, kept) for each row (vec_id, embedding).
-
-    Vectors link when their cosine is ``least`` or more. Of a vector's links, a share
-    of ``recall`` is found on average, or all clusters were searched. n_links counts other
-    vectors, copies included; component_id is the smallest vec_id that links
-    reach, and kept marks it. Vectors that are null, zero, of another length
-    than most, or hold a null or non-finite component link with nothing; nor
-    do rows without vec_id. Other columns are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    if usual is None:
-        return alone
-    usable = usable.where(F.size("embedding") == usual["size"])
-    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
+def _audited(distinct: DataFrame, least: float, recall: float) -> DataFrame:
+    """The links of vectors of one length; ever more clusters are searched until the audit finds enough of them."""
     count = distinct.count()
     sample = unit_vectors(distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"])
     centres = fit_centres(sample, max(1, min(count // 500, len(sample) // 8)))
-
     expected = audited_links(distinct, count, least)
     clusters = min(3, len(centres))
     while True:
         links = _links(distinct, centres, least, clusters)
         found = links.where(F.col("a").isin(expected.index.tolist())).groupBy("a").agg(F.sum("links").alias("links")).toPandas().set_index("a")["links"]
         if clusters == len(centres) or mean_recall(expected, found) >= recall:
-            break
+            return links
         clusters = min(2 * clusters, len(centres))
 
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97) -> DataFrame:
+    """One row (vec_id, n_links, component_id, kept) for each row (vec_id, embedding).
+
+    Vectors of the same length link when their cosine is ``least`` or more. Of a vector's links, a share
+    of ``recall`` is found on average, or all clusters were searched. n_links counts other
+    vectors, copies included; component_id is the smallest vec_id that links
+    reach, and kept marks it. Vectors that are null, zero, or hold a null or
+    non-finite component link with nothing; nor do rows without vec_id. Other
+    columns are ignored.
+    """
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
+    length = F.size("embedding")
+    common = [r.length for r in distinct.groupBy(length.alias("length")).count().where(F.col("count") >= ONE_GRAPH).collect()]
+    # Vectors of a rarer length are one cluster; a search of its graph is a search of all of them.
+    rare = distinct.where(~length.isin(common)).withColumns({"cluster": length, "rank": F.lit(0)})
+    links = _searched(rare, least)
+    for size in common:
+        links = links.union(_audited(distinct.where(length == size), least, recall))
+
     counts = links.groupBy("a").agg(F.sum("links").alias("others"))
     components = connected_components(links.select("a", "b"))
     known = distinct.join(counts, distinct.vec_id == counts.a, "left").join(components, distinct.vec_id == components.node, "left")

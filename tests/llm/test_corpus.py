@@ -106,7 +106,7 @@ def test_near_vectors_are_those_of_all_pairs(spark):
     random_ = np.random.default_rng(5)
     base = random_.normal(size=(40, 16))
     found = np.concatenate([base, base[:15] + 0.02 * random_.normal(size=(15, 16)), base[:3]])
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, None]), (904, [1.0, 2.0]), (None, [1.0] * 16)]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, None]), (904, [1.0, 2.0]), (None, [1.0] * 16), (905, [3.0, 1.0]), (906, [3.0, 1.1]), (907, [2.0])]
     rows = [(k, v.tolist()) for k, v in enumerate(found)] + odd
     unit = found / np.linalg.norm(found, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(1) - 1
@@ -114,7 +114,8 @@ def test_near_vectors_are_those_of_all_pairs(spark):
     assert len(got) == len(rows)
     assert [got[k].n_links for k in range(len(found))] == links.tolist()
     assert got[40].component_id == 0 and not got[40].kept and got[0].kept
-    assert all(got[k].n_links == 0 and got[k].component_id == k for k in (900, 901, 902, 903, 904))
+    assert all(got[k].n_links == 0 and got[k].component_id == k for k in (900, 901, 902, 903, 904, 907))
+    assert [(got[k].n_links, got[k].component_id) for k in (905, 906)] == [(1, 905)] * 2
 
 
 def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
