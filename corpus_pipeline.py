@@ -15,14 +15,23 @@ from playlens.tables import read_table
 from playlens.workspace import run_dir
 
 
+def _stored(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Writes rows whose texts Python works on, few at a time, and reads them again."""
+    written = run_dir(spark, job)
+    with small_batches(spark):
+        rows.write.parquet(written)
+    return spark.read.parquet(written)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of good and bad lines accepts; null and empty texts are judged alike, repeated rows each."""
-    return good_documents(docs, read_table(spark, sf_dir, "labels"))
+    return _stored(spark, good_documents(docs, read_table(spark, sf_dir, "labels")), "good-text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles; those without words or doc_id stay."""
-    return one_of_each(docs, shingle_components(docs))
+    with small_batches(spark):
+        return one_of_each(docs, shingle_components(docs))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +41,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids): the token ids of each document; a null or empty text has none, and repeated rows are encoded each."""
-    written = run_dir(spark, "encoded")
-    with small_batches(spark):
-        encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 1 << 22).write.parquet(written)
-    return spark.read.parquet(written)
+    return _stored(spark, encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 1 << 22), "encoded")
 
 
 STAGES = [
