@@ -3,8 +3,8 @@
 Payloads are parsed into Spark's VARIANT type, which keeps the JSON type of
 every value, so a quoted or fractional number can be told apart from a JSON
 integer and a number from a string. The payload is parsed as the first element
-of an array whose second and last is a marker. The parser stops at the end of
-the first value, so the marker only comes out where the payload is one whole
+of an array whose second and last is the payload's hash. The parser stops at the end of
+the first value, so the hash only comes out where the payload is one whole
 value with nothing after it. Single quotes, truncated text and duplicate keys are
 rejected by the parser itself.
 """
@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from playlens.functions.events import col
 
 
-#: Follows the payload; a payload that holds it is no event.
-END = "end-of-payload-7d1f"
-
-
 def json_object(value: str | Column) -> Column:
     """The payload as a VARIANT object, or null when it is not one standard JSON object."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col(value), F.lit(f',"{END}"]')))
+    end = F.xxhash64(col(value))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col(value), F.lit(","), end.cast("string"), F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == END) & ~F.contains(col(value), F.lit(END))
+    whole = F.try_variant_get(wrapped, "$[1]", "bigint") == end
     return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 

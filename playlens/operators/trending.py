@@ -64,6 +64,16 @@ def interval_counts(events: DataFrame, interval: str = "5 seconds", arrival_col:
     )
 
 
+def latest_plays(events: DataFrame, window_ms: int, windows: int = 1, time_col: str = "timestamp_ms") -> DataFrame:
+    """The events from the start of the last ``windows`` windows on, up to the one with the latest play.
+
+    The start is looked up first and then stands in the filter as a number, which the scan uses to skip files.
+    """
+    plays = events.where(is_play("event_type") & F.col("content_id").isNotNull() & millis_to_time(time_col).isNotNull())
+    last = plays.agg(F.max(time_col)).first()[0]
+    return events if last is None else events.where(F.col(time_col) >= last - last % window_ms - (windows - 1) * window_ms)
+
+
 def board_order() -> list[Column]:
     """The read order of every board: count descending, then title descending by bytes."""
     return [F.col("play_count").desc(), F.col("content_id").desc()]
@@ -176,12 +186,11 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
     """The upsert board as it stood at each time of ``times`` (column ``t``), top k.
 
     A title's score at t is its count in its latest window ending at or before
-    t. Each title's counts become validity intervals [window_end, next
-    window_end). Only minutes that hold a time or a window end are numbered,
-    each interval is spread over the numbered minutes it covers, and times
-    meet intervals by an equi-join on the minute number. Windows end on whole
-    minutes, so nearly every joined pair is a valid (time, title) pair and a
-    long idle gap (even decades, from a 1970 timestamp) costs one number.
+    t; windows end on whole minutes. Only minutes that hold a time or a window
+    end are numbered. A score holds from its window's end to the title's next
+    one, and that span is cut into blocks of 1, 2, 4, ... numbers. Each block
+    keeps its k best titles, and a time merges the one block of each size that
+    holds it, so rows grow with the counts and the times, not with titles times minutes.
     Returns ``t`` and ``trending``, an array of {content_id, count} in board
     order; times before any window are absent.
     """
@@ -192,32 +201,26 @@ def boards_at(counts: DataFrame, times: DataFrame, k: int = 10) -> DataFrame:
         .distinct()
     )
     # One row per minute that holds a time or a window end: bounded by the time span, not the data.
-    numbered = marks.select("minute", F.row_number().over(Window.orderBy("minute")).alias("k"))
+    numbered = marks.select("minute", F.row_number().over(Window.orderBy("minute")).cast("bigint").alias("k"))
     last_k = numbered.select(F.max("k")).scalar()
-    intervals = counts.select(
-        "content_id",
-        "play_count",
-        F.col("window_end").alias("valid_from"),
-        F.lead("window_end").over(by_title).alias("valid_to"),
+    spans = counts.select(
+        "content_id", "play_count", _minute("window_end").alias("from_minute"), _minute(F.lead("window_end").over(by_title)).alias("to_minute")
     )
     starts = numbered.select(F.col("minute").alias("from_minute"), F.col("k").alias("k_from"))
     ends = numbered.select(F.col("minute").alias("to_minute"), F.col("k").alias("k_to"))
-    spread = (
-        intervals.join(starts, _minute("valid_from") == F.col("from_minute"))
-        .join(ends, _minute("valid_to") == F.col("to_minute"), "left")
-        .select(
-            "content_id",
-            "play_count",
-            "valid_from",
-            "valid_to",
-            F.explode(F.sequence(F.col("k_from"), F.coalesce(F.col("k_to"), last_k))).alias("k"),
-        )
-    )
-    probes = times.select("t").distinct().join(numbered, _minute("t") == F.col("minute")).select("t", "k")
-    matched = probes.join(spread, "k").where(
-        (F.col("valid_from") <= F.col("t"))
-        & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
-    )
+    spans = spans.join(starts, "from_minute").join(ends, "to_minute", "left").withColumn("k_to", F.coalesce("k_to", last_k + 1))
+    blocks = (
+        spans.withColumn("size", F.explode(F.expr("sequence(0, length(bin(k_to - k_from)) - 1)")))
+        # The whole blocks of this size inside the span; those at its odd ends are in no larger one.
+        .withColumns({"first": F.expr("shiftright(k_from + shiftleft(1L, size) - 1, size)"), "end": F.expr("shiftright(k_to, size)")})
+        .where("first < end")
+        .withColumn("block", F.explode(F.expr("array_compact(array(if(first % 2 = 1, first, null), if(end % 2 = 1, end - 1, null)))")))
+    )
+    best = Window.partitionBy("size", "block").orderBy(*board_order())
+    blocks = blocks.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("size", "block", "content_id", "play_count")
+    probes = times.select("t").distinct().join(numbered, _minute("t") == F.col("minute"))
+    probes = probes.select("t", "k", F.explode(F.sequence(F.lit(0), F.length(F.bin(last_k)))).alias("size"))
+    matched = probes.withColumn("block", F.expr("shiftright(k, size)")).join(blocks, ["size", "block"])
     ranked = matched.withColumn(
         "rank", F.row_number().over(Window.partitionBy("t").orderBy(*board_order()))
     ).where(F.col("rank") <= k)

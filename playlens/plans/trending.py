@@ -110,7 +110,8 @@ SELECT interval_start, interval_end, rank, content_id, play_count FROM (
 
 def interval_board_final(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The replace-mode board after all arrival intervals, written as the served board."""
-    board = T.final_interval_board(_arrival_counts(spark, base_dir), k)
+    last = T.latest_plays(events(spark, base_dir), 5_000, time_col="arrival_ms")
+    board = T.final_interval_board(T.interval_counts(last, "5 seconds"), k)
     path = run_dir(spark, "interval_board") + "/board"
     write_board_version(board, path, 0)
     return read_served_board(spark, path).select("content_id", "play_count", "interval_end")
@@ -124,7 +125,7 @@ SELECT content_id, play_count, interval_end FROM (
 
 def leader_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top title and count of the latest 21 one-minute snapshots."""
-    return T.leader_series(minute_counts(spark, base_dir), 21)
+    return T.leader_series(T.play_counts(T.latest_plays(events(spark, base_dir), MINUTE_MS, 21), "1 minute"), 21)
 
 
 LEADER_SERIES_SQL = f"""WITH {play_windows_cte(MINUTE_MS)},

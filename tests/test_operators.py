@@ -1,5 +1,6 @@
 """Hand-built cases that pin the exact semantics of each operator."""
 
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -370,3 +371,33 @@ def test_a_new_streams_board_replaces_an_old_streams(spark, scratch):
     for version, title in ((0, "a"), (1, "b"), (2, "c"), (0, "d")):
         write_board_version(spark.sql(f"SELECT '{title}' AS content_id, 1L AS play_count"), f"{scratch}/board", version)
     assert [r.content_id for r in read_served_board(spark, f"{scratch}/board").collect()] == ["d"]
+
+
+@pytest.mark.parametrize("k", [1, 3, 50])
+def test_boards_at_many_times_are_those_of_each_time(spark, k):
+    pick = random.Random(4)
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    ends = {(f"t{pick.randrange(12)}", pick.choice([pick.randrange(70), pick.randrange(9000)])): pick.randrange(1, 6) for _ in range(150)}
+    times = [start + timedelta(seconds=pick.randrange(-300, 600_000)) for _ in range(60)] + [start + timedelta(minutes=m) for _, m in ends]
+    want = {}
+    for t in times:
+        board = {}
+        for (title, minute), plays in sorted(ends.items(), key=lambda x: x[0][1]):
+            if start + timedelta(minutes=minute) <= t:
+                board[title] = plays
+        if board:
+            want[t] = sorted(((n, title) for title, n in board.items()), reverse=True)[:k]
+    counts = spark.createDataFrame([(title, start + timedelta(minutes=m), n) for (title, m), n in ends.items()], "content_id string, window_end timestamp, play_count bigint")
+    found = T.boards_at(counts, spark.createDataFrame([(t,) for t in times], "t timestamp"), k)
+    got = {r.s: [(x["count"], x.content_id) for x in r.trending] for r in found.select(F.unix_seconds("t").alias("s"), "trending").collect()}
+    assert got == {int(t.timestamp()): board for t, board in want.items()}
+
+
+def test_latest_plays_are_bounded_in_the_scan(spark, scratch):
+    rows = [("play", "a", 59_999), ("play", "a", 60_000), ("play", "b", 185_000), ("pause", "b", 999_000), ("play", None, 999_000), ("play", "b", None)]
+    spark.createDataFrame(rows, "event_type string, content_id string, timestamp_ms bigint").write.parquet(f"{scratch}/e")
+    events = spark.read.parquet(f"{scratch}/e")
+    found = T.latest_plays(events, 60_000, 3)
+    assert sorted(r.timestamp_ms for r in found.collect()) == [60_000, 185_000, 999_000, 999_000]
+    assert "GreaterThanOrEqual(timestamp_ms,60000)" in found._jdf.queryExecution().toString()
+    assert T.latest_plays(events.where("event_type = 'pause'"), 60_000).count() == 1
