@@ -1,5 +1,6 @@
 """The corpus operators against brute force, the tokenizer libraries and exact round trips."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -226,6 +227,13 @@ def test_one_more_shard_takes_rows_only_into_itself(docs, none):
     assert all(r.text_crc32 == zlib.crc32((t or "").encode()) for r in rows for i, t in texts() if i == r.doc_id is not None)
 
 
+def test_shards_get_equal_shares_of_the_keys(spark):
+    rows = shard_documents(spark.range(8000).selectExpr("id as doc_id", "'x' as text"), 8).collect()
+    sizes = Counter(r.shard for r in rows)
+    assert sorted(sizes) == list(range(8)) and all(850 < n < 1150 for n in sizes.values())
+    assert 700 < sum(r.grown_shard == 8 for r in rows) < 1080
+
+
 @needs_tokenizers
 def test_tokens_are_the_librarys(spark, docs, none, scratch):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
@@ -253,4 +261,7 @@ def test_byte_pairs_are_the_librarys(docs, none):
     library = Tokenizer.from_file(file)
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts() if i is not None}
     assert {r.doc_id: list(r.ids) for r in encode_texts(docs, file).collect() if r.doc_id is not None} == want
+    rows = round_trip(docs, file).where("doc_id is not null").collect()
+    hashes = {i: (hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()) for i, ids in want.items()}
+    assert {r.doc_id: (r.ids_sha256, r.decoded_sha256) for r in rows} == hashes
     assert round_trip(docs, file).count() == docs.count() and round_trip(none, file).collect() == []
