@@ -11,7 +11,7 @@ a running sum over the small table of per-bucket counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BEFORE = Window.unboundedPreceding
@@ -21,7 +21,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_buckets(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+def range_buckets(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
     """Adds ``_b``, the range partition of each row in ``order``, fixed by a checkpoint."""
     ranged = df.repartitionByRange(_partitions(df, partitions), *order)
     return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
@@ -53,7 +53,7 @@ def _offsets(sizes: DataFrame, key: str) -> DataFrame:
     return sizes.select(key, "_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
 
 
-def positions(rows: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+def positions(rows: DataFrame, key: str, order: list[str | Column], partitions: int | None = None) -> DataFrame:
     """Adds ``pos``: the 0-based rank of each row in its key's ``order`` (a total order)."""
     b = range_buckets(rows, [key, *order], partitions)
     local = F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)) - 1

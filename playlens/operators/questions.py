@@ -8,10 +8,11 @@ detect_anomaly, else unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.events import salted_token
+from playlens.operators.ordered import count_at_or_before, positions
 from playlens.operators.trending import boards_at
 from playlens.workspace import materialize
 
@@ -49,61 +50,50 @@ def tokenize_users(df: DataFrame, id_col: str, salt: str, token_col: str = "user
     return df.select(*cols)
 
 
-def tool_results(labelled: DataFrame, counts: DataFrame, log: DataFrame, k: int = 10, limit: int = 5,
-                 lookback: str = "1 hour") -> DataFrame:
-    """What the assistant's tool returns for each labelled question at the moment it was asked.
+def alerts_at(log: DataFrame, times: DataFrame, limit: int = 5, lookback: str = "1 hour") -> DataFrame:
+    """The alerts detected in the ``lookback`` up to each time of ``times`` (column ``t``), newest first.
 
-    Trending questions get the board at that time; anomaly questions get the
-    alerts detected in the hour before. Alerts meet questions through a range
-    join on hour buckets: an alert can only concern questions asked in its
-    own hour or the next.
+    Alerts are numbered in the order of their detection, and the number of
+    alerts up to a time names its latest ones. So a time meets ``limit``
+    alerts, however many were detected in the hour before it.
+    Returns ``t`` and ``anomalies``, an array of {content_id, drop_percent};
+    times without alerts are absent.
     """
-    asked = materialize(labelled.where(F.col("intent") != "unknown").select("question_id", "intent", "asked_at"))
-    counts = materialize(counts.select("content_id", "window_end", "play_count"))
-    log = materialize(log.select("anomaly_id", "content_id", "drop_percent", "detected_at"))
-
-    trend_q = asked.where(F.col("intent") == "fetch_trending")
-    boards = boards_at(counts, trend_q.select(F.col("asked_at").alias("t")).distinct(), k)
-    trending = trend_q.join(boards, trend_q.asked_at == boards.t, "left").select("question_id", "trending")
-
-    anomaly_q = asked.where(F.col("intent") == "detect_anomaly")
-    alerts = log.select(
-        "anomaly_id",
-        "content_id",
-        "drop_percent",
-        "detected_at",
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", "detected_at"),
-                F.date_trunc("hour", F.col("detected_at") + F.expr(f"INTERVAL {lookback}")),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("bucket"),
+    log = log.where("detected_at is not null").withColumn("_log", F.lit(0))
+    probes = times.where("t is not null").distinct().select(F.lit(0).alias("_log"), "t", F.unix_micros("t").alias("at"))
+    numbered = positions(log, "_log", ["detected_at", F.col("anomaly_id").desc()]).drop("_log")
+    latest = count_at_or_before(log, probes, "_log", "detected_at", "t", "at").select(
+        F.timestamp_micros("at").alias("t"), "count", F.explode(F.array(*[F.lit(i + 1) for i in range(limit)])).alias("rank")
     )
-    probes = anomaly_q.select("question_id", "asked_at", F.date_trunc("hour", "asked_at").alias("bucket"))
-    seen = probes.join(alerts, "bucket").where(
-        (F.col("detected_at") > F.col("asked_at") - F.expr(f"INTERVAL {lookback}"))
-        & (F.col("detected_at") <= F.col("asked_at"))
+    seen = latest.withColumn("pos", F.col("count") - F.col("rank")).join(numbered, "pos").where(
+        F.col("detected_at") > F.col("t") - F.expr(f"INTERVAL {lookback}")
     )
-    ranked = seen.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("question_id").orderBy(F.col("detected_at").desc(), F.col("anomaly_id"))),
-    ).where(F.col("rank") <= limit)
-    lists = ranked.groupBy("question_id").agg(
+    return seen.groupBy("t").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "content_id", "drop_percent"))),
             lambda x: F.struct(x["content_id"].alias("content_id"), x["drop_percent"].alias("drop_percent")),
         ).alias("anomalies")
     )
-    empty_t = F.array().cast("array<struct<content_id:string,count:bigint>>")
-    empty_a = F.array().cast("array<struct<content_id:string,drop_percent:double>>")
-    return (
-        asked.join(trending, "question_id", "left")
-        .join(lists, "question_id", "left")
-        .select(
-            "question_id",
-            "intent",
-            F.when(F.col("intent") == "fetch_trending", F.coalesce("trending", empty_t)).alias("trending"),
-            F.when(F.col("intent") == "detect_anomaly", F.coalesce("anomalies", empty_a)).alias("anomalies"),
-        )
-    )
+
+
+def tool_results(labelled: DataFrame, counts: DataFrame, log: DataFrame, k: int = 10, limit: int = 5,
+                 lookback: str = "1 hour") -> DataFrame:
+    """What the assistant's tool returns for each labelled question at the moment it was asked.
+
+    Trending questions get the board at that time, which is the same for a
+    whole minute; anomaly questions get the alerts detected in the hour before.
+    """
+    asked = materialize(labelled.where(F.col("intent") != "unknown").select("question_id", "intent", "asked_at"))
+    counts = materialize(counts.select("content_id", "window_end", "play_count"))
+    log = materialize(log.select("anomaly_id", "content_id", "drop_percent", "detected_at"))
+
+    trend_q = asked.where(F.col("intent") == "fetch_trending").withColumn("t", F.date_trunc("minute", "asked_at"))
+    boards = boards_at(counts, trend_q.select("t").distinct(), k)
+    anomaly_q = asked.where(F.col("intent") == "detect_anomaly").withColumnRenamed("asked_at", "t")
+    alerts = alerts_at(log, anomaly_q.select("t"), limit, lookback)
+
+    no_board = F.array().cast("array<struct<content_id:string,count:bigint>>")
+    no_alerts = F.array().cast("array<struct<content_id:string,drop_percent:double>>")
+    trending = trend_q.join(boards, "t", "left").select("question_id", "intent", F.coalesce("trending", no_board).alias("trending"))
+    anomalies = anomaly_q.join(alerts, "t", "left").select("question_id", "intent", F.coalesce("anomalies", no_alerts).alias("anomalies"))
+    return trending.unionByName(anomalies, allowMissingColumns=True)

@@ -401,3 +401,38 @@ def test_latest_plays_are_bounded_in_the_scan(spark, scratch):
     assert sorted(r.timestamp_ms for r in found.collect()) == [60_000, 185_000, 999_000, 999_000]
     assert "GreaterThanOrEqual(timestamp_ms,60000)" in found._jdf.queryExecution().toString()
     assert T.latest_plays(events.where("event_type = 'pause'"), 60_000).count() == 1
+
+
+def rows_joined(df):
+    """The most rows that a join of the plan put out when ``df`` was collected."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if "Join" in kind:
+            found.append(node.metrics().apply("numOutputRows").value())
+    return max(found)
+
+
+def test_questions_of_a_busy_hour_meet_only_their_latest_alerts(spark):
+    pick = random.Random(7)
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    alerts = [(f"a{i}", f"t{i}", float(i), start + timedelta(seconds=pick.randrange(3000))) for i in range(400)]
+    asked = [(i, "detect_anomaly", start + timedelta(seconds=pick.choice([pick.randrange(-60, 3600), pick.randrange(6500, 6700)]))) for i in range(300)]
+    log = spark.createDataFrame(alerts, "anomaly_id string, content_id string, drop_percent double, detected_at timestamp")
+    counts = spark.createDataFrame([], "content_id string, window_end timestamp, play_count bigint")
+    found = Q.tool_results(spark.createDataFrame(asked, "question_id bigint, intent string, asked_at timestamp"), counts, log)
+    got = {r.question_id: [x.content_id for x in r.anomalies] for r in found.collect()}
+    want = {}
+    for i, _, t in asked:
+        seen = sorted((t - at, name, title) for name, title, _, at in alerts if t - timedelta(hours=1) < at <= t)
+        want[i] = [title for _, _, title in seen[:5]]
+    assert got == want
+    assert {0, 5} < {len(x) for x in got.values()}
+    assert rows_joined(found) <= 5 * len(asked)
