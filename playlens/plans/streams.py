@@ -34,8 +34,8 @@ def stream_play_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sliding-window active-user estimates from HLL sketches in streaming state."""
     root = run_dir(spark, "stream_active_users")
-    active = SC.stream_active_users(stream_table(spark, base_dir, PLAYBACK_EVENTS))
-    run_to_end(start_file_sink(active, f"{root}/active", f"{root}/checkpoint", AVAILABLE_NOW))
+    events = stream_table(spark, base_dir, PLAYBACK_EVENTS)
+    run_to_end(SC.run_active_users(events, f"{root}/active", f"{root}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/active")
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions.events import event_time, is_counted_play
 from playlens.operators.audience import sketch_input
+from playlens.streaming.runner import sketches_in_memory, start_file_sink
 
 
 def watermark_events(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
@@ -55,3 +57,12 @@ def stream_active_users(
         F.col("w.end").alias("window_end"),
         F.hll_sketch_estimate("sketch").cast("double").alias("estimated_users"),
     )
+
+
+def run_active_users(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Appends the estimates of ``stream_active_users`` to a Parquet folder.
+
+    A batch that catches up on days of events has thousands of windows, whose sketches fit in memory.
+    """
+    with sketches_in_memory(events.sparkSession):
+        return start_file_sink(stream_active_users(events), path, checkpoint, trigger)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+SKETCHES_CONF = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_MINUTE = {"processingTime": "60 seconds"}
@@ -16,22 +17,34 @@ EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 
 
 @contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Starts the queries inside the block with the RocksDB state store.
+def started_with(spark: SparkSession, setting: str, value: str):
+    """Starts the queries inside the block with a setting that other queries of the session don't get.
 
-    transformWithState needs it. A query records its state store in its
-    checkpoint when it first starts, so the session's own setting is put back
-    afterwards and other queries of the session are not affected.
+    A query keeps the settings that it was started with, so the session's own is put back afterwards.
     """
-    before = spark.conf.get(PROVIDER_CONF, None)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(PROVIDER_CONF)
+            spark.conf.unset(setting)
         else:
-            spark.conf.set(PROVIDER_CONF, before)
+            spark.conf.set(setting, before)
+
+
+def rocksdb_state(spark: SparkSession):
+    """Starts the queries inside the block with the RocksDB state store, which transformWithState needs."""
+    return started_with(spark, PROVIDER_CONF, ROCKSDB)
+
+
+def sketches_in_memory(spark: SparkSession, most: int = 4096):
+    """Starts the queries inside the block so that a task holds up to ``most`` sketches at a time.
+
+    By default a task that meets more than 128 windows sorts its rows on disk
+    before it adds them to sketches. A sketch takes at most 64 KB.
+    """
+    return started_with(spark, SKETCHES_CONF, str(most))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,

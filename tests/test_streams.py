@@ -20,7 +20,7 @@ from playlens.streaming import budget as SB
 from playlens.streaming import counts as SC
 from playlens.streaming import landing as SL
 from playlens.streaming import trending as ST
-from playlens.streaming.runner import AVAILABLE_NOW, rocksdb_state, run_to_end, start_file_sink
+from playlens.streaming.runner import AVAILABLE_NOW, rocksdb_state, run_to_end, start_file_sink, started_with
 from playlens.tables import stream_folder, table_path
 from tests.compare import spark_rows
 from tests.conftest import sf_dir
@@ -254,6 +254,22 @@ def test_stream_active_users_single_batch_equals_sketch_windows(spark, scratch):
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
 
 
+def test_stream_active_users_of_many_windows_sorts_no_rows(spark, scratch):
+    events = spark.range(900).selectExpr("id * 20000 AS timestamp_ms", "CAST(id % 7 AS STRING) AS user_id_token")
+    events.coalesce(1).write.parquet(f"{scratch}/events")
+    stream = stream_folder(spark, f"{scratch}/events", events.schema)
+    # Without a batch that only closes windows, the last one is that of the events.
+    with started_with(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        query = run_to_end(SC.run_active_users(stream, f"{scratch}/out", f"{scratch}/ck", AVAILABLE_NOW))
+    nodes, sorted_by = [query._jsq.streamingQuery().lastExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.getClass().getSimpleName() == "ObjectHashAggregateExec":
+            sorted_by.append(node.metrics().apply("numTasksFallBacked").value())
+    assert sorted_by and not any(sorted_by)
+
+
 def test_budget_stream_resumes_from_its_checkpoint(spark, scratch):
     parts = split_table(table_path(SF, "budget_requests"), f"{scratch}/parts", 6, ["request_id"])
     live, ck, audit = f"{scratch}/live", f"{scratch}/ck", f"{scratch}/audit"
