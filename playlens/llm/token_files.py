@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.llm.runs import slices
 from playlens.llm.words import word_encoder
 
 #: What ``.docs`` holds for a null doc_id.
@@ -43,13 +44,10 @@ def _write_part(folder: str, tokenizer: str, end_id: int | None):
         name, part, offsets, docs = uuid.uuid4().hex, None, [0], []
         store.create_dir(path, recursive=True)
         with store.open_output_stream(f"{path}/{name}.tokens") as out:
-            for batch in batches:
-                for text in batch.column("text"):
-                    words = (text.as_py() or b"").split()
-                    known = encoder.learn(words)
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                    out.write(ids)
-                    offsets.append(offsets[-1] + len(ids) // kind.itemsize)
+            for batch in slices(batches, 5000):
+                for ids in encoder.encode(batch.column("text")).to_pylist():
+                    out.write(ids + end)
+                    offsets.append(offsets[-1] + (len(ids) + len(end)) // kind.itemsize)
                 docs.append(batch.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8"))
                 part = batch.column("part")[0].as_py() if batch.num_rows else part
         for kept, values in (("offsets", np.array(offsets, "<i8")), ("docs", np.concatenate(docs) if docs else np.array([], "<i8"))):
@@ -69,7 +67,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
     of the attempt that succeeded are listed. A null text has only the end id;
     null doc_ids come first.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(_write_part(folder, tokenizer, end_id), PARTS).write.parquet(f"{folder}/written")
     written = docs.sparkSession.read.schema(PARTS).parquet(f"{folder}/written")

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of words and ids that a worker remembers before it starts afresh. Python needs a few times as much for them.
 REMEMBERED_BYTES = 1 << 25
@@ -53,6 +55,15 @@ class WordEncoder:
         self.bytes += sum(map(len, new)) + (8 * len(new) if self.count else sum(len(self.known[w]) for w in new))
         return self.known
 
+    def encode(self, texts: pa.StringArray) -> pa.Array:
+        """The ids of each text as bytes, none for a null. Each word is looked up once for all texts."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.learn(distinct)
+        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type))
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer: str, count: bool = False, end_id: int | None = None) -> WordEncoder:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,9 +20,10 @@ from playlens.llm.sharding import shard_documents
 from playlens.llm.shingle_join import one_of_each, shingle_components
 from playlens.llm.spots import SpotSignatures, fingerprint_text, likeness, near_fingerprints, spot_fingerprints, spliced
 from playlens.llm.token_counts import token_counts
-from playlens.llm.token_files import token_index, write_tokens
+from playlens.llm.token_files import _write_part, token_index, write_tokens
 from playlens.llm.vector_graph import near_vectors
 from playlens.llm.warc import archive_index, chunked, read_archives, reassemble, unchunked, write_archives
+from playlens.llm.words import WordEncoder, word_encoder
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, shingle string"
 WORDS = [a + b for a in "stone river cloud amber field".split() for b in "ing er ly ous ment ward".split()] + "the of and".split()
@@ -248,6 +250,20 @@ def test_tokens_are_the_librarys(spark, docs, none, scratch):
     assert token_index(spark, f"{scratch}/none").collect() == [] and token_counts(none, file).collect() == []
 
 
+@needs_tokenizers
+def test_texts_of_a_batch_learn_their_new_words_together(scratch, monkeypatch):
+    file, calls, plain = os.path.join(TOKENIZERS, "word_bpe_49k.json"), [], WordEncoder._encoded
+    monkeypatch.setattr(WordEncoder, "_encoded", lambda self, words: calls.append(len(words)) or plain(self, words))
+    texts = [None, "", " \t\n", "it's\x0bO'Clock  ", "a\x1cb\x85c\xa0d", "\u0301e \u00c9", *(f"made up {'x' * k}" for k in range(1, 300))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string()), "part": pa.array([0] * len(texts), pa.int32())})
+    word_encoder.cache_clear()
+    (part,) = _write_part(str(scratch), file, 2)(iter([batch]))
+    assert len(calls) == 1
+    library = Tokenizer.from_file(file)
+    want = [i for t in texts for i in [*library.encode(t or "", add_special_tokens=False).ids, 2]]
+    assert np.fromfile(f"{scratch}/{part['name'][0]}.tokens", "<u2").tolist() == want
+
+
 @needs_tokenizers
 def test_stored_ids_give_back_their_texts(docs):
     file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
