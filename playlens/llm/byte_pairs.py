@@ -6,11 +6,14 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,11 @@ from playlens.llm.runs import handing_back, slices
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: White space with the word after it. No token of a byte-level tokenizer reaches from a word into the white space that follows.
 STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: A word with white space before it.
+SPACED = re.compile(f"[{_SPACE}]+[^{_SPACE}]+")
 
 
-#: Bytes of text and ids that a task remembers before it starts afresh. Python needs some ten times as much for them.
+#: Bytes of text and ids that an encoder remembers. Python needs some ten times as much for them.
 REMEMBERED_BYTES = 1 << 24
 
 
@@ -44,17 +49,19 @@ class BytePairs:
         #: For two tokens, when they merge; for a token, when and from what it was merged.
         self.merged = {(self.ids[a], self.ids[b]): when for when, (a, b) in enumerate(merges)}
         self.made = {self.ids[a + b]: (when, self.ids[a], self.ids[b]) for when, (a, b) in enumerate(merges)}
-        self.beside: dict[tuple[int, int], bool] = {}
+        #: For a token, the texts of tokens met after it, with their ids, or -1 if a merge crosses the border.
+        self.after: defaultdict[int, dict[str, int]] = defaultdict(dict)
         #: Tokens that encode their own text; the others never come out of an encoding.
         self.tokens = {text: i for text, i in self.ids.items() if i not in self.made or self._apart(*self.made[i][1:], self.made[i][0])}
 
     @cached_property
-    def bytes(self) -> dict[int, bytes]:
+    def bytes(self) -> pa.Array:
         """The bytes of every id, for decoding."""
         alphabet = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in alphabet]
         byte = {chr(b): b for b in alphabet} | {chr(256 + k): b for k, b in enumerate(rest)}
-        return {i: bytes(map(byte.__getitem__, text)) for text, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        known = {i: bytes(map(byte.__getitem__, text)) for text, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        return pa.array(map(known.get, range(max(known) + 1)), pa.large_binary(), size=max(known) + 1)
 
     def _apart(self, left: int, right: int, until: int | None = None) -> bool:
         """Whether no merge ever crosses from one token into the next.
@@ -88,7 +95,7 @@ class BytePairs:
         """
         last: list[int] = []  # by length of the prefix, less 1
         long: list[int] = []
-        before, tokens, beside = "", self.tokens, self.beside
+        before, tokens, after = "", self.tokens, self.after
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word, strict=False):
@@ -97,20 +104,23 @@ class BytePairs:
                 shared += 1
             del last[shared:], long[shared:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):  # one token fits, mostly a short one
-                    token = tokens.get(word[start:end])
+                for start in range(end - 1, 0, -1):  # one token fits, mostly a short one
+                    text = word[start:end]
+                    met = after[last[start - 1]]
+                    token = met.get(text)
                     if token is None:
-                        continue
-                    if start:
-                        pair = last[start - 1], token
-                        fits = beside.get(pair)
-                        if fits is None:
-                            fits = beside[pair] = self._apart(*pair)
-                        if not fits:
+                        token = tokens.get(text)
+                        if token is None:
                             continue
-                    last.append(token)
-                    long.append(end - start)
-                    break
+                        if not self._apart(last[start - 1], token):
+                            token = -1
+                        met[text] = token
+                    if token >= 0:
+                        break
+                else:
+                    start, token = 0, tokens[word[:end]]
+                last.append(token)
+                long.append(end - start)
             ids, end = [], len(word)
             while end:
                 ids.append(last[end - 1])
@@ -119,50 +129,90 @@ class BytePairs:
             yield word, ids[::-1]
 
 
+def _joined(parts: pa.Array, ends: Sequence[int]) -> pa.Array:
+    """The parts between each two ends as one value."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), parts), pa.scalar(b"", parts.type))
+
+
 class TextEncoder:
-    """Remembers the ids of every stretch of text, as 32-bit little-endian integers."""
+    """Remembers the ids of the stretches of text met last, as 32-bit little-endian integers."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED_BYTES):
         self.pairs, self.remembered = BytePairs(path), remembered
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.size = 0
 
-    def learn(self, stretches: set[str]) -> None:
-        if self.size > self.remembered:
-            self.known.clear()
-            self.size = 0
-            self.pairs.beside.clear()
-        pairs, parts = self.pairs, {}
-        for stretch in stretches.difference(self.known):
-            pieces = [p for p in pairs.split_special.split(stretch) if p]
-            parts[stretch] = [p if p in pairs.special else [w for w, _ in pairs.splitter.pre_tokenize_str(p)] for p in pieces]
-        words = {w for found in parts.values() for p in found if isinstance(p, list) for w in p}
-        ids = dict(pairs.encode_all(words))
-        for stretch, found in parts.items():
-            whole: list[int] = []
-            for p in found:
-                if isinstance(p, list):
-                    for w in p:
-                        whole += ids[w]
+    def learn(self, stretches: list[str]) -> None:
+        """Makes ``known`` hold the given stretches. Others that were not met for long are forgotten."""
+        if self.size > self.remembered // 2:
+            self.earlier, self.known, self.size = self.known, {}, 0
+            if sum(map(len, self.pairs.after.values())) > self.remembered // 64:
+                self.pairs.after.clear()
+        pairs, known, new = self.pairs, self.known, []
+        for s in stretches:
+            if s not in known:
+                ids = self.earlier.pop(s, None)
+                if ids is None:
+                    new.append(s)
                 else:
-                    whole.append(pairs.special[p])
-            self.known[stretch] = np.array(whole, "<u4").tobytes()
-            self.size += len(stretch) + 4 * len(whole)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 100):  # what is learned at a time needs several times the texts' memory
-            found = [STRETCH.findall(t) for t in texts[start : start + 100]]
-            self.learn(set().union(*found))
-            for stretches in found:
-                yield b"".join(map(self.known.__getitem__, stretches))
+                    known[s] = ids
+                    self.size += len(s) + len(ids)
+        # Words end where white space follows, so stretches that begin with it are split into words as one text.
+        joined, alone = [], []
+        for s in new:
+            (joined if SPACED.fullmatch(s) and not pairs.split_special.search(s) else alone).append(s)
+        split = pairs.splitter.pre_tokenize_str("".join(joined))
+        parts = {s: [p if p in pairs.special else [w for w, _ in pairs.splitter.pre_tokenize_str(p)] for p in pairs.split_special.split(s) if p] for s in alone}
+        words = {w for w, _ in split}.union(w for found in parts.values() for p in found if isinstance(p, list) for w in p)
+        encoded = dict(pairs.encode_all(words))
+        ends = [0, *accumulate(4 * len(found) for found in encoded.values())]
+        packed = np.fromiter(chain.from_iterable(encoded.values()), "<u4", ends[-1] // 4).tobytes()
+        ids = {w: packed[a:b] for w, a, b in zip(encoded, ends, ends[1:], strict=False)}
+        rest = iter(split)
+        for s, end in zip(joined, accumulate(map(len, joined)), strict=True):
+            word, (_, reached) = next(rest)
+            whole = [ids[word]]
+            while reached < end:
+                word, (_, reached) = next(rest)
+                whole.append(ids[word])
+            known[s] = b"".join(whole)
+        for s, found in parts.items():
+            known[s] = b"".join(b"".join(map(ids.__getitem__, p)) if isinstance(p, list) else np.array([pairs.special[p]], "<u4").tobytes() for p in found)
+        self.size += sum(len(s) + len(known[s]) for s in new)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = [STRETCH.findall(t) for t in texts]
+        stretches = pa.array([*chain.from_iterable(found)], pa.large_string()).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        ids = pa.array([*map(self.known.__getitem__, distinct)], pa.large_binary())
+        return _joined(ids.take(stretches.indices), np.cumsum([0, *map(len, found)])).to_pylist()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        together, size = [], 0
+        for text in texts:
+            together.append(text)
+            size += len(text)
+            if size > self.remembered // 16:  # what is learned at a time needs many times the texts' memory
+                yield from self._encode(together)
+                together, size = [], 0
+        yield from self._encode(together)
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.pairs.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        found = self.pairs.bytes.take(pa.array(np.frombuffer(ids, "<u4")))
+        return _joined(found, [0, len(found)])[0].as_py().decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """The worker's encoder: the tasks that a worker runs one after another share what they have learned."""
+    return TextEncoder(tokenizer)
 
 
 def _digests(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             sizes, coded, decoded = [], [], []
             for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):

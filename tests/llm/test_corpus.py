@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from playlens.llm import shingle_join, spots, vector_graph
-from playlens.llm.byte_pairs import decode_ids, encode_texts, round_trip
+from playlens.llm.byte_pairs import BytePairs, TextEncoder, _digests, decode_ids, encode_texts, round_trip
 from playlens.llm.graph import connected_components
 from playlens.llm.line_quality import fit_line_model
 from playlens.llm.mixing import MOST_TIMES, mixed_documents, mixing_rates
@@ -264,6 +264,31 @@ def test_texts_of_a_batch_learn_their_new_words_together(scratch, monkeypatch):
     assert np.fromfile(f"{scratch}/{part['name'][0]}.tokens", "<u2").tolist() == want
 
 
+@needs_tokenizers
+def test_later_tasks_know_the_words_of_earlier_ones(monkeypatch):
+    file, learned, plain = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), [], BytePairs.encode_all
+    monkeypatch.setattr(BytePairs, "encode_all", lambda self, words: learned.extend(words) or plain(self, words))
+    texts = [None, "", " \t\n", "made up, made-up ", "a\x1cb\x85c\xa0 d", "it's<|endoftext|> it's", "e\u0301 \u00c9\r\n 12"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    (first,) = _digests(file)(iter([batch]))
+    known = len(learned)
+    (second,) = _digests(file)(iter([batch]))
+    assert known and len(learned) == known and first == second
+    library = Tokenizer.from_file(file)
+    want = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert first["ids_sha256"].to_pylist() == [hashlib.sha256(ids).hexdigest() for ids in want]
+
+
+@needs_tokenizers
+def test_words_in_use_are_not_forgotten(monkeypatch):
+    file, learned, plain = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), [], BytePairs.encode_all
+    monkeypatch.setattr(BytePairs, "encode_all", lambda self, words: learned.extend(words) or plain(self, words))
+    encoder, library = TextEncoder(file, 1000), Tokenizer.from_file(file)
+    texts = [f"it is often made up: {'made up ' * 10} {k}" for k in range(1000, 1400)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert Counter(learned)["\u0120often"] == 1 and len(encoder.known) + len(encoder.earlier) < 200
+
+
 @needs_tokenizers
 def test_stored_ids_give_back_their_texts(docs):
     file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
